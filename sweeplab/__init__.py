@@ -8,3 +8,11 @@ Catalyst plans it and the work scales with the input tables.
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions (Pandas UDFs, grouped-map functions) to Python
+# workers by value, so executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

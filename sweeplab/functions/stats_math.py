@@ -11,7 +11,11 @@ import math
 
 import numpy as np
 
-_lgamma = np.frompyfunc(math.lgamma, 1, 1)
+
+
+def _lgamma(x: np.ndarray) -> np.ndarray:
+    flat = np.ravel(np.asarray(x, dtype="float64"))
+    return np.array([math.lgamma(v) for v in flat], dtype="float64").reshape(np.shape(x))
 
 
 def _beta_continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray,
