@@ -8,8 +8,6 @@ calendar arithmetic only.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ __all__ = [
     "CONFIG_KEYS", "SETTING_KEYS", "SCHEDULER_ORDER",
     "norm_scheduler", "norm_arch", "norm_action", "scheduler_rank",
     "diff_or_null", "epoch_to_ntz", "ntz_to_epoch", "epoch_day",
-    "fixed6", "minute_stamp", "experiment_from_path",
+    "fixed6", "minute_stamp", "experiment_from_path", "hour_start",
 ]
 
 # Settings of one timed run, and a configuration within one experiment.
@@ -27,7 +25,10 @@ CONFIG_KEYS = ["experiment_id", "scheduler", *SETTING_KEYS]
 # Loop order of the sweep: FIFO runs before FAIR.
 SCHEDULER_ORDER = ["FIFO", "FAIR"]
 
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def norm_scheduler(col: str | Column = "scheduler") -> Column:
@@ -70,13 +71,13 @@ def diff_or_null(end: str, start: str) -> Column:
 def epoch_to_ntz(seconds: Column) -> Column:
     """Epoch seconds (possibly fractional) as a zone-less UTC timestamp."""
     micros = F.round(seconds * F.lit(1_000_000)).cast("long")
-    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH_NTZ))
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 
 def ntz_to_epoch(ts: str | Column) -> Column:
     """A zone-less timestamp read as UTC, in epoch seconds (double)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ), c).cast("double") / F.lit(1_000_000.0)
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), c).cast("double") / F.lit(1_000_000.0)
 
 
 def epoch_day(seconds: str | Column) -> Column:
@@ -103,3 +104,9 @@ def experiment_from_path(path: str | Column) -> Column:
     c = F.col(path) if isinstance(path, str) else path
     digits = F.regexp_extract(c, r"uploads/e(\d+)", 1)
     return F.when(digits == "", F.lit(None)).otherwise(digits).cast("bigint")
+
+
+def hour_start(ts: str | Column) -> Column:
+    """A zone-less timestamp truncated to its whole UTC hour (zone-less)."""
+    seconds = ntz_to_epoch(ts)
+    return epoch_to_ntz(F.floor(seconds / F.lit(3600)) * F.lit(3600))

@@ -65,3 +65,28 @@ def ordered_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
                               [*groups, "__pid"])
     return (numbered.withColumn(out, (F.col("__before") + F.col("__mid") - F.col("__m0") + 1).cast("bigint"))
             .drop("__pid", "__mid", "__m0", "__before"))
+
+
+def trailing_mean(df: DataFrame, groups: Sequence[str], order: Sequence[Column], value: str,
+                  width: int, block: int = 4096) -> DataFrame:
+    """Add ``__prev_n`` and ``__prev_mean``: count and mean of ``value`` over the ``width`` rows
+    just before each row of its group, in ``order``.
+
+    Rows are numbered per group (skew-safe), cut into blocks of ``block``
+    positions, and the last ``width`` rows of each block are copied into the
+    next block as halo rows; a bounded window per (group, block) then sees
+    every predecessor it needs, and halo copies are dropped afterwards.
+    """
+    if width >= block:
+        raise ValueError("block must be larger than the window width")
+    numbered = ordered_positions(df, groups, order, out="__pos")
+    blk = F.floor((F.col("__pos") - 1) / block)
+    own = numbered.withColumn("__blk", blk).withColumn("__halo", F.lit(False))
+    halo = (numbered.where(F.pmod(F.col("__pos") - 1, F.lit(block)) >= block - width)
+            .withColumn("__blk", blk + 1).withColumn("__halo", F.lit(True)))
+    w = Window.partitionBy(*groups, "__blk").orderBy("__pos").rowsBetween(-width, -1)
+    both = own.unionByName(halo)
+    out = (both.withColumn("__prev_n", F.count(value).over(w))
+           .withColumn("__prev_mean", F.avg(value).over(w))
+           .where(~F.col("__halo")))
+    return out.drop("__blk", "__halo")
