@@ -102,7 +102,7 @@ def result_file_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 # Raw-file lines judged in SQL: layout from line 1, then field count, then values.
-_JUDGED_LINES_CTE = """
+_JUDGED_LINES_CTE = r"""
 l AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, regexp_replace(line, '\r$', '') AS text
       FROM log_lines),
 h AS (SELECT file_name, CASE text
@@ -149,7 +149,7 @@ SELECT file_name, CAST(line_no AS INTEGER) AS line_no, text AS line, status AS r
 FROM judged WHERE status NOT IN ('good', 'empty', 'header')
 """
 
-_SUMMARY_LINES_CTE = """
+_SUMMARY_LINES_CTE = r"""
 sl AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, regexp_replace(line, '\r$', '') AS text
        FROM log_lines),
 sf AS (SELECT file_name FROM sl WHERE line_no = 1

@@ -22,7 +22,7 @@ from sweeplab.operators.ordered import null_safe_join, trailing_mean
 from sweeplab.plans.files_jobs import RESULT_FILE_INGEST_SQL
 from sweeplab.plans.grid_jobs import RUN_LOG_CTE
 from sweeplab.plans.quality_jobs import CORRECTIONS_MERGE_SQL, RUN_TABLE_COLUMNS, base_run_table
-from sweeplab.session import work_dir
+from sweeplab.session import materialize, work_dir
 from sweeplab.sources import uploads as U
 from sweeplab.sources.tables import read_table, table_path
 from sweeplab.streaming.store import BucketedTable
@@ -223,6 +223,8 @@ def corrections_query(corrections: DataFrame, base: BucketedTable, latest: Bucke
         candidates = Q.latest_corrections(batch)
         if previous is not None:
             candidates = Q.latest_corrections(_as_corrections(previous).unionByName(_as_corrections(candidates)))
+        # Stored once: the upsert below replaces the files ``previous`` was read from.
+        candidates = materialize(candidates)
         latest.upsert(candidates, affected=ids)
         rows = base.read().join(ids, "reading_id", "left_semi")
         merged.upsert(Q.apply_corrections(rows, candidates).select(*RUN_TABLE_COLUMNS), affected=ids)
