@@ -109,25 +109,60 @@ def concat_sweeps(experiments: DataFrame, axes: DataFrame) -> DataFrame:
     return _combine(*lists, keys=keys).select("experiment_id", "scheduler", *SETTING_KEYS)
 
 
+def resolved_axes(experiments: DataFrame, axes: DataFrame) -> DataFrame:
+    """Per (experiment, scheduler): which axis names apply and the union of their values.
+
+    A row whose scheduler matches (trimmed, case-insensitive) applies to that
+    scheduler only and replaces the shared rows (null scheduler) of the same
+    axis name.  One join of axis rows with schedulers and one aggregation
+    produce, for each axis name ``a``, ``has_<a>`` (some row applies, even an
+    empty one) and ``<a>_values`` (sorted distinct values).  Schedulers with
+    no axis row at all are kept with nothing applying.
+    """
+    scheds = experiment_schedulers(experiments)
+    rows = axes.select("experiment_id", norm_scheduler("scheduler").alias("__scope"), "axis",
+                       axis_value_array().alias("__vals"))
+    j = rows.join(scheds, "experiment_id").where(
+        F.col("__scope").isNull() | (F.col("__scope") == F.col("scheduler")))
+    scoped = F.col("__scope").isNotNull()
+    aggs = []
+    for a in (*AXIS_NAMES, "tied"):
+        is_a = F.col("axis") == a
+        aggs += [F.max(is_a & scoped).alias(f"__scoped_{a}"), F.max(is_a).alias(f"has_{a}"),
+                 F.flatten(F.collect_list(F.when(is_a & scoped, F.col("__vals")))).alias(f"__sv_{a}"),
+                 F.flatten(F.collect_list(F.when(is_a & ~scoped, F.col("__vals")))).alias(f"__hv_{a}")]
+    per = j.groupBy("experiment_id", "scheduler").agg(*aggs)
+    cols = []
+    for a in (*AXIS_NAMES, "tied"):
+        chosen = F.when(F.col(f"__scoped_{a}"), F.col(f"__sv_{a}")).otherwise(F.col(f"__hv_{a}"))
+        cols += [F.coalesce(F.col(f"has_{a}"), F.lit(False)).alias(f"has_{a}"),
+                 F.coalesce(F.array_sort(F.array_distinct(chosen)), F.array().cast("array<int>"))
+                 .alias(f"{a}_values")]
+    return scheds.join(per, ["experiment_id", "scheduler"], "left").select("experiment_id", "scheduler", *cols)
+
+
 def plan_configurations(experiments: DataFrame, axes: DataFrame) -> DataFrame:
     """Distinct configurations each experiment plans, with its iteration count ``k``.
 
     A 'tied' axis gives partitions = parallelism = shuffle_partitions; otherwise
     every combination of the three axes.  Repeated axis rows give the union of
-    their values; a missing or empty axis gives no configuration.
+    their values; a missing or empty axis gives no configuration.  The
+    combinations are generated by chained explodes of each (experiment,
+    scheduler)'s value lists, so no join multiplies rows.
     """
-    exps = experiments.select("experiment_id", "schedulers", "iterations")
-    rows = _scoped_axis_rows(exps, axes, distinct_schedulers=True)
+    res = resolved_axes(experiments.select("experiment_id", "schedulers"), axes)
     keys = ["experiment_id", "scheduler"]
-    values = (rows.select(*keys, "axis", F.explode(axis_value_array()).alias("value"))
-              .distinct())
-    has_tied = rows.where(F.col("axis") == "tied").select(*keys).distinct()
-    tied = (values.where(F.col("axis") == "tied")
-            .select(*keys, *[F.col("value").alias(k) for k in SETTING_KEYS]))
-    lists = [values.where(F.col("axis") == a).select(*keys, "value") for a in AXIS_NAMES]
-    combos = _combine(*lists, keys=keys).join(has_tied, keys, "left_anti")
-    configs = tied.unionByName(combos.select(*keys, *SETTING_KEYS))
-    return configs.join(exps.select("experiment_id", F.col("iterations").alias("k")), "experiment_id")
+    tied = (res.where("has_tied").select(*keys, F.explode("tied_values").alias("v"))
+            .select(*keys, *[F.col("v").alias(k) for k in SETTING_KEYS]))
+    combos = (res.where(~F.col("has_tied"))
+              .select(*keys, "parallelism_values", "shuffle_partitions_values",
+                      F.explode("partitions_values").alias("partitions"))
+              .select(*keys, "partitions", "shuffle_partitions_values",
+                      F.explode("parallelism_values").alias("parallelism"))
+              .select(*keys, "partitions", "parallelism",
+                      F.explode("shuffle_partitions_values").alias("shuffle_partitions")))
+    configs = tied.unionByName(combos)
+    return configs.join(experiments.select("experiment_id", F.col("iterations").alias("k")), "experiment_id")
 
 
 def repeat_trials(configs: DataFrame, k_col: str = "k", keep_single: bool = False) -> DataFrame:

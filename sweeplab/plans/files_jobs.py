@@ -208,3 +208,14 @@ def combined_experiment_means(spark: SparkSession, base_dir: str) -> DataFrame:
                .withColumn("source", F.lit("summary_file")))
     cols = ["source", *CONFIG_KEYS, "avg_time_s", "n"]
     return probe.select(*cols).unionByName(raw.select(*cols)).unionByName(summary.select(*cols))
+
+
+RUN_LOG_EXPORT_SQL = "WITH " + RUN_LOG_CTE + """
+SELECT reading_id, experiment_id, scheduler, partitions, parallelism, shuffle_partitions, iteration, time_s,
+       memory_kb, cpu_delta FROM runs
+"""
+
+WRITE_RUN_LOG_SQL = "WITH " + RUN_LOG_CTE + """
+SELECT scheduler, partitions, parallelism, shuffle_partitions, CAST(NULL AS INTEGER) AS iteration, time_s,
+       memory_kb, cpu_delta FROM runs
+"""

@@ -185,9 +185,10 @@ FROM runs
 """
 
 
-def _probe_plan(t: Tables) -> tuple[DataFrame, DataFrame]:
+def _probe_plan(t: Tables, numbered: bool = True) -> tuple[DataFrame, DataFrame]:
     probe = t.experiments.where((F.col("source") == "probe") & (F.col("grid") != "soak"))
-    plan = G.trial_plan(probe, t.sweep_axes.join(probe.select("experiment_id"), "experiment_id", "left_semi"))
+    plan = G.trial_plan(probe, t.sweep_axes.join(probe.select("experiment_id"), "experiment_id", "left_semi"),
+                        numbered=numbered)
     return probe, plan
 
 
@@ -201,7 +202,7 @@ def _done_trials(plan: DataFrame, runs: DataFrame) -> DataFrame:
 def planned_trial_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Planned trials against completed runs, per probe experiment."""
     t = Tables(spark, base_dir)
-    probe, plan = _probe_plan(t)
+    probe, plan = _probe_plan(t, numbered=False)
     runs = run_log(t.readings.join(probe.select("experiment_id"), "experiment_id", "left_semi"))
     marked = _done_trials(plan, runs)
     per_plan = marked.groupBy("experiment_id").agg(
@@ -248,15 +249,11 @@ def empty_grid_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
     empty = exps.join(planned, "experiment_id", "left_anti")
     has_empty_axis = ax.where(G.axis_is_empty()).select("experiment_id").distinct() \
         .withColumn("__empty_axis", F.lit(True))
-    rows = G._scoped_axis_rows(exps.select("experiment_id", "schedulers"), ax, distinct_schedulers=True)
-    names = rows.groupBy("experiment_id", "scheduler").agg(F.collect_set("axis").alias("__names"))
-    complete = (F.array_contains("__names", "tied")
-                | (F.array_contains("__names", "partitions") & F.array_contains("__names", "parallelism")
-                   & F.array_contains("__names", "shuffle_partitions")))
-    sched = G.experiment_schedulers(exps.select("experiment_id", "schedulers"))
-    missing = (sched.join(names, ["experiment_id", "scheduler"], "left")
-               .where(F.col("__names").isNull() | ~complete)
-               .select("experiment_id").distinct().withColumn("__missing", F.lit(True)))
+    res = G.resolved_axes(exps.select("experiment_id", "schedulers"), ax)
+    complete = F.col("has_tied") | (F.col("has_partitions") & F.col("has_parallelism")
+                                    & F.col("has_shuffle_partitions"))
+    missing = (res.where(~complete).select("experiment_id").distinct()
+               .withColumn("__missing", F.lit(True)))
     reason = (F.when(F.col("__empty_axis"), F.lit("empty_axis"))
               .when(F.col("__missing"), F.lit("missing_axis"))
               .when(F.size(F.coalesce(F.col("schedulers"), F.array())) == 0, F.lit("no_scheduler")))
@@ -267,7 +264,7 @@ def empty_grid_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
 def grid_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each probe experiment's planned configurations with a completed run."""
     t = Tables(spark, base_dir)
-    probe, plan = _probe_plan(t)
+    probe, plan = _probe_plan(t, numbered=False)
     configs = plan.select(*CONFIG_COLUMNS).distinct()
     runs = run_log(t.readings.join(probe.select("experiment_id"), "experiment_id", "left_semi"))
     run_configs = runs.select(*CONFIG_COLUMNS).distinct()
@@ -319,3 +316,71 @@ def interrupted_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("experiment_id", F.col("planned").cast("bigint"), F.col("done").cast("bigint"),
                     F.col("last_done_seq").cast("bigint"), F.col("pending_after").cast("bigint"),
                     F.col("holes").cast("bigint")))
+
+
+SLICED_RANGE_SQL = "SELECT range AS id FROM range(0, (SELECT count(*) FROM workload_rows))"
+
+CONCAT_SWEEPS_SQL = """
+WITH e AS (SELECT experiment_id, upper(trim(unnest(schedulers))) AS scheduler FROM experiments WHERE grid = 'uneven'),
+r AS (SELECT a.experiment_id, upper(trim(a.scheduler)) AS scope, a.axis, a.start, a.stop, a.step
+      FROM sweep_axes a WHERE a.experiment_id IN (SELECT experiment_id FROM e)),
+scoped AS (SELECT e.experiment_id, e.scheduler, r.axis, r.start, r.stop, r.step
+           FROM r JOIN e ON r.experiment_id = e.experiment_id AND r.scope = e.scheduler),
+shared AS (SELECT e.experiment_id, e.scheduler, r.axis, r.start, r.stop, r.step
+           FROM r JOIN e ON r.experiment_id = e.experiment_id WHERE r.scope IS NULL AND NOT EXISTS (
+             SELECT 1 FROM scoped x WHERE x.experiment_id = e.experiment_id AND x.scheduler = e.scheduler
+               AND x.axis = r.axis)),
+v AS (SELECT experiment_id, scheduler, axis, unnest(range(start, stop, step)) AS value
+      FROM (SELECT * FROM scoped UNION ALL SELECT * FROM shared) WHERE step > 0 AND stop > start)
+SELECT p.experiment_id, p.scheduler, CAST(p.value AS INTEGER) AS partitions, CAST(d.value AS INTEGER) AS parallelism,
+       CAST(x.value AS INTEGER) AS shuffle_partitions
+FROM v p JOIN v d ON d.experiment_id = p.experiment_id AND d.scheduler = p.scheduler AND d.axis = 'parallelism'
+         JOIN v x ON x.experiment_id = p.experiment_id AND x.scheduler = p.scheduler AND x.axis = 'shuffle_partitions'
+WHERE p.axis = 'partitions'
+"""
+
+# Planned trials of probe experiments marked done by a matching completed run.
+_MARKED_PLAN_CTES = TRIAL_PLAN_CTES + "," + RUN_LOG_CTE + """,
+pp AS (SELECT p.* FROM plan p JOIN e USING (experiment_id) WHERE e.source = 'probe'),
+rk AS (SELECT DISTINCT experiment_id, scheduler, partitions, parallelism, shuffle_partitions, iteration FROM runs),
+marked AS (SELECT pp.*, EXISTS (SELECT 1 FROM rk WHERE rk.experiment_id = pp.experiment_id
+             AND rk.scheduler IS NOT DISTINCT FROM pp.scheduler AND rk.partitions = pp.partitions
+             AND rk.parallelism = pp.parallelism AND rk.shuffle_partitions = pp.shuffle_partitions
+             AND rk.iteration IS NOT DISTINCT FROM pp.iteration) AS done
+           FROM pp)"""
+
+RESUME_PENDING_TRIALS_SQL = "WITH " + _MARKED_PLAN_CTES + """
+SELECT experiment_id, scheduler, partitions, parallelism, shuffle_partitions, iteration, seq FROM marked
+WHERE NOT done AND experiment_id IN (SELECT experiment_id FROM marked WHERE done)
+"""
+
+INTERRUPTED_EXPERIMENTS_SQL = "WITH " + _MARKED_PLAN_CTES + """,
+per AS (SELECT experiment_id, count(*) AS planned, count(*) FILTER (WHERE done) AS done,
+               max(seq) FILTER (WHERE done) AS last_done_seq FROM marked GROUP BY experiment_id)
+SELECT per.experiment_id, per.planned, per.done, per.last_done_seq,
+       count(*) FILTER (WHERE NOT m.done AND m.seq > per.last_done_seq) AS pending_after,
+       count(*) FILTER (WHERE NOT m.done AND m.seq < per.last_done_seq) AS holes
+FROM per JOIN marked m USING (experiment_id)
+WHERE per.done > 0 AND per.done < per.planned
+GROUP BY per.experiment_id, per.planned, per.done, per.last_done_seq
+"""
+
+GRID_COVERAGE_SQL = "WITH " + TRIAL_PLAN_CTES + "," + RUN_LOG_CTE + """,
+pe AS (SELECT experiment_id FROM experiments WHERE source = 'probe' AND grid <> 'soak'),
+pc AS (SELECT DISTINCT experiment_id, scheduler, partitions, parallelism, shuffle_partitions FROM plan),
+rc AS (SELECT DISTINCT experiment_id, scheduler, partitions, parallelism, shuffle_partitions FROM runs),
+cov AS (SELECT experiment_id, count(*) AS planned,
+               count(*) FILTER (WHERE EXISTS (SELECT 1 FROM rc WHERE rc.experiment_id = pc.experiment_id
+                 AND rc.scheduler IS NOT DISTINCT FROM pc.scheduler AND rc.partitions = pc.partitions
+                 AND rc.parallelism = pc.parallelism AND rc.shuffle_partitions = pc.shuffle_partitions)) AS ran
+        FROM pc GROUP BY experiment_id),
+unp AS (SELECT experiment_id, count(*) AS n FROM rc WHERE NOT EXISTS (
+          SELECT 1 FROM pc WHERE rc.experiment_id = pc.experiment_id
+            AND rc.scheduler IS NOT DISTINCT FROM pc.scheduler AND rc.partitions = pc.partitions
+            AND rc.parallelism = pc.parallelism AND rc.shuffle_partitions = pc.shuffle_partitions)
+        GROUP BY experiment_id)
+SELECT pe.experiment_id, coalesce(planned, 0)::BIGINT AS configs_planned, coalesce(ran, 0)::BIGINT AS configs_run,
+       CASE WHEN coalesce(planned, 0) > 0 THEN ran / planned END AS coverage,
+       coalesce(n, 0)::BIGINT AS unplanned_configs
+FROM pe LEFT JOIN cov USING (experiment_id) LEFT JOIN unp USING (experiment_id)
+"""

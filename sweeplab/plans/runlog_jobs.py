@@ -522,3 +522,20 @@ SELECT x.experiment_id, h.host_name, ha.arch, x.layout, coalesce(runs, 0) AS run
 FROM experiments x LEFT JOIN hosts h USING (host_id) LEFT JOIN ha USING (experiment_id)
 LEFT JOIN per USING (experiment_id) WHERE x.source = 'probe'
 """
+
+
+def _fixed6_sql(x: str) -> str:
+    return f"CAST(CAST({x} AS DECIMAL(38, 6)) AS VARCHAR)"
+
+
+REPORT_LINES_SQL = "WITH " + RUN_LOG_CTE + """,
+b AS (SELECT r.*, x.layout, 'Time taken with ' || r.partitions || ' partitions, ' || r.parallelism
+             || ' parallelism, ' || r.shuffle_partitions || ' shuffle partitions: ' || """ + _fixed6_sql("r.time_s") + """
+             || ' seconds' AS base
+      FROM runs r LEFT JOIN experiments x USING (experiment_id))
+SELECT reading_id, CASE layout WHEN 'timing' THEN base
+  WHEN 'iterations' THEN base || ', CPU used: ' || """ + _fixed6_sql("cpu_delta") + """ || ' percent'
+  WHEN 'resources' THEN base || ', Memory used: ' || memory_kb || ' kilobytes, CPU used: '
+                      || """ + _fixed6_sql("cpu_delta") + """ || ' percent' END AS line
+FROM b
+"""
