@@ -26,13 +26,18 @@ RUN_COLUMNS = ["reading_id", "experiment_id", "scheduler", "partitions", "parall
 
 def distinct_readings(readings: DataFrame, columns: Sequence[str] | None = None,
                       completed_only: bool = False) -> DataFrame:
-    """One row per reading_id with the chosen columns (copies are identical)."""
+    """One row per reading_id with the chosen columns.
+
+    Copies of a reading are identical rows, so ``distinct`` over the pruned
+    columns removes them.  It plans as a hash aggregate keyed by the columns
+    (combined on the map side), where ``dropDuplicates`` on the id would need
+    ``first()`` over string columns and fall back to a sort-based aggregate.
+    """
     cols = list(columns or READING_COLUMNS)
     if "reading_id" not in cols:
         cols = ["reading_id", *cols]
-    src = readings.select(*cols) if completed_only is False else \
-        readings.where(F.col("end_time").isNotNull()).select(*cols)
-    return src.dropDuplicates(["reading_id"])
+    src = readings.where(F.col("end_time").isNotNull()) if completed_only else readings
+    return src.select(*cols).distinct()
 
 
 def run_log(readings: DataFrame, completed_only: bool = True,

@@ -34,8 +34,8 @@ SELECT DISTINCT reading_id, experiment_id, scheduler, partitions, parallelism, s
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings delivered more than once, with their number of copies."""
     r = Tables(spark, base_dir).readings.select("reading_id", "experiment_id")
-    return (r.groupBy("reading_id").agg(F.first("experiment_id").alias("experiment_id"),
-                                        F.count(F.lit(1)).alias("copies"))
+    # Copies are identical, so grouping by (reading_id, experiment_id) keeps one group per reading.
+    return (r.groupBy("reading_id", "experiment_id").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 
@@ -123,12 +123,9 @@ def correction_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def experiment_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per probe experiment: deliveries, copies, crashes, late arrivals and odd scheduler spellings."""
     t = Tables(spark, base_dir)
-    per_reading = (t.readings.select("reading_id", "experiment_id", "scheduler", "start_time", "end_time",
-                                     "logged_at")
-                   .groupBy("reading_id").agg(
-                       F.count(F.lit(1)).alias("n"), F.first("experiment_id").alias("experiment_id"),
-                       F.first("scheduler").alias("scheduler"), F.first("start_time").alias("start_time"),
-                       F.first("end_time").alias("end_time"), F.first("logged_at").alias("logged_at")))
+    # Copies are identical rows: grouping by all used columns keeps one group per reading.
+    per_reading = (t.readings.groupBy("reading_id", "experiment_id", "scheduler", "start_time", "end_time",
+                                      "logged_at").agg(F.count(F.lit(1)).alias("n")))
     odd = F.col("scheduler").isNull() | ~F.col("scheduler").isin("FIFO", "FAIR")
     per = per_reading.groupBy("experiment_id").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("readings"),

@@ -27,9 +27,11 @@ _FIELD_COUNTS = {"timing": 5, "resources": 7, "iterations": 7, "summary": 6}
 
 
 def clean_lines(log_lines: DataFrame) -> DataFrame:
-    """Lines once per (file_name, line_no), trailing carriage return removed."""
-    return (log_lines.select("file_name", "line_no", "line", "uploaded_at")
-            .dropDuplicates(["file_name", "line_no"])
+    """Lines once per (file_name, line_no), trailing carriage return removed.
+
+    Copies of a line are identical rows, so a hash ``distinct`` removes them.
+    """
+    return (log_lines.select("file_name", "line_no", "line", "uploaded_at").distinct()
             .withColumn("text", F.regexp_replace("line", "\r$", "")))
 
 
