@@ -60,12 +60,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a plan with non-deterministic placement (range partitioning,
     partition ids) feeds more than one consumer: every consumer then sees the
     same rows, and a lost executor re-reads the files instead of recomputing
-    a different placement.
+    a different placement.  Unlike an RDD checkpoint, the write computes the
+    plan only once.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
