@@ -10,7 +10,7 @@ from sweeplab.operators import runlog as R
 from sweeplab.operators.ordered import null_safe_join, ordered_positions
 from sweeplab.operators.ranking import top_k_with_ties
 from sweeplab.operators.workload import preview
-from sweeplab.plans.grid_jobs import RUN_LOG_CTE
+from sweeplab.plans.grid_jobs import RUN_LOG_CTE, TRIAL_PLAN_CTES
 from sweeplab.sources.tables import Tables
 
 SOAK_EXPERIMENT = 1
@@ -539,3 +539,106 @@ SELECT reading_id, CASE layout WHEN 'timing' THEN base
                       || """ + _fixed6_sql("cpu_delta") + """ || ' percent' END AS line
 FROM b
 """
+
+
+def partition_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Speed-up from adding partitions, per experiment, scheduler and other settings.
+
+    For each (experiment, scheduler, parallelism, shuffle partitions) the
+    configuration with the fewest partitions is the base; every
+    configuration's speed-up is the base mean time divided by its own.  The
+    window runs over one row per configuration, never over runs.
+    """
+    m = _runs(Tables(spark, base_dir)).where(F.col("scheduler").isNotNull()) \
+        .groupBy(*CONFIG_KEYS).agg(F.count(F.lit(1)).alias("runs"), F.avg("time_s").alias("avg_time_s"))
+    series = Window.partitionBy("experiment_id", "scheduler", "parallelism", "shuffle_partitions")
+    base = F.min_by(F.struct("partitions", "avg_time_s"), "partitions").over(series)
+    return (m.withColumn("__base", base)
+            .select(*CONFIG_KEYS, "runs", "avg_time_s", F.col("__base.partitions").alias("base_partitions"),
+                    (F.col("__base.avg_time_s") / F.col("avg_time_s")).alias("speedup")))
+
+
+PARTITION_SCALING_SQL = "WITH " + RUN_LOG_CTE + """,
+m AS (SELECT experiment_id, scheduler, partitions, parallelism, shuffle_partitions, count(*) AS runs,
+             avg(time_s) AS avg_time_s FROM runs WHERE scheduler IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, first_value(partitions) OVER w AS base_partitions, first_value(avg_time_s) OVER w AS base_time
+      FROM m WINDOW w AS (PARTITION BY experiment_id, scheduler, parallelism, shuffle_partitions ORDER BY partitions
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT experiment_id, scheduler, partitions, parallelism, shuffle_partitions, runs, avg_time_s, base_partitions,
+       base_time / avg_time_s AS speedup FROM b
+"""
+
+
+def config_stability(spark: SparkSession, base_dir: str, noisy_cv: float = 0.05) -> DataFrame:
+    """How repeatable each configuration's run time is: coefficient of variation and spread.
+
+    Configurations with at least two runs; ``noisy`` flags a coefficient of
+    variation above ``noisy_cv``, where scheduler comparisons need more runs.
+    """
+    r = _runs(Tables(spark, base_dir))
+    g = r.groupBy(*CONFIG_KEYS).agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("time_s").alias("avg_time_s"),
+        F.stddev_samp("time_s").alias("stddev_time_s"), F.min("time_s").alias("__min"),
+        F.max("time_s").alias("__max"))
+    g = g.where(F.col("runs") >= 2)
+    cv = F.when(F.col("avg_time_s") > 0, F.col("stddev_time_s") / F.col("avg_time_s"))
+    return g.select(*CONFIG_KEYS, "runs", "avg_time_s", "stddev_time_s", cv.alias("cv"),
+                    F.when(F.col("__min") > 0, F.col("__max") / F.col("__min")).alias("spread_ratio"),
+                    F.coalesce(cv > F.lit(noisy_cv), F.lit(False)).alias("noisy"))
+
+
+CONFIG_STABILITY_SQL = "WITH " + RUN_LOG_CTE + """,
+g AS (SELECT experiment_id, scheduler, partitions, parallelism, shuffle_partitions, count(*) AS runs,
+             avg(time_s) AS avg_time_s, stddev_samp(time_s) AS stddev_time_s, min(time_s) AS mn, max(time_s) AS mx
+      FROM runs GROUP BY ALL HAVING count(*) >= 2)
+SELECT experiment_id, scheduler, partitions, parallelism, shuffle_partitions, runs, avg_time_s, stddev_time_s,
+       CASE WHEN avg_time_s > 0 THEN stddev_time_s / avg_time_s END AS cv,
+       CASE WHEN mn > 0 THEN mx / mn END AS spread_ratio,
+       coalesce(CASE WHEN avg_time_s > 0 THEN stddev_time_s / avg_time_s END > 0.05, false) AS noisy
+FROM g
+"""
+
+
+def sweep_duration_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected wall-clock length of each probe sweep's plan, against what it took.
+
+    The estimate sums, over planned trials, the mean time of the trial's
+    configuration where it has runs and the experiment's overall mean time
+    otherwise; the actual figure is the span from first start to last end.
+    """
+    from sweeplab.plans.grid_jobs import _probe_plan
+    t = Tables(spark, base_dir)
+    probe, plan = _probe_plan(t, numbered=False)
+    runs = R.run_log(t.readings.join(probe.select("experiment_id"), "experiment_id", "left_semi"),
+                     extra=["start_time", "end_time"])
+    cfg = runs.groupBy(*CONFIG_KEYS).agg(F.avg("time_s").alias("__cfg_mean"))
+    per_exp = runs.groupBy("experiment_id").agg(
+        F.avg("time_s").alias("__exp_mean"), F.count(F.lit(1)).alias("runs"),
+        (F.max("end_time") - F.min("start_time")).alias("actual_span_s"))
+    est = (null_safe_join(plan.select(*CONFIG_KEYS), cfg, CONFIG_KEYS, "left")
+           .join(per_exp.select("experiment_id", "__exp_mean"), "experiment_id", "left")
+           .groupBy("experiment_id").agg(
+               F.count(F.lit(1)).alias("trials_planned"),
+               F.sum(F.coalesce("__cfg_mean", "__exp_mean")).alias("estimated_s")))
+    return (probe.select("experiment_id").join(est, "experiment_id", "left").join(per_exp, "experiment_id", "left")
+            .select("experiment_id", F.coalesce("trials_planned", F.lit(0)).cast("bigint").alias("trials_planned"),
+                    F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"), "estimated_s", "actual_span_s"))
+
+
+SWEEP_DURATION_ESTIMATE_SQL = "WITH " + TRIAL_PLAN_CTES + "," + RUN_LOG_CTE + """,
+pe AS (SELECT experiment_id FROM experiments WHERE source = 'probe' AND grid <> 'soak'),
+pr AS (SELECT * FROM runs WHERE experiment_id IN (SELECT experiment_id FROM pe)),
+cm AS (SELECT experiment_id, scheduler, partitions, parallelism, shuffle_partitions, avg(time_s) AS m
+       FROM pr GROUP BY ALL),
+em AS (SELECT experiment_id, avg(time_s) AS m, count(*) AS runs, max(end_time) - min(start_time) AS span
+       FROM pr GROUP BY experiment_id),
+est AS (SELECT p.experiment_id, count(*) AS planned, sum(coalesce(cm.m, em.m)) AS estimated_s
+        FROM plan p LEFT JOIN cm ON cm.experiment_id = p.experiment_id
+          AND cm.scheduler IS NOT DISTINCT FROM p.scheduler AND cm.partitions = p.partitions
+          AND cm.parallelism = p.parallelism AND cm.shuffle_partitions = p.shuffle_partitions
+        LEFT JOIN em ON em.experiment_id = p.experiment_id
+        GROUP BY p.experiment_id)
+SELECT pe.experiment_id, coalesce(planned, 0)::BIGINT AS trials_planned, coalesce(em.runs, 0)::BIGINT AS runs,
+       estimated_s, em.span AS actual_span_s
+FROM pe LEFT JOIN est USING (experiment_id) LEFT JOIN em USING (experiment_id)
+"""
