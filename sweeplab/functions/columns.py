@@ -15,9 +15,14 @@ __all__ = [
     "CONFIG_KEYS", "SETTING_KEYS", "SCHEDULER_ORDER",
     "norm_scheduler", "norm_arch", "norm_action", "scheduler_rank",
     "diff_or_null", "epoch_to_ntz", "ntz_to_epoch", "epoch_day",
-    "fixed6", "minute_stamp", "experiment_from_path", "hour_start",
+    "fixed6", "minute_stamp", "experiment_from_path", "hour_start", "tie_key", "TIE_DECIMALS",
 ]
 
+# Means are compared (ties, ranks, dominance) after rounding to this many
+# decimals: sums taken in different orders differ in their last bits, and
+# mathematically equal means must compare equal whatever the partitioning.
+TIE_DECIMALS = 9
+
 # Settings of one timed run, and a configuration within one experiment.
 SETTING_KEYS = ["partitions", "parallelism", "shuffle_partitions"]
 CONFIG_KEYS = ["experiment_id", "scheduler", *SETTING_KEYS]
@@ -110,3 +115,9 @@ def hour_start(ts: str | Column) -> Column:
     """A zone-less timestamp truncated to its whole UTC hour (zone-less)."""
     seconds = ntz_to_epoch(ts)
     return epoch_to_ntz(F.floor(seconds / F.lit(3600)) * F.lit(3600))
+
+
+def tie_key(value: str | Column) -> Column:
+    """A mean rounded for comparisons, so that summation order cannot break ties."""
+    c = F.col(value) if isinstance(value, str) else value
+    return F.round(c, TIE_DECIMALS)

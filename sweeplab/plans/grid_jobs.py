@@ -384,3 +384,21 @@ SELECT pe.experiment_id, coalesce(planned, 0)::BIGINT AS configs_planned, coales
        coalesce(n, 0)::BIGINT AS unplanned_configs
 FROM pe LEFT JOIN cov USING (experiment_id) LEFT JOIN unp USING (experiment_id)
 """
+
+
+EMPTY_GRID_EXPERIMENTS_SQL = "WITH " + TRIAL_PLAN_CTES + """,
+complete AS (SELECT experiment_id, scheduler,
+                    bool_or(axis = 'tied') OR (bool_or(axis = 'partitions') AND bool_or(axis = 'parallelism')
+                                               AND bool_or(axis = 'shuffle_partitions')) AS ok
+             FROM ar GROUP BY experiment_id, scheduler),
+missing AS (SELECT DISTINCT s.experiment_id FROM s LEFT JOIN complete c
+              ON c.experiment_id = s.experiment_id AND c.scheduler = s.scheduler
+            WHERE c.ok IS NULL OR NOT c.ok),
+empty_axis AS (SELECT DISTINCT experiment_id FROM sweep_axes WHERE step <= 0 OR stop <= start)
+SELECT x.experiment_id, x.source,
+       CASE WHEN x.experiment_id IN (SELECT experiment_id FROM empty_axis) THEN 'empty_axis'
+            WHEN x.experiment_id IN (SELECT experiment_id FROM missing) THEN 'missing_axis'
+            WHEN len(coalesce(x.schedulers, [])) = 0 THEN 'no_scheduler' END AS reason
+FROM experiments x
+WHERE x.grid <> 'soak' AND x.experiment_id NOT IN (SELECT experiment_id FROM plan)
+"""

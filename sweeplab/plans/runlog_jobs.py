@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sweeplab.functions.columns import (CONFIG_KEYS, SETTING_KEYS, epoch_day, norm_arch)
+from sweeplab.functions.columns import CONFIG_KEYS, SETTING_KEYS, epoch_day, norm_arch, tie_key
 from sweeplab.operators import runlog as R
 from sweeplab.operators.ordered import null_safe_join, ordered_positions
 from sweeplab.operators.ranking import top_k_with_ties
@@ -287,7 +287,7 @@ def best_config_per_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
 BEST_CONFIG_PER_EXPERIMENT_SQL = "WITH " + CONFIG_STATS_CTE + """
 SELECT experiment_id, scheduler, partitions, parallelism, shuffle_partitions, avg_time_s, runs
 FROM fm WHERE scheduler IS NOT NULL AND avg_time_s IS NOT NULL
-QUALIFY rank() OVER (PARTITION BY experiment_id ORDER BY avg_time_s) = 1
+QUALIFY rank() OVER (PARTITION BY experiment_id ORDER BY round(avg_time_s, 9)) = 1
 """
 
 
@@ -301,7 +301,7 @@ def top_configs_per_arch(spark: SparkSession, base_dir: str, k: int = 5) -> Data
 
 
 TOP_CONFIGS_PER_ARCH_SQL = "WITH " + CONFIG_STATS_CTE + "," + ARCH_CTE + """,
-ranked AS (SELECT ha.arch, CAST(rank() OVER (PARTITION BY ha.arch ORDER BY fm.avg_time_s) AS INTEGER) AS rank,
+ranked AS (SELECT ha.arch, CAST(rank() OVER (PARTITION BY ha.arch ORDER BY round(fm.avg_time_s, 9)) AS INTEGER) AS rank,
                   fm.experiment_id, ha.host_id, fm.scheduler, fm.partitions, fm.parallelism,
                   fm.shuffle_partitions, fm.avg_time_s
            FROM fm LEFT JOIN ha USING (experiment_id)
@@ -314,18 +314,20 @@ def fair_wins_by_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per experiment: settings where FAIR beat FIFO, FIFO beat FAIR, ties, and the mean difference."""
     pairs = R.compare_schedulers(_finished(Tables(spark, base_dir)))
     both = pairs.where(F.col("fifo_time_s").isNotNull() & F.col("fair_time_s").isNotNull())
+    fair, fifo = tie_key("fair_time_s"), tie_key("fifo_time_s")
     return both.groupBy("experiment_id").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.sum((F.col("fair_time_s") < F.col("fifo_time_s")).cast("long")).alias("fair_faster"),
-        F.sum((F.col("fifo_time_s") < F.col("fair_time_s")).cast("long")).alias("fifo_faster"),
-        F.sum((F.col("fifo_time_s") == F.col("fair_time_s")).cast("long")).alias("equal"),
+        F.sum((fair < fifo).cast("long")).alias("fair_faster"),
+        F.sum((fifo < fair).cast("long")).alias("fifo_faster"),
+        F.sum((fifo == fair).cast("long")).alias("equal"),
         F.avg("fair_minus_fifo").alias("mean_fair_minus_fifo"))
 
 
 FAIR_WINS_BY_EXPERIMENT_SQL = "WITH " + COMPARE_CTE + """
-SELECT experiment_id, count(*) AS pairs, count(*) FILTER (WHERE fair_time_s < fifo_time_s) AS fair_faster,
-       count(*) FILTER (WHERE fifo_time_s < fair_time_s) AS fifo_faster,
-       count(*) FILTER (WHERE fifo_time_s = fair_time_s) AS equal,
+SELECT experiment_id, count(*) AS pairs,
+       count(*) FILTER (WHERE round(fair_time_s, 9) < round(fifo_time_s, 9)) AS fair_faster,
+       count(*) FILTER (WHERE round(fifo_time_s, 9) < round(fair_time_s, 9)) AS fifo_faster,
+       count(*) FILTER (WHERE round(fifo_time_s, 9) = round(fair_time_s, 9)) AS equal,
        avg(fair_time_s - fifo_time_s) AS mean_fair_minus_fifo
 FROM cmp WHERE fifo_time_s IS NOT NULL AND fair_time_s IS NOT NULL GROUP BY experiment_id
 """
@@ -340,22 +342,24 @@ def pareto_configs(spark: SparkSession, base_dir: str) -> DataFrame:
     over time-ordered groups replaces any pairwise comparison.
     """
     t = Tables(spark, base_dir)
-    m = _finished(t).where(F.col("avg_time_s").isNotNull() & F.col("avg_cpu_delta").isNotNull())
-    per_time = m.groupBy("experiment_id", "avg_time_s").agg(F.min("avg_cpu_delta").alias("__tie_min"))
-    earlier = Window.partitionBy("experiment_id").orderBy("avg_time_s").rowsBetween(Window.unboundedPreceding, -1)
+    m = (_finished(t).where(F.col("avg_time_s").isNotNull() & F.col("avg_cpu_delta").isNotNull())
+         .withColumn("__t", tie_key("avg_time_s")).withColumn("__c", tie_key("avg_cpu_delta")))
+    per_time = m.groupBy("experiment_id", "__t").agg(F.min("__c").alias("__tie_min"))
+    earlier = Window.partitionBy("experiment_id").orderBy("__t").rowsBetween(Window.unboundedPreceding, -1)
     per_time = per_time.withColumn("__prev_min", F.min("__tie_min").over(earlier))
-    j = m.join(per_time, ["experiment_id", "avg_time_s"])
-    keep = (F.col("avg_cpu_delta") == F.col("__tie_min")) & (
-        F.col("__prev_min").isNull() | (F.col("__prev_min") > F.col("avg_cpu_delta")))
+    j = m.join(per_time, ["experiment_id", "__t"])
+    keep = (F.col("__c") == F.col("__tie_min")) & (
+        F.col("__prev_min").isNull() | (F.col("__prev_min") > F.col("__c")))
     return j.where(keep).select(*CONFIG_KEYS, "avg_time_s", "avg_cpu_delta")
 
 
 PARETO_CONFIGS_SQL = "WITH " + CONFIG_STATS_CTE + """,
-c AS (SELECT * FROM fm WHERE avg_time_s IS NOT NULL AND avg_cpu_delta IS NOT NULL)
+c AS (SELECT *, round(avg_time_s, 9) AS t, round(avg_cpu_delta, 9) AS u FROM fm
+      WHERE avg_time_s IS NOT NULL AND avg_cpu_delta IS NOT NULL)
 SELECT a.experiment_id, a.scheduler, a.partitions, a.parallelism, a.shuffle_partitions, a.avg_time_s, a.avg_cpu_delta
 FROM c a WHERE NOT EXISTS (
-  SELECT 1 FROM c b WHERE b.experiment_id = a.experiment_id AND b.avg_time_s <= a.avg_time_s
-    AND b.avg_cpu_delta <= a.avg_cpu_delta AND (b.avg_time_s < a.avg_time_s OR b.avg_cpu_delta < a.avg_cpu_delta))
+  SELECT 1 FROM c b WHERE b.experiment_id = a.experiment_id AND b.t <= a.t
+    AND b.u <= a.u AND (b.t < a.t OR b.u < a.u))
 """
 
 

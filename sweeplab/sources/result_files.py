@@ -71,7 +71,7 @@ def csv_writer(df: DataFrame, layout: str, partition_by: Sequence[str] = ()):
     w = df.select(*_csv_columns(df, layout), *extra).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return w.option("header", True).option("lineSep", "\r\n").option("emptyValue", "")
+    return w.option("header", True).option("lineSep", "\r\n")
 
 
 def write_run_log(runs: DataFrame, path: str, layout: str = "resources",
