@@ -65,3 +65,51 @@ def test_file_ingest_stream_lines_before_header(spark, odd_dir, scratch_dir):
     from sweeplab.sources import uploads as U
     want = U.typed_raw_rows(U.judge_raw_lines(lines))
     assert normalised(got.select(*want.columns).collect()) == normalised(want.collect())
+
+
+READING_SCHEMA = ("reading_id bigint, experiment_id bigint, scheduler string, partitions int, parallelism int, "
+                  "shuffle_partitions int, iteration int, start_time double, end_time double, start_memory bigint, "
+                  "end_memory bigint, start_cpu double, end_cpu double, logged_at timestamp_ntz, message string")
+
+
+def _soak_rows():
+    import datetime as dt
+    # Made-up soak readings: steady 10 s runs with a few slow spikes, plus a copy.
+    rows = []
+    for i in range(300):
+        t = 20.0 if i in (50, 120, 121, 250) else 10.0 + (i % 7) * 0.1
+        sched = "FIFO" if i % 2 == 0 else " fair"
+        rows.append((i, 1, sched, 1, 1, 1, i, 1000.0 * i, 1000.0 * i + t, None, None, None, None,
+                     dt.datetime(2025, 2, 3), "ok"))
+    rows.append(rows[120])
+    return rows
+
+
+def test_soak_alerts_with_late_middle_arrivals(spark, scratch_dir):
+    rows = _soak_rows()
+    src = os.path.join(scratch_dir, "tables")
+    out = os.path.join(src, "readings.parquet")
+    early = [r for r in rows if r[0] < 100 or r[0] >= 200]
+    late = [r for r in rows if 100 <= r[0] < 200]
+    spark.createDataFrame(early, READING_SCHEMA).coalesce(1).write.parquet(out)
+    root = os.path.join(scratch_dir, "job")
+    ST.stream_soak_slow_runs(spark, src, root=root)
+    spark.createDataFrame(late, READING_SCHEMA).coalesce(1).write.mode("append").parquet(out)
+    got = ST.stream_soak_slow_runs(spark, src, root=root)
+    want = ST.slow_runs(R.run_log(spark.createDataFrame(rows, READING_SCHEMA), extra=["start_time"])
+                        .where("experiment_id = 1"))
+    assert normalised(got.select(*want.columns).collect()) == normalised(want.collect())
+    ids = sorted(r.reading_id for r in got.collect())
+    assert 120 in ids and 250 in ids
+
+
+def test_slow_runs_matches_pandas_rolling(spark):
+    rows = _soak_rows()
+    runs = R.run_log(spark.createDataFrame(rows, READING_SCHEMA), extra=["start_time"])
+    got = {r.reading_id: r.baseline_s for r in ST.slow_runs(runs).collect()}
+    pdf = runs.toPandas().sort_values(["scheduler", "start_time", "reading_id"])
+    pdf["base"] = pdf.groupby("scheduler")["time_s"].transform(lambda s: s.rolling(20).mean().shift(1))
+    hit = pdf[pdf["base"].notna() & (pdf["time_s"] > 1.25 * pdf["base"])]
+    assert sorted(got) == sorted(hit["reading_id"].tolist())
+    for rid, base in zip(hit["reading_id"], hit["base"]):
+        assert abs(got[rid] - base) < 1e-9
