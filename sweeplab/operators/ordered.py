@@ -40,6 +40,49 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def ranged_frame(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
+                 num_partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned by (group, order), sorted, tagged ``__pid`` and ``__mid``, and stored.
+
+    ``__mid`` grows with the order inside each partition and partitions
+    follow each other in order, so (``__pid``, ``__mid``) orders every group
+    even when one group spans many partitions.  ``order`` must be total.
+    """
+    group_cols = [F.col(g).asc_nulls_first() for g in groups]
+    n = num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ranged = (df.repartitionByRange(int(n), *group_cols, *order)
+              .sortWithinPartitions(*group_cols, *order)
+              .withColumn("__pid", F.spark_partition_id())
+              .withColumn("__mid", F.monotonically_increasing_id()))
+    return materialize(ranged)
+
+
+def scan(ranged: DataFrame, groups: Sequence[str], value: Column, how: str, out: str,
+         inclusive: bool = True) -> DataFrame:
+    """Running ``max`` or ``sum`` of ``value`` within each group, in the order of ``ranged_frame``.
+
+    Each row combines the running value inside its partition (a window over
+    one partition's slice of the group) with a carry from the group's
+    earlier partitions (a window over one row per (group, partition)).
+    ``inclusive=False`` leaves the row's own value out.
+    """
+    agg = {"max": F.max, "sum": F.sum}[how]
+    tagged = ranged.withColumn("__val", value)
+    local_frame = (Window.partitionBy(*groups, "__pid").orderBy("__mid")
+                   .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    local = tagged.withColumn("__local", agg("__val").over(local_frame))
+    pieces = tagged.groupBy(*groups, "__pid").agg(agg("__val").alias("__piece"))
+    before = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    carries = pieces.withColumn("__carry", agg("__piece").over(before)).select(*groups, "__pid", "__carry")
+    joined = null_safe_join(local, carries, [*groups, "__pid"], "left")
+    if how == "max":
+        combined = F.greatest("__carry", "__local")
+    else:
+        combined = F.when(F.col("__carry").isNull() & F.col("__local").isNull(), F.lit(None)).otherwise(
+            F.coalesce("__carry", F.lit(0)) + F.coalesce("__local", F.lit(0)))
+    return joined.withColumn(out, combined).drop("__val", "__local", "__carry")
+
+
 def ordered_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                       out: str = "pos", num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its group in ``order``.
@@ -49,13 +92,7 @@ def ordered_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
     range partitions; each row's position is its offset inside its partition
     plus the number of the group's rows in earlier partitions.
     """
-    group_cols = [F.col(g).asc_nulls_first() for g in groups]
-    n = num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = (df.repartitionByRange(int(n), *group_cols, *order)
-              .sortWithinPartitions(*group_cols, *order)
-              .withColumn("__pid", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id()))
-    ranged = materialize(ranged)
+    ranged = ranged_frame(df, groups, order, num_partitions)
     # One row per (group, partition): bounded by groups + partitions.
     pieces = (ranged.groupBy(*groups, "__pid")
               .agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__m0")))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweeplab.functions.columns import SETTING_KEYS, norm_action
 from sweeplab.operators import quality as Q
 from sweeplab.operators import runlog as R
+from sweeplab.operators.ordered import ranged_frame, scan
 from sweeplab.plans.grid_jobs import RUN_LOG_CTE
 from sweeplab.session import work_dir
 from sweeplab.sources.tables import Tables
@@ -218,19 +219,20 @@ FROM runs WHERE iteration IS NOT NULL AND experiment_id <> 1 GROUP BY ALL HAVING
 def sweep_sessions(spark: SparkSession, base_dir: str, gap_s: float = 600.0) -> DataFrame:
     """Each experiment's runs split into sessions separated by pauses longer than ``gap_s``.
 
-    The year-long soak experiment is excluded, so every window covers one
-    finite sweep.
+    A run opens a session when it starts more than ``gap_s`` after the latest
+    finish of all earlier runs.  Both the latest earlier finish and the
+    session number are running aggregates (max, then sum) computed with the
+    skew-safe scan over range partitions, so no experiment sits in one task.
     """
     r = R.distinct_readings(Tables(spark, base_dir).readings.where(F.col("experiment_id") != SOAK_EXPERIMENT),
                             ["experiment_id", "start_time", "end_time"])
     finish = F.coalesce("end_time", "start_time")
-    order = Window.partitionBy("experiment_id").orderBy("start_time", "reading_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = (r.withColumn("__prev_finish", F.max(finish).over(before))
-               .withColumn("__new", (F.col("__prev_finish").isNull()
-                                     | (F.col("start_time") > F.col("__prev_finish") + F.lit(gap_s))).cast("int"))
-               .withColumn("session", F.sum("__new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
-    return flagged.groupBy("experiment_id", F.col("session").cast("int").alias("session")).agg(
+    ranged = ranged_frame(r, ["experiment_id"], [F.col("start_time").asc(), F.col("reading_id").asc()])
+    flagged = scan(ranged, ["experiment_id"], finish, "max", "__prev_finish", inclusive=False)
+    opens = (F.col("__prev_finish").isNull()
+             | (F.col("start_time") > F.col("__prev_finish") + F.lit(gap_s))).cast("long")
+    numbered = scan(flagged, ["experiment_id"], opens, "sum", "session", inclusive=True)
+    return numbered.groupBy("experiment_id", F.col("session").cast("int").alias("session")).agg(
         F.count(F.lit(1)).alias("runs"), F.min("start_time").alias("first_start"),
         F.max(finish).alias("last_finish"), F.sum(F.col("end_time").isNull().cast("long")).alias("crashed"))
 

@@ -43,3 +43,16 @@ def test_top_k_with_ties_equals_rank(spark):
     ours = top_k_with_ties(df, ["g"], "v", 3, ["id"], buckets=8)
     brute = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy("v"))).where("rank <= 3")
     assert sorted((r.id, r["rank"]) for r in ours.collect()) == sorted((r.id, r["rank"]) for r in brute.collect())
+
+
+def test_scan_max_and_sum_equal_windows(spark):
+    from sweeplab.operators.ordered import ranged_frame, scan
+    df = _hot_rows(spark)
+    ranged = ranged_frame(df, ["g"], [F.col("id").asc()], num_partitions=16)
+    out = scan(scan(ranged, ["g"], F.col("v"), "max", "mx", inclusive=False), ["g"], F.col("v"), "sum", "sm")
+    w = Window.partitionBy("g").orderBy("id")
+    brute = (df.withColumn("mx", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("sm", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    a = sorted((r.id, r.mx, r.sm) for r in out.select("id", "mx", "sm").collect())
+    b = sorted((r.id, r.mx, r.sm) for r in brute.select("id", "mx", "sm").collect())
+    assert a == b
