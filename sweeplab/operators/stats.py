@@ -53,36 +53,47 @@ def sigma_clip(df: DataFrame, groups: Sequence[str], value: str, k: float = 3.0,
                min_rows: int = 3) -> DataFrame:
     """Iterated k-sigma clipping per group until a round drops nothing.
 
-    Each round is one algebraic aggregation over the kept rows and one join
-    back; only rounds that dropped something continue, and the kept flags
-    are written to the checkpoint folder each round so lineage stays short.
-    Returns per group: runs, kept, rounds, clipped_mean and raw_mean.
+    Runs are stored once with a stable id.  Each round evaluates only the
+    groups that dropped something in the round before: one algebraic
+    aggregation over their kept rows, one join back, and the newly dropped
+    rows appended to a small drop log.  Returns per group: runs, kept,
+    rounds, clipped_mean and raw_mean.
     """
-    state = df.select(*groups, value).withColumn("__keep", F.lit(True)).withColumn("__id", F.monotonically_increasing_id())
-    state = materialize(state)
-    rounds = None
+    base = materialize(df.select(*groups, value).withColumn("__id", F.monotonically_increasing_id()))
+    drops: list[DataFrame] = []
+    active = None
+    round_no = 0
     while True:
-        st = moments(state.where("__keep"), groups, value)
-        flagged = null_safe_join(state, st, groups, "left").withColumn(
-            "__drop", F.col("__keep") & (F.col("__n") >= min_rows)
-            & (F.abs(F.col(value) - F.col("__m")) > F.lit(k) * F.col("__s")))
-        flagged = materialize(flagged.select(*groups, value, "__keep", "__id",
-                                             F.coalesce("__drop", F.lit(False)).alias("__drop")))
-        dropped = flagged.where("__drop").groupBy(*groups).agg(F.lit(1).alias("__r"))
-        dropped = materialize(dropped)
-        if dropped.isEmpty():
+        round_no += 1
+        cand = base if active is None else null_safe_join(base, active, groups, "left_semi")
+        for d in drops:
+            cand = cand.join(d.select("__id"), "__id", "left_anti")
+        st = moments(cand, groups, value)
+        far = F.abs(F.col(value) - F.col("__m")) > F.lit(k) * F.col("__s")
+        new = materialize(null_safe_join(cand, st, groups)
+                          .where((F.col("__n") >= min_rows) & far)
+                          .select(*groups, "__id", value, F.lit(round_no).alias("__round")))
+        if new.isEmpty():
             break
-        rounds = dropped if rounds is None else rounds.unionByName(dropped)
-        state = materialize(flagged.select(*groups, value, (F.col("__keep") & ~F.col("__drop")).alias("__keep"),
-                                           "__id"))
-    summary = state.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("runs"), F.sum(F.col("__keep").cast("long")).alias("kept"),
-        F.avg(F.when(F.col("__keep"), F.col(value))).alias("clipped_mean"), F.avg(value).alias("raw_mean"))
-    if rounds is None:
-        return summary.withColumn("rounds", F.lit(0))
-    per_group = rounds.groupBy(*groups).agg(F.count(F.lit(1)).alias("rounds"))
-    return (null_safe_join(summary, per_group, groups, "left")
-            .withColumn("rounds", F.coalesce(F.col("rounds"), F.lit(0)).cast("int")))
+        drops.append(new)
+        active = materialize(new.select(*groups).distinct())
+    kept = base
+    for d in drops:
+        kept = kept.join(d.select("__id"), "__id", "left_anti")
+    everything = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("runs"), F.avg(value).alias("raw_mean"))
+    remaining = kept.groupBy(*groups).agg(F.count(F.lit(1)).alias("kept"), F.avg(value).alias("clipped_mean"))
+    summary = null_safe_join(everything, remaining, groups, "left")
+    if not drops:
+        rounds = summary.withColumn("rounds", F.lit(0))
+    else:
+        log = drops[0]
+        for d in drops[1:]:
+            log = log.unionByName(d)
+        per_group = log.groupBy(*groups).agg(F.countDistinct("__round").alias("rounds"))
+        rounds = (null_safe_join(summary, per_group, groups, "left")
+                  .withColumn("rounds", F.coalesce(F.col("rounds"), F.lit(0))))
+    return rounds.select(*groups, "runs", F.coalesce("kept", F.lit(0)).alias("kept"),
+                         F.col("rounds").cast("int").alias("rounds"), "clipped_mean", "raw_mean")
 
 
 @F.pandas_udf(T.DoubleType())
