@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sweeplab.functions.columns import CONFIG_KEYS, SETTING_KEYS, epoch_to_ntz, hour_start, norm_scheduler
 from sweeplab.operators import quality as Q
 from sweeplab.operators.ordered import null_safe_join, trailing_mean
+from sweeplab.operators.stats import first_k_per_group
 from sweeplab.plans.files_jobs import RESULT_FILE_INGEST_SQL
 from sweeplab.plans.grid_jobs import RUN_LOG_CTE
 from sweeplab.plans.quality_jobs import CORRECTIONS_MERGE_SQL, RUN_TABLE_COLUMNS, base_run_table
@@ -164,24 +165,39 @@ def slow_runs(runs: DataFrame, width: int = 20, factor: float = 1.25) -> DataFra
 
 
 def soak_slow_runs_query(readings: DataFrame, runs: BucketedTable, alerts: BucketedTable,
-                         checkpoint: str) -> StreamingQuery:
-    """Store new soak runs, then re-judge the configurations they belong to in start-time order."""
+                         checkpoint: str, width: int = 20) -> StreamingQuery:
+    """Store new soak runs, then re-judge only the runs whose predecessors changed.
+
+    A new run changes the verdict of itself and of runs that start after it.
+    Per touched configuration, the runs from the earliest new start onward
+    are judged again, with the ``width`` runs before that start as context;
+    their alerts replace the stored ones, and older alerts stay untouched.
+    """
     soak = _completed_runs(readings.where(F.col("experiment_id") == SOAK_EXPERIMENT)) \
         .select("reading_id", *SOAK_CONFIG, "start_time", "time_s")
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        configs = batch.select(*SOAK_CONFIG).distinct()
-        if configs.isEmpty():
+        if batch.isEmpty():
             return
-        # Readings already stored keep their row; new ones join their configuration.
         stored = runs.read() if runs.exists() else None
         fresh = batch if stored is None else null_safe_join(batch, stored.select("reading_id"), ["reading_id"],
                                                             "left_anti")
-        current = fresh if stored is None else stored.join(configs, SOAK_CONFIG, "left_semi").unionByName(fresh)
-        # The config key is the bucket key, so each configuration is replaced whole.
-        runs.upsert(current, affected=configs)
-        all_runs = null_safe_join(runs.read(), configs, SOAK_CONFIG, "left_semi")
-        alerts.upsert(slow_runs(all_runs), affected=configs)
+        fresh = materialize(fresh)
+        if fresh.isEmpty():
+            return
+        runs.upsert(fresh)
+        everything = runs.read()
+        since = fresh.groupBy(*SOAK_CONFIG).agg(F.min("start_time").alias("__since"))
+        earlier = null_safe_join(everything, since, SOAK_CONFIG).where(F.col("__since") > F.col("start_time"))
+        order = [F.col("start_time").desc(), F.col("reading_id").desc()]
+        context = (first_k_per_group(earlier, SOAK_CONFIG, order, width, F.xxhash64("reading_id"))
+                   .groupBy(*SOAK_CONFIG).agg(F.min("start_time").alias("__from")))
+        window = null_safe_join(null_safe_join(since, context, SOAK_CONFIG, "left"), everything, SOAK_CONFIG)
+        window = window.where(F.col("start_time") >= F.coalesce("__from", "__since"))
+        tail = window.where(F.col("start_time") >= F.col("__since"))
+        judged = slow_runs(window.select("reading_id", *SOAK_CONFIG, "start_time", "time_s"), width)
+        verdicts = judged.join(tail.select("reading_id"), "reading_id", "left_semi")
+        alerts.upsert(verdicts, affected=tail.select("reading_id", *SOAK_CONFIG))
 
     return (soak.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .foreachBatch(judge).trigger(availableNow=True).start())
@@ -191,8 +207,8 @@ def stream_soak_slow_runs(spark: SparkSession, base_dir: str, root: str | None =
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Soak runs much slower than the 20 runs before them, judged in start-time order."""
     root = root or work_dir(spark, "stream-soak-slow-runs")
-    runs = BucketedTable(spark, root + "/runs", SOAK_CONFIG)
-    alerts = BucketedTable(spark, root + "/alerts", SOAK_CONFIG)
+    runs = BucketedTable(spark, root + "/runs", ["reading_id"], bucket_keys=SOAK_CONFIG)
+    alerts = BucketedTable(spark, root + "/alerts", ["reading_id"], bucket_keys=SOAK_CONFIG)
     _run(soak_slow_runs_query(table_stream(spark, base_dir, "readings", max_files_per_trigger), runs, alerts,
                               root + "/checkpoint"))
     if not alerts.exists():

@@ -50,8 +50,12 @@ class BucketedTable:
         return self.spark.read.parquet(self.path)
 
     def upsert(self, rows: DataFrame, affected: DataFrame | None = None) -> None:
-        """Replace all stored rows whose key is in ``affected`` (default: the keys of ``rows``) by ``rows``."""
-        affected = (affected if affected is not None else rows).select(*self.keys).distinct()
+        """Replace all stored rows whose key is in ``affected`` (default: the keys of ``rows``) by ``rows``.
+
+        ``affected`` must carry the bucket columns as well as the key columns.
+        """
+        cols = list(dict.fromkeys([*self.keys, *self.bucket_keys]))
+        affected = (affected if affected is not None else rows).select(*cols).distinct()
         touched = [r[0] for r in affected.select(self.bucket_of()).distinct().collect()]
         if not touched:
             return
