@@ -32,10 +32,6 @@ SCHEDULER_ORDER = ["FIFO", "FAIR"]
 
 
 
-def _epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def norm_scheduler(col: str | Column = "scheduler") -> Column:
     """Logged scheduler text trimmed and upper-cased; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
@@ -74,15 +70,32 @@ def diff_or_null(end: str, start: str) -> Column:
 
 
 def epoch_to_ntz(seconds: Column) -> Column:
-    """Epoch seconds (possibly fractional) as a zone-less UTC timestamp."""
+    """Epoch seconds (possibly fractional) as a zone-less UTC timestamp.
+
+    Built from calendar parts with ``make_timestamp_ntz``, so no session time
+    zone (and no daylight-saving gap) is involved.
+    """
     micros = F.round(seconds * F.lit(1_000_000)).cast("long")
-    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
+    days = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    in_day = micros - days.cast("long") * F.lit(86_400_000_000)
+    date = F.date_from_unix_date(days)
+    secs = (F.pmod(in_day, F.lit(60_000_000)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
+                                F.floor(in_day / F.lit(3_600_000_000)).cast("int"),
+                                F.floor(F.pmod(in_day, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+                                secs)
 
 
 def ntz_to_epoch(ts: str | Column) -> Column:
-    """A zone-less timestamp read as UTC, in epoch seconds (double)."""
+    """A zone-less timestamp read as UTC, in epoch seconds (double).
+
+    Calendar date, hour, minute and fractional second are read directly from
+    the zone-less value, so no session time zone is involved.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), c).cast("double") / F.lit(1_000_000.0)
+    days = F.unix_date(F.to_date(c)).cast("double")
+    return (days * F.lit(86400.0) + F.hour(c).cast("double") * F.lit(3600.0)
+            + F.minute(c).cast("double") * F.lit(60.0) + F.date_part(F.lit("SECOND"), c).cast("double"))
 
 
 def epoch_day(seconds: str | Column) -> Column:
@@ -101,7 +114,9 @@ def fixed6(value: str | Column) -> Column:
 def minute_stamp(ts: str | Column) -> Column:
     """Result-file stamp of a timestamp: 'yyyy-MM-dd-HH_mm' (24-hour, zero-padded)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(c, "yyyy-MM-dd-HH_mm")
+    # Formatted from calendar parts: date_format would pass through the session time zone.
+    return F.format_string("%04d-%02d-%02d-%02d_%02d", F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                           F.minute(c))
 
 
 def experiment_from_path(path: str | Column) -> Column:

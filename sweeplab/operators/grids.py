@@ -38,10 +38,13 @@ def axis_values(axes: DataFrame) -> DataFrame:
 
 
 def experiment_schedulers(experiments: DataFrame, distinct: bool = True) -> DataFrame:
-    """(experiment_id, scheduler) from each experiment's schedulers list, trimmed and upper-cased."""
-    rows = experiments.select("experiment_id", F.explode("schedulers").alias("scheduler")) \
-        .select("experiment_id", norm_scheduler("scheduler").alias("scheduler"))
-    return rows.distinct() if distinct else rows
+    """(experiment_id, scheduler) from each experiment's schedulers list, trimmed and upper-cased.
+
+    Without ``distinct`` every list entry is kept, with its list position as ``__slot``.
+    """
+    rows = experiments.select("experiment_id", F.posexplode("schedulers").alias("__slot", "scheduler")) \
+        .select("experiment_id", "__slot", norm_scheduler("scheduler").alias("scheduler"))
+    return rows.select("experiment_id", "scheduler").distinct() if distinct else rows
 
 
 def _combine(p: DataFrame, d: DataFrame, s: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,8 +84,6 @@ def _scoped_axis_rows(experiments: DataFrame, axes: DataFrame, distinct_schedule
     axis name; shared rows apply to every scheduler lacking such a row.
     """
     scheds = experiment_schedulers(experiments, distinct=distinct_schedulers)
-    if not distinct_schedulers:
-        scheds = scheds.withColumn("__slot", F.monotonically_increasing_id())
     rows = axes.select("experiment_id", norm_scheduler("scheduler").alias("__scope"), "axis",
                        "start", "stop", "step")
     scoped = (rows.where(F.col("__scope").isNotNull()).join(scheds, "experiment_id")
