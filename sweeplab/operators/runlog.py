@@ -40,25 +40,38 @@ def distinct_readings(readings: DataFrame, columns: Sequence[str] | None = None,
     return src.select(*cols).distinct()
 
 
-def run_log(readings: DataFrame, completed_only: bool = True,
-            extra: Sequence[str] = ()) -> DataFrame:
-    """Typed run log: scheduler trimmed and upper-cased, end-minus-start deltas.
+def _run_columns() -> dict:
+    return {
+        "reading_id": F.col("reading_id"),
+        "experiment_id": F.col("experiment_id"),
+        "scheduler": norm_scheduler("scheduler"),
+        "partitions": F.col("partitions"),
+        "parallelism": F.col("parallelism"),
+        "shuffle_partitions": F.col("shuffle_partitions"),
+        "iteration": F.col("iteration"),
+        "time_s": F.col("end_time") - F.col("start_time"),
+        "memory_kb": F.col("end_memory") - F.col("start_memory"),
+        "cpu_delta": F.col("end_cpu") - F.col("start_cpu"),
+    }
+
+
+def run_log(readings: DataFrame, completed_only: bool = True, extra: Sequence[str] = (),
+            columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed run log, one row per reading: scheduler trimmed and upper-cased, end-minus-start deltas.
 
     ``time_s``, ``memory_kb`` and ``cpu_delta`` are null when either reading is
     null; signs are kept.  With ``completed_only`` crashed runs (null end_time)
-    are left out.
+    are left out.  ``columns`` narrows the run-log columns (``reading_id`` is
+    always kept); ``extra`` adds raw reading columns.  The derived columns are
+    computed before copies are removed, so the deduplicating shuffle carries
+    only the columns the caller asked for.
     """
-    needed = ["reading_id", "experiment_id", "scheduler", *SETTING_KEYS, "iteration",
-              "start_time", "end_time", "start_memory", "end_memory", "start_cpu", "end_cpu",
-              *[c for c in extra if c not in READING_COLUMNS[:13]]]
-    base = distinct_readings(readings, needed, completed_only=completed_only)
-    return base.select(
-        "reading_id", "experiment_id", norm_scheduler("scheduler").alias("scheduler"),
-        *SETTING_KEYS, "iteration",
-        (F.col("end_time") - F.col("start_time")).alias("time_s"),
-        (F.col("end_memory") - F.col("start_memory")).alias("memory_kb"),
-        (F.col("end_cpu") - F.col("start_cpu")).alias("cpu_delta"),
-        *extra)
+    derived = _run_columns()
+    names = list(columns) if columns else list(RUN_COLUMNS)
+    if "reading_id" not in names:
+        names = ["reading_id", *names]
+    src = readings.where(F.col("end_time").isNotNull()) if completed_only else readings
+    return src.select(*[derived[n].alias(n) for n in names], *[c for c in extra if c not in names]).distinct()
 
 
 def config_stats(runs: DataFrame, experiments: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ CONFIG_MEANS_SQL = "WITH " + CONFIG_STATS_CTE + "\nSELECT * FROM cs"
 
 
 def _finished(t: Tables) -> DataFrame:
-    return R.finished_means(_runs(t), t.experiments)
+    runs = R.run_log(t.readings, columns=[*CONFIG_KEYS, "iteration", "time_s", "cpu_delta"])
+    return R.finished_means(runs, t.experiments)
 
 
 def compare_schedulers(spark: SparkSession, base_dir: str) -> DataFrame:
