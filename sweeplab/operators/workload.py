@@ -150,19 +150,17 @@ def _misra_gries(capacity: int, key: str) -> Callable[[Iterator[pd.DataFrame]],
     by at most rows/(capacity+1).
     """
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
+        counters = pd.Series(dtype="int64")
         for pdf in batches:
-            keys = pdf[key].dropna()
-            if keys.empty:
+            counts = pdf[key].dropna().value_counts()
+            if counts.empty:
                 continue
-            for k, c in keys.value_counts(sort=False).items():
-                counters[k] = counters.get(k, 0) + int(c)
+            counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count from every counter.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: c - cut for k, c in counters.items() if c > cut}
-        yield pd.DataFrame({key: pd.Series(list(counters.keys()), dtype="int64"),
-                            "est": pd.Series(list(counters.values()), dtype="int64")})
+                # Subtract the (capacity+1)-th largest count from every counter, dropping those at or below it.
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        yield pd.DataFrame({key: counters.index.astype("int64"), "est": counters.to_numpy(dtype="int64")})
     return summarise
 
 
