@@ -166,12 +166,18 @@ def plan_configurations(experiments: DataFrame, axes: DataFrame) -> DataFrame:
     return configs.join(experiments.select("experiment_id", F.col("iterations").alias("k")), "experiment_id")
 
 
-def repeat_trials(configs: DataFrame, k_col: str = "k", keep_single: bool = False) -> DataFrame:
+def repeat_trials(configs: DataFrame, k_col: str = "k", keep_single: bool = False,
+                  iterations: int | None = None) -> DataFrame:
     """Numbered trials 1..k per configuration.
 
+    k is the column ``k_col``, or the fixed count ``iterations`` when given.
     With ``keep_single`` a null k gives one trial with a null iteration;
     otherwise configurations with null k are left out.  A k below 1 is an error.
     """
+    if iterations is not None:
+        if iterations < 1:
+            raise ValueError("iterations must be at least 1")
+        configs = configs.withColumn(k_col, F.lit(iterations))
     k = F.col(k_col)
     checked = F.when(k < 1, F.raise_error(F.lit("iterations must be at least 1"))).otherwise(k)
     iterations = F.sequence(F.lit(1), checked)

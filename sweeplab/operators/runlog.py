@@ -137,11 +137,11 @@ def report_lines(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     return runs.join(layouts, "experiment_id", "left").select("reading_id", line.alias("line"))
 
 
-def stamp_names(experiments: DataFrame) -> DataFrame:
+def stamp_names(experiments: DataFrame, ts: str = "started_at", key: str = "experiment_id") -> DataFrame:
     """Minute stamp of each experiment and the names of its raw and summary files."""
-    stamp = minute_stamp("started_at")
+    stamp = minute_stamp(ts)
     return experiments.select(
-        "experiment_id", stamp.alias("run_stamp"),
+        key, stamp.alias("run_stamp"),
         F.concat(stamp, F.lit("-raw_results.csv")).alias("raw_file"),
         F.concat(stamp, F.lit("-results.csv")).alias("summary_file"))
 
@@ -171,3 +171,43 @@ def first_runs_in_order(runs: DataFrame, n: int = 20) -> DataFrame:
     top = runs.orderBy(*order).limit(n)
     from pyspark.sql import Window
     return top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def elapsed_time(readings: DataFrame, start: str = "start_time", end: str = "end_time",
+                 out: str = "time_s") -> DataFrame:
+    """Append ``out`` = end clock minus start clock (null when either is null, sign kept)."""
+    return readings.withColumn(out, F.col(end) - F.col(start))
+
+
+DEFAULT_DELTA_PAIRS = {"memory_kb": ("start_memory", "end_memory"), "cpu_delta": ("start_cpu", "end_cpu")}
+
+
+def resource_deltas(readings: DataFrame, pairs: dict | None = None) -> DataFrame:
+    """Append end-minus-start columns, one per ``out: (start, end)`` pair, signs kept."""
+    pairs = pairs or DEFAULT_DELTA_PAIRS
+    return readings.withColumns({out: F.col(end) - F.col(start) for out, (start, end) in pairs.items()})
+
+
+def format_lines(df: DataFrame, template: str, columns: Sequence[str], out: str = "line") -> DataFrame:
+    """Append one sentence per row from a printf-style ``template`` filled with ``columns``.
+
+    ``%d`` and ``%s`` take values as they are; ``%.6f`` rounds half-up.  A
+    null value gives a null sentence.
+    """
+    cols = [F.col(c) for c in columns]
+    missing = None
+    for c in cols:
+        missing = c.isNull() if missing is None else (missing | c.isNull())
+    text = F.format_string(template, *cols)
+    return df.withColumn(out, F.when(missing, F.lit(None).cast("string")).otherwise(text) if cols else text)
+
+
+def concat_labelled(sweeps: dict, label: str = "scheduler") -> DataFrame:
+    """Label each sweep's rows with its name and append them; columns may differ, duplicates stay."""
+    frames = [df.withColumn(label, F.lit(name)) for name, df in sweeps.items()]
+    if not frames:
+        raise ValueError("no sweeps to append")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

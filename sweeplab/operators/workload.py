@@ -186,3 +186,12 @@ def approx_heavy_keys(df: DataFrame, key: str = "key", threshold: float = 0.01,
              .join(F.broadcast(candidates), on=key, how="left_semi")
              .groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows")))
     return exact.where(F.col("approx_rows") >= F.lit(threshold) * total)
+
+
+def collect_rows(df: DataFrame) -> list:
+    """Every result row in the calling program, in no particular order.
+
+    Rows arrive partition by partition (see ``deliver_rows``); use this only
+    for results the caller has to hold whole, as the timed benchmark does.
+    """
+    return list(deliver_rows(df))
