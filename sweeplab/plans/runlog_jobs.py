@@ -647,3 +647,76 @@ SELECT pe.experiment_id, coalesce(planned, 0)::BIGINT AS trials_planned, coalesc
        estimated_s, em.span AS actual_span_s
 FROM pe LEFT JOIN est USING (experiment_id) LEFT JOIN em USING (experiment_id)
 """
+
+
+def crash_rate_by_setting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of timed runs that crashed, per combination of the three settings.
+
+    Every reading counts once, crashed or not; a high rate marks settings
+    that run the driver out of memory or otherwise kill the timed query.
+    """
+    r = R.run_log(Tables(spark, base_dir).readings, completed_only=False,
+                  columns=[*SETTING_KEYS, "time_s"], extra=["end_time"])
+    g = r.groupBy(*SETTING_KEYS).agg(F.count(F.lit(1)).alias("runs"),
+                                     F.sum(F.col("end_time").isNull().cast("long")).alias("crashed"))
+    return g.select(*SETTING_KEYS, "runs", "crashed", (F.col("crashed") / F.col("runs")).alias("crash_rate"))
+
+
+CRASH_RATE_BY_SETTING_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) partitions, parallelism, shuffle_partitions, end_time FROM readings)
+SELECT partitions, parallelism, shuffle_partitions, count(*) AS runs,
+       count(*) FILTER (WHERE end_time IS NULL) AS crashed,
+       count(*) FILTER (WHERE end_time IS NULL) / count(*) AS crash_rate
+FROM r GROUP BY ALL
+"""
+
+
+def time_cpu_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment, how strongly run time and CPU change move together (Pearson r).
+
+    Experiments with at least three runs carrying both values; r is null
+    when either value is constant.
+    """
+    r = R.run_log(Tables(spark, base_dir).readings, columns=["experiment_id", "time_s", "cpu_delta"])
+    both = r.where(F.col("time_s").isNotNull() & F.col("cpu_delta").isNotNull())
+    g = both.groupBy("experiment_id").agg(F.count(F.lit(1)).alias("runs"),
+                                          F.corr("time_s", "cpu_delta").alias("pearson_r"))
+    return g.where(F.col("runs") >= 3).select(
+        "experiment_id", "runs", F.when(F.isnan("pearson_r"), F.lit(None)).otherwise(F.col("pearson_r"))
+        .alias("pearson_r"))
+
+
+TIME_CPU_CORRELATION_SQL = "WITH " + RUN_LOG_CTE + """
+SELECT experiment_id, count(*) AS runs,
+       CASE WHEN isnan(corr(time_s, cpu_delta)) THEN NULL ELSE corr(time_s, cpu_delta) END AS pearson_r
+FROM runs WHERE time_s IS NOT NULL AND cpu_delta IS NOT NULL
+GROUP BY experiment_id HAVING count(*) >= 3
+"""
+
+
+def driver_memory_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean run time and crash share by the driver memory setting and workload size of the sweep.
+
+    Readings of probe experiments, once each; experiments with no memory
+    setting recorded form their own group.
+    """
+    t = Tables(spark, base_dir)
+    exps = t.experiments.where(F.col("source") == "probe").select(
+        "experiment_id", F.lower(F.trim("driver_memory")).alias("driver_memory"), "workload_rows")
+    r = R.run_log(t.readings, completed_only=False, columns=["experiment_id", "time_s"], extra=["end_time"])
+    per_exp = r.groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("end_time").isNull().cast("long")).alias("c"),
+        F.sum("time_s").alias("ts"), F.count("time_s").alias("tn"))
+    g = exps.join(per_exp, "experiment_id").groupBy("driver_memory", "workload_rows").agg(
+        F.count(F.lit(1)).alias("experiments"), F.sum("n").cast("bigint").alias("runs"),
+        (F.sum("ts") / F.sum("tn")).alias("avg_time_s"), (F.sum("c") / F.sum("n")).alias("crash_rate"))
+    return g
+
+
+DRIVER_MEMORY_EFFECT_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) experiment_id, end_time - start_time AS time_s, end_time FROM readings)
+SELECT lower(trim(x.driver_memory)) AS driver_memory, x.workload_rows, count(DISTINCT r.experiment_id) AS experiments,
+       count(*) AS runs, avg(r.time_s) AS avg_time_s,
+       count(*) FILTER (WHERE r.end_time IS NULL) / count(*) AS crash_rate
+FROM r JOIN experiments x USING (experiment_id) WHERE x.source = 'probe' GROUP BY ALL
+"""
