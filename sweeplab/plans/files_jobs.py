@@ -91,18 +91,18 @@ FROM fm JOIN experiments x USING (experiment_id) WHERE x.source = 'probe'
 
 def result_file_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed run rows from uploaded raw result files; rejected lines go to a quarantine table."""
-    judged = U.judge_raw_lines(Tables(spark, base_dir).log_lines)
+    classified = U.classify_raw_lines(Tables(spark, base_dir).log_lines)
     out_dir = out_dir or work_dir(spark, "result-file-ingest")
-    # One pass judges every line; both tables are written from the stored verdicts.
-    judged.write.mode("overwrite").parquet(f"{out_dir}/judged")
-    stored = spark.read.parquet(f"{out_dir}/judged")
-    U.quarantined_lines(stored).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    U.typed_raw_rows(stored).write.mode("overwrite").parquet(f"{out_dir}/runs")
+    # One pass classifies every line; both tables are written from the stored verdicts.
+    classified.write.mode("errorifexists").parquet(f"{out_dir}/classified")
+    stored = spark.read.parquet(f"{out_dir}/classified")
+    U.quarantined_lines(stored).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    U.typed_raw_rows(stored).write.mode("errorifexists").parquet(f"{out_dir}/runs")
     return spark.read.parquet(f"{out_dir}/runs")
 
 
-# Raw-file lines judged in SQL: layout from line 1, then field count, then values.
-_JUDGED_LINES_CTE = r"""
+# Raw-file lines classified in SQL: layout from line 1, then field count, then values.
+_CLASSIFIED_LINES_CTE = r"""
 l AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, regexp_replace(line, '\r$', '') AS text
       FROM log_lines),
 h AS (SELECT file_name, CASE text
@@ -127,7 +127,7 @@ v AS (SELECT *,
             AND regexp_full_match(f[7], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
         END AS values_ok
       FROM j),
-judged AS (SELECT *, CASE WHEN text = '' THEN 'empty' WHEN layout IS NULL THEN 'unknown_header'
+classified AS (SELECT *, CASE WHEN text = '' THEN 'empty' WHEN layout IS NULL THEN 'unknown_header'
                           WHEN text = header THEN 'header'
                           WHEN len(f) <> CASE layout WHEN 'timing' THEN 5 ELSE 7 END THEN 'field_count'
                           WHEN NOT coalesce(values_ok, false) THEN 'bad_value' ELSE 'good' END AS status
@@ -140,13 +140,13 @@ good AS (SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
                 CAST(CASE WHEN layout = 'iterations' THEN f[6] ELSE f[5] END AS DOUBLE) AS time_s,
                 CASE WHEN layout = 'resources' THEN CAST(f[6] AS BIGINT) END AS memory_kb,
                 CASE WHEN layout <> 'timing' THEN CAST(f[7] AS DOUBLE) END AS cpu_delta
-         FROM judged WHERE status = 'good')"""
+         FROM classified WHERE status = 'good')"""
 
-RESULT_FILE_INGEST_SQL = "WITH " + _JUDGED_LINES_CTE + "\nSELECT * FROM good"
+RESULT_FILE_INGEST_SQL = "WITH " + _CLASSIFIED_LINES_CTE + "\nSELECT * FROM good"
 
-RESULT_FILE_QUARANTINE_SQL = "WITH " + _JUDGED_LINES_CTE + """
+RESULT_FILE_QUARANTINE_SQL = "WITH " + _CLASSIFIED_LINES_CTE + """
 SELECT file_name, CAST(line_no AS INTEGER) AS line_no, text AS line, status AS reason
-FROM judged WHERE status NOT IN ('good', 'empty', 'header')
+FROM classified WHERE status NOT IN ('good', 'empty', 'header')
 """
 
 _SUMMARY_LINES_CTE = r"""
@@ -169,7 +169,7 @@ sg AS (SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
 
 SUMMARY_FILE_INGEST_SQL = "WITH " + _SUMMARY_LINES_CTE + "\nSELECT * FROM sg"
 
-COMBINED_EXPERIMENT_MEANS_SQL = "WITH " + RUN_LOG_CTE + "," + _JUDGED_LINES_CTE + "," + _SUMMARY_LINES_CTE + """
+COMBINED_EXPERIMENT_MEANS_SQL = "WITH " + RUN_LOG_CTE + "," + _CLASSIFIED_LINES_CTE + "," + _SUMMARY_LINES_CTE + """
 SELECT 'probe' AS source, experiment_id, scheduler, partitions, parallelism, shuffle_partitions,
        avg(time_s) AS avg_time_s, count(*) AS n FROM runs GROUP BY ALL
 UNION ALL
@@ -183,14 +183,14 @@ SELECT 'summary_file', experiment_id, scheduler, partitions, parallelism, shuffl
 
 def result_file_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of uploaded raw result files that the ingest rejects, with the reason."""
-    return U.quarantined_lines(U.judge_raw_lines(Tables(spark, base_dir).log_lines))
+    return U.quarantined_lines(U.classify_raw_lines(Tables(spark, base_dir).log_lines))
 
 
 def summary_file_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed per-configuration means from uploaded summary files, written as a table."""
     rows = U.typed_summary_rows(Tables(spark, base_dir).log_lines)
     out_dir = out_dir or work_dir(spark, "summary-file-ingest")
-    rows.write.mode("overwrite").parquet(out_dir)
+    rows.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -200,7 +200,7 @@ def combined_experiment_means(spark: SparkSession, base_dir: str) -> DataFrame:
     probe = (R.run_log(t.readings).groupBy(*CONFIG_KEYS)
              .agg(F.avg("time_s").alias("avg_time_s"), F.count(F.lit(1)).alias("n"))
              .withColumn("source", F.lit("probe")))
-    raw = (U.typed_raw_rows(U.judge_raw_lines(t.log_lines)).groupBy(*CONFIG_KEYS)
+    raw = (U.typed_raw_rows(U.classify_raw_lines(t.log_lines)).groupBy(*CONFIG_KEYS)
            .agg(F.avg("time_s").alias("avg_time_s"), F.count(F.lit(1)).alias("n"))
            .withColumn("source", F.lit("raw_file")))
     summary = (U.typed_summary_rows(t.log_lines).groupBy(*CONFIG_KEYS)

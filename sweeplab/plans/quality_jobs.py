@@ -19,10 +19,13 @@ RUN_TABLE_COLUMNS = ["reading_id", "experiment_id", "scheduler", *SETTING_KEYS,
 
 
 def dedup_readings(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
-    """Every probe reading exactly once, all columns unchanged, written as a stored table."""
+    """Every probe reading exactly once, all columns unchanged, written as a stored table.
+
+    ``out_path`` must name a new folder; existing output is never replaced.
+    """
     deduped = R.distinct_readings(Tables(spark, base_dir).readings)
     path = out_path or work_dir(spark, "readings-deduplicated")
-    deduped.write.mode("overwrite").parquet(path)
+    deduped.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -173,10 +176,10 @@ def corrections_merge(spark: SparkSession, base_dir: str, store: str | None = No
     t = Tables(spark, base_dir)
     store = store or work_dir(spark, "run-table")
     base_path = store.rstrip("/") + "/v0"
-    base_run_table(t.readings).write.mode("overwrite").parquet(base_path)
+    base_run_table(t.readings).write.mode("errorifexists").parquet(base_path)
     merged = Q.apply_corrections(spark.read.parquet(base_path), Q.latest_corrections(t.run_corrections))
     merged_path = store.rstrip("/") + "/v1"
-    merged.select(*RUN_TABLE_COLUMNS).write.mode("overwrite").parquet(merged_path)
+    merged.select(*RUN_TABLE_COLUMNS).write.mode("errorifexists").parquet(merged_path)
     return spark.read.parquet(merged_path)
 
 

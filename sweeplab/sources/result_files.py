@@ -66,7 +66,11 @@ def _csv_columns(df: DataFrame, layout: str) -> list:
 
 
 def csv_writer(df: DataFrame, layout: str, partition_by: Sequence[str] = ()):
-    """A configured writer: layout header, CRLF line ends, replace earlier output."""
+    """A configured writer: layout header, CRLF line ends, replace earlier output.
+
+    Replacing earlier output at the caller's path is the purpose of these
+    sinks (a sweep's result file is rewritten, never appended to).
+    """
     extra = [F.col(c) for c in partition_by]
     w = df.select(*_csv_columns(df, layout), *extra).write.mode("overwrite")
     if partition_by:

@@ -1,7 +1,7 @@
 """Uploaded result files, stored as raw lines, parsed into typed rows.
 
 A file is all lines sharing ``file_name``; line 1 is its header and fixes the
-layout.  Every line is joined with its file's header and judged with column
+layout.  Every line is joined with its file's header and classified with column
 expressions (split, regular expressions, casts), so parsing is one
 distributed pass with no per-line Python.
 """
@@ -85,7 +85,7 @@ def _values_ok() -> Column:
     return ok & per_layout
 
 
-def judge_raw_lines(log_lines: DataFrame) -> DataFrame:
+def classify_raw_lines(log_lines: DataFrame) -> DataFrame:
     """Every line of non-summary files with ``status``: good, empty, header or a reject reason."""
     lines = with_layout(clean_lines(log_lines)).where(
         F.col("layout").isNull() | (F.col("layout") != "summary"))
@@ -108,9 +108,9 @@ def header_layout_text() -> Column:
     return expr
 
 
-def typed_raw_rows(judged: DataFrame) -> DataFrame:
+def typed_raw_rows(classified: DataFrame) -> DataFrame:
     """Good lines of raw result files as typed run rows."""
-    good = judged.where(F.col("status") == "good")
+    good = classified.where(F.col("status") == "good")
     return good.select(
         "file_name", F.col("line_no").cast("int"), experiment_from_path("file_name").alias("experiment_id"),
         "layout", F.upper(_field(0)).alias("scheduler"),
@@ -122,9 +122,9 @@ def typed_raw_rows(judged: DataFrame) -> DataFrame:
         _layout_value("cpu_delta", "double").alias("cpu_delta"))
 
 
-def quarantined_lines(judged: DataFrame) -> DataFrame:
+def quarantined_lines(classified: DataFrame) -> DataFrame:
     """Rejected lines of raw result files with the reason."""
-    return (judged.where(~F.col("status").isin("good", "empty", "header"))
+    return (classified.where(~F.col("status").isin("good", "empty", "header"))
             .select("file_name", F.col("line_no").cast("int"), F.col("text").alias("line"),
                     F.col("status").alias("reason")))
 

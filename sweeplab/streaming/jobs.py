@@ -173,17 +173,17 @@ def slow_runs(runs: DataFrame, width: int = 20, factor: float = 1.25) -> DataFra
 
 def soak_slow_runs_query(readings: DataFrame, runs: BucketedTable, alerts: BucketedTable,
                          checkpoint: str, width: int = 20) -> StreamingQuery:
-    """Store new soak runs, then re-judge only the runs whose predecessors changed.
+    """Store new soak runs, then re-evaluate only the runs whose predecessors changed.
 
     A new run changes the verdict of itself and of runs that start after it.
     Per touched configuration, the runs from the earliest new start onward
-    are judged again, with the ``width`` runs before that start as context;
+    are classified again, with the ``width`` runs before that start as context;
     their alerts replace the stored ones, and older alerts stay untouched.
     """
     soak = _completed_runs(readings.where(F.col("experiment_id") == SOAK_EXPERIMENT)) \
         .select("reading_id", *SOAK_CONFIG, "start_time", "time_s")
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def evaluate(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         stored = runs.read() if runs.exists() else None
@@ -202,17 +202,17 @@ def soak_slow_runs_query(readings: DataFrame, runs: BucketedTable, alerts: Bucke
         window = null_safe_join(null_safe_join(since, context, SOAK_CONFIG, "left"), everything, SOAK_CONFIG)
         window = window.where(F.col("start_time") >= F.coalesce("__from", "__since"))
         tail = window.where(F.col("start_time") >= F.col("__since"))
-        judged = slow_runs(window.select("reading_id", *SOAK_CONFIG, "start_time", "time_s"), width)
-        verdicts = judged.join(tail.select("reading_id"), "reading_id", "left_semi")
+        classified = slow_runs(window.select("reading_id", *SOAK_CONFIG, "start_time", "time_s"), width)
+        verdicts = classified.join(tail.select("reading_id"), "reading_id", "left_semi")
         alerts.upsert(verdicts, affected=tail.select("reading_id", *SOAK_CONFIG))
 
     return (soak.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(judge).trigger(availableNow=True).start())
+            .foreachBatch(evaluate).trigger(availableNow=True).start())
 
 
 def stream_soak_slow_runs(spark: SparkSession, base_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Soak runs much slower than the 20 runs before them, judged in start-time order."""
+    """Soak runs much slower than the 20 runs before them, classified in start-time order."""
     root = root or work_dir(spark, "stream-soak-slow-runs")
     runs = BucketedTable(spark, root + "/runs", ["reading_id"], bucket_keys=SOAK_CONFIG)
     alerts = BucketedTable(spark, root + "/alerts", ["reading_id"], bucket_keys=SOAK_CONFIG)
@@ -283,9 +283,9 @@ def stream_corrections_merge(spark: SparkSession, base_dir: str, root: str | Non
 
 def file_ingest_query(lines: DataFrame, stored_lines: BucketedTable, runs: BucketedTable,
                       quarantine: BucketedTable, checkpoint: str) -> StreamingQuery:
-    """Store arriving lines, then re-judge every file they belong to against its header.
+    """Store arriving lines, then re-evaluate every file they belong to against its header.
 
-    A line that arrives before its file's header is judged again when the
+    A line that arrives before its file's header is classified again when the
     header arrives, so the tables end up as the batch ingest of all lines.
     """
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -298,9 +298,9 @@ def file_ingest_query(lines: DataFrame, stored_lines: BucketedTable, runs: Bucke
             new = old.unionByName(null_safe_join(new, old.select("file_name", "line_no"),
                                                  ["file_name", "line_no"], "left_anti"))
         stored_lines.upsert(new, affected=files)
-        judged = U.judge_raw_lines(stored_lines.read().join(files, "file_name", "left_semi"))
-        runs.upsert(U.typed_raw_rows(judged), affected=files)
-        quarantine.upsert(U.quarantined_lines(judged), affected=files)
+        classified = U.classify_raw_lines(stored_lines.read().join(files, "file_name", "left_semi"))
+        runs.upsert(U.typed_raw_rows(classified), affected=files)
+        quarantine.upsert(U.quarantined_lines(classified), affected=files)
 
     return (lines.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .foreachBatch(ingest).trigger(availableNow=True).start())
@@ -316,7 +316,7 @@ def stream_result_file_ingest(spark: SparkSession, base_dir: str, root: str | No
     stream = table_stream(spark, base_dir, "log_lines", max_files_per_trigger)
     _run(file_ingest_query(stream, stored, runs, quarantine, root + "/checkpoint"))
     if not runs.exists():
-        return U.typed_raw_rows(U.judge_raw_lines(read_table(spark, base_dir, "log_lines").limit(0)))
+        return U.typed_raw_rows(U.classify_raw_lines(read_table(spark, base_dir, "log_lines").limit(0)))
     return runs.read()
 
 

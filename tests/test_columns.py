@@ -32,6 +32,7 @@ def test_time_helpers_ignore_session_zone(spark):
 
 
 def test_fixed6_and_arch(spark):
+    # Made-up values and host architectures.
     df = spark.createDataFrame([(27.7020575, " ARM64 "), (-1.9000000000000004, "x86_64"), (None, None)],
                                "v double, a string")
     rows = df.select(fixed6("v").alias("f"), norm_arch("a").alias("a")).collect()

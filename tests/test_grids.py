@@ -6,6 +6,7 @@ import pytest
 
 from sweeplab.operators import grids as G
 
+# Experiments and axis rows below are made up for the tests.
 EXP_SCHEMA = "experiment_id bigint, grid string, schedulers array<string>, iterations int, source string"
 AXIS_SCHEMA = "experiment_id bigint, scheduler string, axis string, start int, stop int, step int"
 

@@ -9,6 +9,7 @@ import pytest
 
 from sweeplab.sources import result_files as RF
 
+# Made-up runs for the round trips, including a negative CPU change and nulls.
 RUN_SCHEMA = ("scheduler string, partitions int, parallelism int, shuffle_partitions int, iteration int, "
               "time_s double, memory_kb bigint, cpu_delta double")
 RUNS = [("FIFO", 1, 1, 1, 1, 29.92, 0, -1.8999999999999986), ("Fair", 1, 26, 1, 2, 0.0001, 2048, 5.0),

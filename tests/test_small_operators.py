@@ -8,6 +8,8 @@ from sweeplab.operators import grids as G
 from sweeplab.operators import runlog as R
 from sweeplab.operators import workload as W
 
+# Every input row below is made up for the test.
+
 
 def test_elapsed_and_resource_deltas_keep_sign_and_nulls(spark):
     df = spark.createDataFrame([(10.0, 37.5, 100, 100, 12.0, 4.1), (5.0, None, None, 200, 3.0, None)],

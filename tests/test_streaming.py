@@ -63,7 +63,7 @@ def test_file_ingest_stream_lines_before_header(spark, odd_dir, scratch_dir):
     lines.where("line_no = 1").coalesce(1).write.mode("append").parquet(out)
     got = ST.stream_result_file_ingest(spark, src, root=os.path.join(scratch_dir, "job"), max_files_per_trigger=1)
     from sweeplab.sources import uploads as U
-    want = U.typed_raw_rows(U.judge_raw_lines(lines))
+    want = U.typed_raw_rows(U.classify_raw_lines(lines))
     assert normalised(got.select(*want.columns).collect()) == normalised(want.collect())
 
 

@@ -1,4 +1,4 @@
-"""Uploaded result files judged line by line, on hand-made lines."""
+"""Uploaded result files classified line by line, on hand-made lines."""
 
 from __future__ import annotations
 
@@ -36,8 +36,8 @@ def _lines(spark):
 
 
 def test_statuses_and_typed_rows(spark):
-    judged = U.judge_raw_lines(_lines(spark))
-    status = {(r.file_name.split("/")[1], r.line_no): r.status for r in judged.collect()}
+    classified = U.classify_raw_lines(_lines(spark))
+    status = {(r.file_name.split("/")[1], r.line_no): r.status for r in classified.collect()}
     assert status[("e7", 1)] == "header" and status[("e7", 6)] == "header"
     assert status[("e7", 2)] == "good" and status[("e7", 9)] == "good"
     assert status[("e7", 3)] == "bad_value" and status[("e7", 4)] == "bad_value"
@@ -45,17 +45,17 @@ def test_statuses_and_typed_rows(spark):
     assert status[("e7", 8)] == "bad_value" and status[("e7", 10)] == "empty"
     assert status[("e8", 1)] == "unknown_header" and status[("e8", 2)] == "unknown_header"
     assert not any(k[0] == "e9" for k in status)
-    good = {r.line_no: r for r in U.typed_raw_rows(judged).collect()}
+    good = {r.line_no: r for r in U.typed_raw_rows(classified).collect()}
     assert set(good) == {2, 9}
     assert good[2].experiment_id == 7 and good[2].iteration == 1 and good[2].cpu_delta == -1.8999999999999986
     assert good[9].scheduler == "FAIR" and good[9].time_s == 1e-05 and good[9].memory_kb is None
 
 
 def test_quarantine_law(spark):
-    judged = U.judge_raw_lines(_lines(spark))
-    raw_files = judged.where("layout is not null")
+    classified = U.classify_raw_lines(_lines(spark))
+    raw_files = classified.where("layout is not null")
     counts = {r.status: r["count"] for r in raw_files.groupBy("status").count().collect()}
-    quarantined = U.quarantined_lines(judged).where("file_name like '%e7%'").count()
+    quarantined = U.quarantined_lines(classified).where("file_name like '%e7%'").count()
     assert counts["good"] + quarantined + counts["empty"] + counts["header"] == raw_files.count()
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sweeplab.operators import workload as W
 from sweeplab.sources import generated as G
 
+# Every workload row below is made up for the test.
+
 
 def test_scaled_key_count_keeps_null_group_and_counts(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,)], "key bigint")
