@@ -184,12 +184,9 @@ def soak_slow_runs_query(readings: DataFrame, runs: BucketedTable, alerts: Bucke
         .select("reading_id", *SOAK_CONFIG, "start_time", "time_s")
 
     def evaluate(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        stored = runs.read() if runs.exists() else None
-        fresh = batch if stored is None else null_safe_join(batch, stored.select("reading_id"), ["reading_id"],
-                                                            "left_anti")
-        fresh = materialize(fresh)
+        # The stream has already removed copies, so each reading arrives in one batch.  A replayed
+        # batch replaces its own rows again and is evaluated again, so the step is idempotent.
+        fresh = materialize(batch)
         if fresh.isEmpty():
             return
         runs.upsert(fresh)
