@@ -65,13 +65,19 @@ def scaled_key_count(df: DataFrame, key: str = "key", factor: int = 10,
 
 
 def with_shuffle_width(spark: SparkSession, width: int,
-                       build: Callable[[SparkSession], DataFrame]) -> DataFrame:
+                       build: Callable[[SparkSession], DataFrame], stable_input: bool = False) -> DataFrame:
     """Build one query whose aggregation shuffle is planned with ``width`` partitions.
 
     The query is built in a child session that shares the SparkContext but has
     its own SQL settings, so the caller's session is never changed.  The
     child copies the caller's SQL settings first (time zone, adaptive
     execution, ...), then sets the shuffle width.
+
+    ``stable_input`` declares that every round-robin repartition in the query
+    reads its rows straight from files or a generated range, so a recomputed
+    task sees them in the same order.  Spark's local sort before a
+    round-robin repartition, which exists to make retries deterministic for
+    inputs of unstable order, is then skipped.
     """
     if width < 1:
         raise ValueError("shuffle width must be a positive integer")
@@ -84,6 +90,8 @@ def with_shuffle_width(spark: SparkSession, width: int,
                 # Static settings are shared with the parent already.
                 pass
     child.conf.set("spark.sql.shuffle.partitions", str(width))
+    if stable_input:
+        child.conf.set("spark.sql.execution.sortBeforeRepartition", "false")
     return build(child)
 
 

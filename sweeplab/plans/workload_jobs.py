@@ -16,12 +16,16 @@ def sweep_key_count_benchmark(spark: SparkSession, base_dir: str, partitions: in
     """Redistribute workload rows over P partitions, derive key * 10, count rows per value.
 
     The aggregation shuffle width is set for this query only (child session).
+    The rows are redistributed straight from the Parquet scan, whose order is
+    the same on every recomputation, so the round-robin shuffle needs no
+    stabilising sort.
     """
     if partitions < 1:
         raise ValueError("partitions must be a positive integer")
     return W.with_shuffle_width(
         spark, shuffle_width,
-        lambda s: W.scaled_key_count(read_table(s, base_dir, "workload_rows"), "key", 10, partitions))
+        lambda s: W.scaled_key_count(read_table(s, base_dir, "workload_rows"), "key", 10, partitions),
+        stable_input=True)
 
 
 SCALED_KEY_COUNT_SQL = """
@@ -98,7 +102,8 @@ def generated_key_count(spark: SparkSession, base_dir: str, n: int | None = None
             raise ValueError(f"{name} must be a positive integer")
     return W.with_shuffle_width(
         spark, shuffle_width,
-        lambda s: W.scaled_key_count(G.sliced_range(s, 0, n, slices), "id", 10, partitions))
+        lambda s: W.scaled_key_count(G.sliced_range(s, 0, n, slices), "id", 10, partitions),
+        stable_input=True)
 
 
 GENERATED_KEY_COUNT_SQL = """

@@ -125,3 +125,12 @@ def test_preview_prints_header(spark, capsys):
     text = W.preview(spark.createDataFrame([("Hello", "World")], "Word1 string, Word2 string"))
     assert "Word1" in capsys.readouterr().out
     assert "|Hello|World|" in text
+
+
+def test_stable_input_keeps_result_and_session(spark):
+    before = spark.conf.get("spark.sql.execution.sortBeforeRepartition")
+    df = W.with_shuffle_width(spark, 9, lambda s: W.scaled_key_count(G.sliced_range(s, 0, 5000, 3), "id", 10, 7),
+                              stable_input=True)
+    rows = df.collect()
+    assert len(rows) == 5000 and sum(r["count"] for r in rows) == 5000
+    assert spark.conf.get("spark.sql.execution.sortBeforeRepartition") == before
