@@ -211,3 +211,28 @@ def concat_labelled(sweeps: dict, label: str = "scheduler") -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def config_means(runs: DataFrame, keys: Sequence[str] = tuple(CONFIG_KEYS), iterations: int | None = None,
+                 time_col: str = "time_s", cpu_col: str = "cpu_delta") -> DataFrame:
+    """Plain means of run time and CPU change per configuration ``keys``.
+
+    With ``iterations`` only configurations having every iteration 1..k are
+    kept (a repeated iteration counts twice in the means but once toward
+    completeness); without it every configuration is kept.  Null keys form
+    their own group; means skip nulls.
+    """
+    if iterations is not None and iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    keys = list(keys)
+    per_iteration = runs.groupBy(*keys, "iteration").agg(
+        F.count(F.lit(1)).alias("__runs"), F.sum(time_col).alias("__ts"), F.count(time_col).alias("__tn"),
+        F.sum(cpu_col).alias("__cs"), F.count(cpu_col).alias("__cn"))
+    in_plan = F.col("iteration").between(1, iterations) if iterations is not None else F.lit(False)
+    means = per_iteration.groupBy(*keys).agg(
+        F.sum("__runs").cast("bigint").alias("runs"), F.count("iteration").alias("iterations_done"),
+        (F.sum("__ts") / F.sum("__tn")).alias("avg_time_s"), (F.sum("__cs") / F.sum("__cn")).alias("avg_cpu_delta"),
+        F.sum(in_plan.cast("int")).alias("__in_plan"))
+    if iterations is not None:
+        means = means.where(F.col("__in_plan") == iterations)
+    return means.drop("__in_plan")

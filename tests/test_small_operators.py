@@ -49,3 +49,21 @@ def test_repeat_trials_fixed_count(spark):
 def test_collect_rows_delivers_everything(spark):
     rows = W.collect_rows(spark.range(0, 2500, 1, 7))
     assert sorted(r.id for r in rows) == list(range(2500))
+
+
+def test_config_means_edge_cases(spark):
+    # Made-up runs of one configuration plus an unfinished one and a null key.
+    rows = [("FIFO", 1, 9.0, -8.0), ("FIFO", 2, 3.0, 2.0), ("FIFO", 3, 3.0, 4.0), ("FIFO", 4, 5.0, 6.0),
+            ("FAIR", 1, 1.0, 1.0), ("FAIR", 1, 3.0, 1.0), ("FAIR", 2, 2.0, None), ("FAIR", 3, 2.0, None),
+            (None, 1, 4.0, 0.0)]
+    df = spark.createDataFrame(rows, "scheduler string, iteration int, time_s double, cpu_delta double")
+    every = {r.scheduler: (r.runs, r.iterations_done, r.avg_time_s, r.avg_cpu_delta)
+             for r in R.config_means(df, ["scheduler"]).collect()}
+    assert every["FIFO"] == (4, 4, 5.0, 1.0)
+    assert every["FAIR"] == (4, 3, 2.0, 1.0)
+    assert every[None] == (1, 1, 4.0, 0.0)
+    finished = {r.scheduler for r in R.config_means(df, ["scheduler"], iterations=4).collect()}
+    assert finished == {"FIFO"}
+    assert {r.scheduler for r in R.config_means(df, ["scheduler"], iterations=1).collect()} == {"FIFO", "FAIR", None}
+    with pytest.raises(ValueError):
+        R.config_means(df, ["scheduler"], iterations=0)
