@@ -20,7 +20,8 @@ def _hot_rows(spark):
 
 def test_ordered_positions_equal_row_number(spark):
     df = _hot_rows(spark)
-    ours = ordered_positions(df, ["g"], [F.col("v").asc(), F.col("id").asc()], num_partitions=16)
+    ours = ordered_positions(df, ["g"], [F.col("v").asc(), F.col("id").asc()], num_partitions=16,
+                             window_limit=None)
     brute = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")))
     a = sorted((r.id, r.pos) for r in ours.select("id", "pos").collect())
     b = sorted((r.id, r.pos) for r in brute.select("id", "pos").collect())
@@ -56,3 +57,13 @@ def test_scan_max_and_sum_equal_windows(spark):
     a = sorted((r.id, r.mx, r.sm) for r in out.select("id", "mx", "sm").collect())
     b = sorted((r.id, r.mx, r.sm) for r in brute.select("id", "mx", "sm").collect())
     assert a == b
+
+
+def test_ordered_positions_window_path_equals_range_path(spark):
+    df = _hot_rows(spark)
+    order = [F.col("v").asc(), F.col("id").asc()]
+    small = ordered_positions(df, ["g"], order, window_limit=10_000)
+    large = ordered_positions(df, ["g"], order, window_limit=100)
+    a = sorted((r.id, r.pos) for r in small.select("id", "pos").collect())
+    b = sorted((r.id, r.pos) for r in large.select("id", "pos").collect())
+    assert a == b
