@@ -375,7 +375,7 @@ def host_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
           .withColumn("prev_avg_time_s", F.lag("avg_time_s").over(w)))
     return (m.where(F.col("prev_experiment_id").isNotNull())
             .select("host_id", *CONFIG_KEYS, "avg_time_s", "prev_experiment_id", "prev_avg_time_s",
-                    (F.col("avg_time_s") / F.col("prev_avg_time_s") - 1).alias("change")))
+                    (F.try_divide(F.col("avg_time_s"), F.col("prev_avg_time_s")) - 1).alias("change")))
 
 
 HOST_REGRESSIONS_SQL = "WITH " + RUN_LOG_CTE + """,
@@ -404,7 +404,7 @@ def first_run_penalty(spark: SparkSession, base_dir: str) -> DataFrame:
     return (per.where((F.col("__n1") > 0) & (F.col("__n2") > 0))
             .select(*CONFIG_KEYS, "first_time_s", "rest_time_s",
                     (F.col("first_time_s") - F.col("rest_time_s")).alias("penalty_s"),
-                    (F.col("first_time_s") / F.col("rest_time_s")).alias("penalty_ratio")))
+                    F.try_divide(F.col("first_time_s"), F.col("rest_time_s")).alias("penalty_ratio")))
 
 
 FIRST_RUN_PENALTY_SQL = "WITH " + RUN_LOG_CTE + """,
@@ -560,7 +560,7 @@ def partition_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
     base = F.min_by(F.struct("partitions", "avg_time_s"), "partitions").over(series)
     return (m.withColumn("__base", base)
             .select(*CONFIG_KEYS, "runs", "avg_time_s", F.col("__base.partitions").alias("base_partitions"),
-                    (F.col("__base.avg_time_s") / F.col("avg_time_s")).alias("speedup")))
+                    F.try_divide(F.col("__base.avg_time_s"), F.col("avg_time_s")).alias("speedup")))
 
 
 PARTITION_SCALING_SQL = "WITH " + RUN_LOG_CTE + """,

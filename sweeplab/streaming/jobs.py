@@ -168,7 +168,7 @@ def slow_runs(runs: DataFrame, width: int = 20, factor: float = 1.25) -> DataFra
                       "time_s", width)
     hit = (F.col("__prev_n") == width) & (F.col("time_s") > F.lit(factor) * F.col("__prev_mean"))
     return t.where(hit).select("reading_id", *SOAK_CONFIG, "time_s", F.col("__prev_mean").alias("baseline_s"),
-                               (F.col("time_s") / F.col("__prev_mean")).alias("ratio"))
+                               F.try_divide(F.col("time_s"), F.col("__prev_mean")).alias("ratio"))
 
 
 def soak_slow_runs_query(readings: DataFrame, runs: BucketedTable, alerts: BucketedTable,
