@@ -21,6 +21,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict:
+    """Settings that keep shuffle and scan partitions near ``partition_bytes`` for an input size.
+
+    Shuffle partitions are sized for the input volume (at least twice the
+    cores, so every core has work); adaptive execution then merges partitions
+    that turn out small and splits skewed ones, both towards the same target.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "sweeplab",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""

@@ -67,3 +67,12 @@ def test_config_means_edge_cases(spark):
     assert {r.scheduler for r in R.config_means(df, ["scheduler"], iterations=1).collect()} == {"FIFO", "FAIR", None}
     with pytest.raises(ValueError):
         R.config_means(df, ["scheduler"], iterations=0)
+
+
+def test_sizing_conf_scales_with_input():
+    from sweeplab.session import sizing_conf
+    small = sizing_conf(10 * 1024 * 1024, cores=8)
+    big = sizing_conf(100 * 1024 ** 4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 1024 * 1024)
