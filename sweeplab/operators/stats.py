@@ -76,7 +76,8 @@ def sigma_clip(df: DataFrame, groups: Sequence[str], value: str, k: float = 3.0,
         if new.isEmpty():
             break
         drops.append(new)
-        active = materialize(new.select(*groups).distinct())
+        # Derived from the stored drop table, so it needs no storing of its own.
+        active = new.select(*groups).distinct()
     kept = base
     for d in drops:
         kept = kept.join(d.select("__id"), "__id", "left_anti")
