@@ -113,3 +113,20 @@ def test_slow_runs_matches_pandas_rolling(spark):
     assert sorted(got) == sorted(hit["reading_id"].tolist())
     for rid, base in zip(hit["reading_id"], hit["base"]):
         assert abs(got[rid] - base) < 1e-9
+
+
+def test_hourly_and_arrival_streams_restart_equal_sql(spark, odd_dir, scratch_dir):
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck_for
+    src = os.path.join(scratch_dir, "tables")
+    _stage(spark, odd_dir, src, "readings", 3, 2)
+    hourly_root, lag_root = os.path.join(scratch_dir, "hourly"), os.path.join(scratch_dir, "lag")
+    ST.stream_hourly_runs(spark, src, root=hourly_root)
+    ST.stream_arrival_lag(spark, src, root=lag_root)
+    # The last slice arrives after a restart.
+    df = spark.read.parquet(os.path.join(odd_dir, "readings.parquet"))
+    last = df.withColumn("__s", F.pmod(F.xxhash64(*df.columns), F.lit(3))).where("__s = 2").drop("__s")
+    last.coalesce(1).write.mode("append").parquet(os.path.join(src, "readings.parquet"))
+    con = duck_for(odd_dir)
+    assert_same_rows(ST.stream_hourly_runs(spark, src, root=hourly_root), con.sql(ST.STREAM_HOURLY_RUNS_SQL))
+    assert_same_rows(ST.stream_arrival_lag(spark, src, root=lag_root), con.sql(ST.STREAM_ARRIVAL_LAG_SQL))
