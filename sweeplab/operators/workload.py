@@ -129,6 +129,8 @@ def hot_keys(df: DataFrame, key: str = "key", threshold: float = 0.01) -> DataFr
     toward it but are never reported).  At most 1/threshold keys qualify, so
     ranking them needs no large window.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be in (0, 1]: it bounds how many keys are ranked together")
     total = df.select(F.count(F.lit(1))).scalar()
     per_key = (df.where(F.col(key).isNotNull())
                .groupBy(key).agg(F.count(F.lit(1)).alias("rows"))

@@ -134,3 +134,8 @@ def test_stable_input_keeps_result_and_session(spark):
     rows = df.collect()
     assert len(rows) == 5000 and sum(r["count"] for r in rows) == 5000
     assert spark.conf.get("spark.sql.execution.sortBeforeRepartition") == before
+
+
+def test_hot_keys_rejects_unbounded_threshold(spark):
+    with pytest.raises(ValueError):
+        W.hot_keys(spark.createDataFrame([(1,)], "key bigint"), threshold=0.0)
