@@ -76,3 +76,10 @@ def test_sizing_conf_scales_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 819200
     assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 1024 * 1024)
+
+
+def test_literal_table_keeps_names_and_types(spark):
+    from sweeplab.sources.generated import literal_table
+    df = literal_table(spark, [("Hello", "World")], ["Word1", "Word2"])
+    assert df.dtypes == [("Word1", "string"), ("Word2", "string")]
+    assert [tuple(r) for r in df.collect()] == [("Hello", "World")]
