@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sweeplab.functions.columns import SETTING_KEYS, norm_scheduler, scheduler_rank
-from sweeplab.operators.ordered import ordered_positions
 
 AXIS_NAMES = ("partitions", "parallelism", "shuffle_partitions")
 
@@ -191,7 +190,11 @@ def repeat_trials(configs: DataFrame, k_col: str = "k", keep_single: bool = Fals
 
 
 def trial_plan(experiments: DataFrame, axes: DataFrame, numbered: bool = True) -> DataFrame:
-    """Planned trials of every non-soak experiment, numbered ``seq`` in sweep order."""
+    """Planned trials of every non-soak experiment, numbered ``seq`` in sweep order.
+
+    A plain window numbers each experiment's trials: a grid's size is declared
+    by its axes and does not grow with the data.
+    """
     exps = experiments.where(F.col("grid") != "soak")
     ax = axes.join(exps.select("experiment_id"), "experiment_id", "left_semi")
     trials = repeat_trials(plan_configurations(exps, ax), keep_single=True)
@@ -199,7 +202,8 @@ def trial_plan(experiments: DataFrame, axes: DataFrame, numbered: bool = True) -
         return trials
     order = [*[F.col(k).asc() for k in SETTING_KEYS], scheduler_rank("scheduler").asc(),
              F.col("scheduler").asc_nulls_last(), F.col("iteration").asc_nulls_first()]
-    return ordered_positions(trials, ["experiment_id"], order, out="seq")
+    position = F.row_number().over(Window.partitionBy("experiment_id").orderBy(*order))
+    return trials.withColumn("seq", position.cast("bigint"))
 
 
 def literal_axes_grid(schedulers: DataFrame, partitions: Sequence[int], parallelism: Sequence[int],

@@ -83,32 +83,16 @@ def scan(ranged: DataFrame, groups: Sequence[str], value: Column, how: str, out:
     return joined.withColumn(out, combined).drop("__val", "__local", "__carry")
 
 
-# Largest group numbered with a plain window; larger groups take the range-partitioned path.
-WINDOW_LIMIT = 5_000_000
-
-
-def largest_group(df: DataFrame, groups: Sequence[str]) -> int:
-    """Rows in the largest group (an algebraic count, combined before the shuffle)."""
-    biggest = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
-    return int(biggest or 0)
-
-
 def ordered_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
-                      out: str = "pos", num_partitions: int | None = None,
-                      window_limit: int | None = WINDOW_LIMIT) -> DataFrame:
+                      out: str = "pos", num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its group in ``order``.
 
     ``order`` must make the order total (end it with a unique column) so the
-    numbering is deterministic.  When the largest group is measured to hold
-    at most ``window_limit`` rows, a plain ``row_number`` window numbers the
-    rows (each group fits one task).  Otherwise rows of a hot group are
-    spread over several range partitions; each row's position is its offset
-    inside its partition plus the number of the group's rows in earlier
-    partitions.  ``window_limit=None`` always takes the range-partitioned path.
+    numbering is deterministic.  Rows of a hot group are spread over several
+    range partitions; each row's position is its offset inside its partition
+    plus the number of the group's rows in earlier partitions.  An empty
+    ``groups`` numbers the whole table.
     """
-    if window_limit is not None and largest_group(df, groups) <= window_limit:
-        w = Window.partitionBy(*groups).orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
     ranged = ranged_frame(df, groups, order, num_partitions)
     # One row per (group, partition): bounded by groups + partitions.
     pieces = (ranged.groupBy(*groups, "__pid")

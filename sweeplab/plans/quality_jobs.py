@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweeplab.functions.columns import SETTING_KEYS, norm_action
 from sweeplab.operators import quality as Q
 from sweeplab.operators import runlog as R
-from sweeplab.operators.ordered import WINDOW_LIMIT, largest_group, ranged_frame, scan
+from sweeplab.operators.ordered import ranged_frame, scan
 from sweeplab.plans.grid_jobs import RUN_LOG_CTE
 from sweeplab.session import work_dir
 from sweeplab.sources.tables import Tables
@@ -219,16 +219,13 @@ FROM runs WHERE iteration IS NOT NULL AND experiment_id <> 1 GROUP BY ALL HAVING
 """
 
 
-def sweep_sessions(spark: SparkSession, base_dir: str, gap_s: float = 600.0,
-                   window_limit: int | None = WINDOW_LIMIT) -> DataFrame:
+def sweep_sessions(spark: SparkSession, base_dir: str, gap_s: float = 600.0) -> DataFrame:
     """Each experiment's runs split into sessions separated by pauses longer than ``gap_s``.
 
     A run opens a session when it starts more than ``gap_s`` after the latest
     finish of all earlier runs.  Both the latest earlier finish and the
-    session number are running aggregates (max, then sum).  When every
-    experiment is measured to hold at most ``window_limit`` runs they are
-    plain running windows; otherwise they are skew-safe scans over range
-    partitions, so no experiment sits in one task.
+    session number are running aggregates (max, then sum), computed as
+    skew-safe scans over range partitions, so no experiment sits in one task.
     """
     r = R.distinct_readings(Tables(spark, base_dir).readings.where(F.col("experiment_id") != SOAK_EXPERIMENT),
                             ["experiment_id", "start_time", "end_time"])
@@ -238,15 +235,9 @@ def sweep_sessions(spark: SparkSession, base_dir: str, gap_s: float = 600.0,
     def opens(prev: str):
         return (F.col(prev).isNull() | (F.col("start_time") > F.col(prev) + F.lit(gap_s))).cast("long")
 
-    if window_limit is not None and largest_group(r, ["experiment_id"]) <= window_limit:
-        w = Window.partitionBy("experiment_id").orderBy(*order)
-        numbered = (r.withColumn("__prev_finish", F.max(finish).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-                    .withColumn("session", F.sum(opens("__prev_finish"))
-                                .over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    else:
-        ranged = ranged_frame(r, ["experiment_id"], order)
-        flagged = scan(ranged, ["experiment_id"], finish, "max", "__prev_finish", inclusive=False)
-        numbered = scan(flagged, ["experiment_id"], opens("__prev_finish"), "sum", "session", inclusive=True)
+    ranged = ranged_frame(r, ["experiment_id"], order)
+    flagged = scan(ranged, ["experiment_id"], finish, "max", "__prev_finish", inclusive=False)
+    numbered = scan(flagged, ["experiment_id"], opens("__prev_finish"), "sum", "session", inclusive=True)
     return numbered.groupBy("experiment_id", F.col("session").cast("int").alias("session")).agg(
         F.count(F.lit(1)).alias("runs"), F.min("start_time").alias("first_start"),
         F.max(finish).alias("last_finish"), F.sum(F.col("end_time").isNull().cast("long")).alias("crashed"))

@@ -20,8 +20,7 @@ def _hot_rows(spark):
 
 def test_ordered_positions_equal_row_number(spark):
     df = _hot_rows(spark)
-    ours = ordered_positions(df, ["g"], [F.col("v").asc(), F.col("id").asc()], num_partitions=16,
-                             window_limit=None)
+    ours = ordered_positions(df, ["g"], [F.col("v").asc(), F.col("id").asc()], num_partitions=16)
     brute = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")))
     a = sorted((r.id, r.pos) for r in ours.select("id", "pos").collect())
     b = sorted((r.id, r.pos) for r in brute.select("id", "pos").collect())
@@ -59,11 +58,8 @@ def test_scan_max_and_sum_equal_windows(spark):
     assert a == b
 
 
-def test_ordered_positions_window_path_equals_range_path(spark):
+def test_ordered_positions_without_groups_numbers_the_table(spark):
     df = _hot_rows(spark)
-    order = [F.col("v").asc(), F.col("id").asc()]
-    small = ordered_positions(df, ["g"], order, window_limit=10_000)
-    large = ordered_positions(df, ["g"], order, window_limit=100)
-    a = sorted((r.id, r.pos) for r in small.select("id", "pos").collect())
-    b = sorted((r.id, r.pos) for r in large.select("id", "pos").collect())
-    assert a == b
+    ours = ordered_positions(df, [], [F.col("v").asc(), F.col("id").asc()], num_partitions=7)
+    expected = {r.id: i + 1 for i, r in enumerate(sorted(df.collect(), key=lambda r: (r.v, r.id)))}
+    assert {r.id: r.pos for r in ours.collect()} == expected
