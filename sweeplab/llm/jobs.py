@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweeplab.llm import licences, mixing, quality_rules, sharding, simhash
+from sweeplab.llm import licences, mixing, pairwise_quality, quality_rules, sharding, simhash, toxicity
+from sweeplab.llm.labelled import held_out
 from sweeplab.llm.text import word_count
 from sweeplab.sources.tables import read_table
 
@@ -33,3 +34,21 @@ def quality_rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and group of near-duplicate texts for every document."""
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"), width=4, max_distance=4)
+
+
+def toxicity_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; ``held_out`` marks the other third."""
+    unseen = held_out(3, 1)
+    scored = toxicity.with_toxicity(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"),
+                                    unseen, out="score")
+    return scored.select("doc_id", unseen.alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels; ``held_out`` marks the other fifth."""
+    unseen = held_out(5, 0)
+    scored = pairwise_quality.with_quality(read_table(spark, base_dir, "documents"),
+                                           read_table(spark, base_dir, "labels"), unseen, out="score")
+    return scored.select("doc_id", unseen.alias("held_out"), "score",
+                         (F.col("score") >= pairwise_quality.THRESHOLD).cast("int").alias("predicted"))
