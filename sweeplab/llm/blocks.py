@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,44 +20,49 @@ from pyspark.sql import functions as F
 from sweeplab.session import materialize
 
 BLOCK_TOKENS = 1_000_000
-SCHEMA = "block long, n_docs int, doc_ids binary, no_id binary, sizes binary, codes binary, tokens array<binary>"
+SCHEMA = ("block long, n_docs int, doc_ids binary, no_id binary, learn binary, sizes binary, codes binary, "
+          "hashes binary, tokens array<binary>")
 
 
-def pack(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]], block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """Stored blocks of ``docs`` (doc_id, text): one row each.
+def pack(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]], keep_tokens: bool = False,
+         block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """Stored blocks of ``docs`` (doc_id, text, learn): one row each.
 
     ``sizes`` has every document's number of tokens, ``codes`` the tokens of
-    all of them as positions in ``tokens``.  A text longer than a block makes
-    one block of its own.  Null doc_ids are marked in ``no_id``.
+    all of them as positions in the dictionary, which is stored as 64-bit
+    ``hashes`` and, if wanted, as ``tokens``.  A text longer than a block
+    makes one block of its own.  Null doc_ids are marked in ``no_id``.
     """
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first, made = TaskContext.get().partitionId() << 32, 0
-        ids, sizes, codes, known, total = [], [], [], {}, 0
+        docs_in, codes, known, total = [], [], {}, 0
 
         def block() -> pd.DataFrame:
-            no_id = np.array([i is None for i in ids], bool)
+            ids, learn, sizes = zip(*docs_in)
             return pd.DataFrame([{
-                "block": first + made, "n_docs": len(ids), "no_id": np.packbits(no_id).tobytes(),
+                "block": first + made, "n_docs": len(ids), "no_id": np.packbits([i is None for i in ids]).tobytes(),
                 "doc_ids": np.array([i or 0 for i in ids], np.int64).tobytes(),
-                "sizes": np.array(sizes, np.int64).tobytes(), "codes": planes(np.concatenate(codes)),
-                "tokens": list(known)}])
+                "learn": np.packbits(np.array(learn, bool)).tobytes(), "sizes": np.array(sizes, np.int64).tobytes(),
+                "codes": planes(np.concatenate(codes)),
+                "hashes": np.array([xxhash.xxh64_intdigest(t) for t in known], np.uint64).tobytes(),
+                "tokens": list(known) if keep_tokens else None}])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, learn in zip(batch["doc_id"], batch["text"], batch["learn"]):
                 tokens = tokenise(text)
-                if ids and total + len(tokens) > block_tokens:
+                if docs_in and total + len(tokens) > block_tokens:
                     yield block()
                     made += 1
-                    ids, sizes, codes, known, total = [], [], [], {}, 0
+                    docs_in, codes, known, total = [], [], {}, 0
                 codes.append(np.fromiter((known.setdefault(t, len(known)) for t in tokens), np.uint32, len(tokens)))
-                ids.append(None if pd.isna(doc_id) else int(doc_id))
-                sizes.append(len(tokens))
+                docs_in.append((None if doc_id is None else int(doc_id), learn, len(tokens)))
                 total += len(tokens)
-        if ids:
+        if docs_in:
             yield block()
 
-    # Two columns of integers with nulls would arrive as floating point, which rounds large ids.
-    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # An integer column with nulls would arrive as floating point, which rounds large ids.
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       F.coalesce("learn", F.lit(False)).alias("learn"))
     return materialize(rows.mapInPandas(of, SCHEMA))
 
 

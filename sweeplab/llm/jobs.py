@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweeplab.llm import licences, mixing, pairwise_quality, quality_rules, sharding, simhash, toxicity
+from sweeplab.llm import (kneser_ney, licences, mixing, near_vectors, pairwise_quality, quality_rules, sharding,
+                          simhash, toxicity)
 from sweeplab.llm.labelled import held_out
 from sweeplab.llm.text import word_count
 from sweeplab.sources.tables import read_table
@@ -52,3 +53,15 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
                                            read_table(spark, base_dir, "labels"), unseen, out="score")
     return scored.select("doc_id", unseen.alias("held_out"), "score",
                          (F.col("score") >= pairwise_quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and group of every embedding: cosine 0.95 or more."""
+    return near_vectors.near_vectors(read_table(spark, base_dir, "embeddings"), 0.95)
+
+
+def document_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """log10 probability of every document under a model of six sevenths of them; ``held_out`` marks the others."""
+    unseen = held_out(7, 2)
+    scores = kneser_ney.score_documents(read_table(spark, base_dir, "documents").select("doc_id", "text"), ~unseen)
+    return scores.select("doc_id", unseen.alias("held_out"), *scores.columns[1:])
