@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweeplab.llm import (kneser_ney, licences, mixing, near_vectors, pairwise_quality, quality_rules, sharding,
-                          simhash, toxicity)
+from sweeplab.llm import (kneser_ney, licences, mixing, near_vectors, pairwise_quality, piece_lattice,
+                          quality_rules, sharding, simhash, toxicity)
 from sweeplab.llm.labelled import held_out
 from sweeplab.llm.text import word_count
 from sweeplab.sources.tables import read_table
 
 
+def default_piece_model() -> str:
+    """The piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def training_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, in training order."""
     return mixing.mix_plan_by_document(read_table(spark, base_dir, "documents"), word_count("text"))
@@ -65,3 +72,11 @@ def document_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
     unseen = held_out(7, 2)
     scores = kneser_ney.score_documents(read_table(spark, base_dir, "documents").select("doc_id", "text"), ~unseen)
     return scores.select("doc_id", unseen.alias("held_out"), *scores.columns[1:])
+
+
+def document_pieces(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document, and the CRC-32 of the text that they decode to."""
+    model_file = model_file or default_piece_model()
+    encoded = piece_lattice.encode(read_table(spark, base_dir, "documents"), model_file)
+    return piece_lattice.decode(encoded, model_file, out="decoded").select(
+        "doc_id", "ids", F.size("ids").alias("n_pieces"), F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))
