@@ -73,26 +73,41 @@ def byte_masks(equal: int) -> list[int]:
 
 
 def meetings(keyed: DataFrame) -> DataFrame:
-    """(first, fp) for every member of a bucket (equal ``key``) that holds two or more fingerprints."""
+    """(first, fp) for the members of a bucket (equal ``key``) that are not in the ``part`` of its smallest ``fp``."""
     keyed = keyed.repartition("key")  # one shuffle serves both the buckets' minima and the join with them
-    shared = keyed.groupBy("key").agg(F.min("fp").alias("first"), F.max("fp").alias("last")).where("first < last")
-    return keyed.join(shared, "key").select("first", "fp")
+    shared = (keyed.groupBy("key").agg(F.min("fp").alias("first"), F.min_by("part", "fp").alias("first_part"),
+                                       F.min("part").alias("low"), F.max("part").alias("high")).where("low < high"))
+    return keyed.join(shared, "key").where("part <> first_part").select("first", "fp")
+
+
+def ball_links(labelled: DataFrame, radius: int) -> DataFrame:
+    """Verified links (a, b) between parts of ``labelled`` (fp, part) that are at most 2 * radius bits apart."""
+    variants = labelled.select("fp", "part", F.explode(F.lit(ball(radius))).alias("mask"))
+    return (meetings(variants.select("fp", "part", F.col("fp").bitwiseXOR(F.col("mask")).alias("key"))).distinct()
+            .where(F.bit_count(F.col("first").bitwiseXOR(F.col("fp"))) <= 2 * radius)
+            .select(F.col("first").alias("a"), F.col("fp").alias("b")))
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4) -> DataFrame:
-    """Links (a, b) that connect all distinct ``fp`` within ``max_distance`` bits, directly or through others."""
+    """Links (a, b) that connect all distinct ``fp`` within ``max_distance`` bits, directly or through others.
+
+    The smallest balls go first.  What they connect is one part from then on,
+    so that a large group of near copies doesn't meet itself again in every
+    bucket of the larger balls.
+    """
     if max_distance % 2 or not 0 < max_distance < 8:
         raise ValueError("max_distance must be 2, 4 or 6")
     masks = byte_masks(8 - max_distance)
     blocks = fingerprints.select("fp", F.posexplode(F.lit(masks)).alias("which", "mask"))
-    partnered = meetings(blocks.select("fp", F.xxhash64("which", F.col("mask").bitwiseAND(F.col("fp"))).alias("key")))
-    # The smallest member of a bucket meets the others, so it is among the rows as well.
-    candidates = materialize(partnered.select("fp").distinct())
-    variants = candidates.select("fp", F.explode(F.lit(ball(max_distance // 2))).alias("mask"))
-    met = meetings(variants.select("fp", F.col("fp").bitwiseXOR(F.col("mask")).alias("key")))
-    return (met.where("first <> fp").distinct()
-            .where(F.bit_count(F.col("first").bitwiseXOR(F.col("fp"))) <= max_distance)
-            .select(F.col("first").alias("a"), F.col("fp").alias("b")))
+    partnered = meetings(blocks.select("fp", F.col("fp").alias("part"), F.xxhash64(
+        "which", F.col("mask").bitwiseAND(F.col("fp"))).alias("key")))
+    candidates = materialize(partnered.select(F.explode(F.array("first", "fp")).alias("fp")).distinct())
+    links = materialize(ball_links(candidates.withColumn("part", F.col("fp")), 1))
+    for radius in range(2, max_distance // 2 + 1):
+        parts = components(links).withColumnRenamed("id", "fp")
+        labelled = candidates.join(parts, "fp", "left").select("fp", F.coalesce("root", "fp").alias("part"))
+        links = materialize(links.union(ball_links(labelled, radius)))
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:
