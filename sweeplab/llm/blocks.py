@@ -21,17 +21,22 @@ from sweeplab.session import materialize
 
 BLOCK_TOKENS = 1_000_000
 SCHEMA = ("block long, n_docs int, doc_ids binary, no_id binary, learn binary, sizes binary, codes binary, "
-          "hashes binary, tokens array<binary>")
+          "hashes binary, places binary, shard int, words array<string>")
+COLUMNS = [column.split()[0] for column in SCHEMA.split(", ")]
 
 
-def pack(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]], keep_tokens: bool = False,
+def pack(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]], word_shards: int | None = None,
          block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Stored blocks of ``docs`` (doc_id, text, learn): one row each.
 
     ``sizes`` has every document's number of tokens, ``codes`` the tokens of
-    all of them as positions in the dictionary, which is stored as 64-bit
-    ``hashes`` and, if wanted, as ``tokens``.  A text longer than a block
+    all of them as positions in the dictionary.  A text longer than a block
     makes one block of its own.  Null doc_ids are marked in ``no_id``.
+
+    The dictionary is stored as 64-bit ``hashes``.  With ``word_shards`` it is
+    stored as text instead: in rows of their own, which have a ``shard`` and
+    its ``words``, the same shard for a word in every block.  ``places`` then
+    has each dictionary entry's place among the words in order of shards.
     """
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first, made = TaskContext.get().partitionId() << 32, 0
@@ -39,13 +44,22 @@ def pack(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]], keep_to
 
         def block() -> pd.DataFrame:
             ids, learn, sizes = zip(*docs_in)
-            return pd.DataFrame([{
+            hashes = np.array([xxhash.xxh64_intdigest(t) for t in known], np.uint64)
+            row = {
                 "block": first + made, "n_docs": len(ids), "no_id": np.packbits([i is None for i in ids]).tobytes(),
                 "doc_ids": np.array([i or 0 for i in ids], np.int64).tobytes(),
                 "learn": np.packbits(np.array(learn, bool)).tobytes(), "sizes": np.array(sizes, np.int64).tobytes(),
-                "codes": planes(np.concatenate(codes)),
-                "hashes": np.array([xxhash.xxh64_intdigest(t) for t in known], np.uint64).tobytes(),
-                "tokens": list(known) if keep_tokens else None}])
+                "codes": planes(np.concatenate(codes)), "hashes": hashes.tobytes()}
+            if not word_shards:
+                return frame([row])
+            shard = hashes % np.uint64(word_shards)
+            order = np.argsort(shard, kind="stable")
+            places = np.empty(len(order), np.uint32)
+            places[order] = np.arange(len(order), dtype=np.uint32)
+            cuts, words = np.searchsorted(shard[order], np.arange(word_shards + 1)), list(known)
+            return frame([row | {"hashes": None, "places": planes(places)}, *(
+                {"block": row["block"], "shard": s, "words": [words[i].decode() for i in order[a:b]]}
+                for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a)])
 
         for batch in batches:
             for doc_id, text, learn in zip(batch["doc_id"], batch["text"], batch["learn"]):
@@ -66,6 +80,10 @@ def pack(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]], keep_to
     return materialize(rows.mapInPandas(of, SCHEMA))
 
 
+def frame(rows: list[dict]) -> pd.DataFrame:
+    return pd.DataFrame([[r.get(c) for c in COLUMNS] for r in rows], columns=COLUMNS, dtype=object)
+
+
 def planes(numbers: np.ndarray) -> bytes:
     """Bytes of the numbers, all lowest bytes first: high bytes are mostly 0, which compresses well."""
     return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T).tobytes()

@@ -31,7 +31,6 @@ LONGEST_WORD = 64
 # No piece crosses from letters to digits or signs, and a space belongs to what follows it.
 WORD = re.compile(rf" {{1,{LONGEST_WORD}}}(?= [^ ])| ?[^\W\d_]{{1,{LONGEST_WORD}}}| ?\d"
                   rf"| ?(?:[^\w ]|_){{1,{LONGEST_WORD}}}| {{1,{LONGEST_WORD}}}")
-BLOCK_TOKENS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -117,22 +116,11 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """
     pieces = Pieces.load(model_file)
     spark = docs.sparkSession
-    blocks = pack(docs.select("doc_id", "text", F.lit(False).alias("learn")), words_of, True, BLOCK_TOKENS)
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def ask(batches):
-        for batch in batches:
-            for block, hashes, tokens in zip(batch["block"], batch["hashes"], batch["tokens"]):
-                shard = np.frombuffer(hashes, np.uint64) % np.uint64(shards)
-                order = np.argsort(shard, kind="stable")
-                cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-                words = np.asarray(tokens, object)[order]
-                yield pd.DataFrame([(s, block, [w.decode() for w in words[a:b]])
-                                    for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a],
-                                   columns=["shard", "block", "words"])
-
-    asked = (blocks.select("block", "hashes", "tokens").mapInPandas(ask, "shard int, block long, words array<string>")
-             .repartition("shard"))
+    stored = pack(docs.select("doc_id", "text", F.lit(False).alias("learn")), words_of, shards)
+    blocks = stored.where("shard is null").select("block", "n_docs", "doc_ids", "no_id", "sizes", "codes", "places")
+    # Words of one shard stay in one partition from here to the replies.
+    asked = stored.where("shard is not null").select("shard", "block", "words").repartition(shards, "shard")
     distinct = asked.select("shard", F.explode("words").alias("word")).distinct()
     encoded = best_paths(distinct, pieces, ["shard", "word"]).withColumnRenamed("shard", "word_shard")
 
@@ -155,15 +143,12 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
             return pd.DataFrame({"doc_id": pd.array(doc_ids(block), "Int64"), "ids": [[]] * block.n_docs})
         replies = replies.sort_values("shard")
         sizes, ids = (np.concatenate([from_planes(x, np.uint32) for x in replies[c]]) for c in ("sizes", "ids"))
-        order = np.argsort(np.frombuffer(block.hashes, np.uint64) % np.uint64(shards), kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        picks, sizes = place[codes], sizes.astype(np.int64)
+        picks, sizes = from_planes(block.places, np.uint32)[codes], sizes.astype(np.int64)
         ends = np.concatenate(([0], np.cumsum(sizes[picks])))[np.cumsum(doc_sizes)]
         return pd.DataFrame({"doc_id": pd.array(doc_ids(block), "Int64"),
                              "ids": np.split(ragged(ids.astype(np.int32), sizes, picks), ends[:-1])})
 
-    return (blocks.drop("tokens").groupBy("block").cogroup(replies.groupBy("block"))
+    return (blocks.groupBy("block").cogroup(replies.groupBy("block"))
             .applyInPandas(assemble, "doc_id long, ids array<int>"))
 
 
