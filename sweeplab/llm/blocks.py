@@ -9,12 +9,13 @@ third of all texts contain costs no more than one row a block.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweeplab.session import materialize
@@ -77,7 +78,21 @@ def pack(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]], word_sh
     # An integer column with nulls would arrive as floating point, which rounds large ids.
     rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce("learn", F.lit(False)).alias("learn"))
-    return materialize(rows.mapInPandas(of, SCHEMA))
+    with small_batches(docs.sparkSession):
+        return materialize(rows.mapInPandas(of, SCHEMA))
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m"):
+    """Jobs that run inside hand Python about ``size`` of rows at a time: a block is a row of several MB, and
+    whole texts take several times their size as Python strings."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def frame(rows: list[dict]) -> pd.DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sweeplab.llm.blocks import doc_ids, from_planes, pack, planes
+from sweeplab.llm.blocks import doc_ids, from_planes, pack, planes, small_batches
 from sweeplab.llm.text import lower_words
 from sweeplab.session import materialize
 
@@ -180,9 +180,10 @@ def score_documents(docs: DataFrame, learn) -> DataFrame:
         return requests(b.row.block, b.hashes[b.word_order], [c[b.word_order] for c in counts], shards)
 
     by_block = blocks.groupBy("block")
-    pairs = materialize(blocks.mapInPandas(ask_pairs, REQUESTS).groupBy("shard").applyInPandas(answer, REPLIES))
-    words = materialize(by_block.cogroup(pairs.groupBy("block")).applyInPandas(ask_words, REQUESTS)
-                        .groupBy("shard").applyInPandas(answer, REPLIES))
+    with small_batches(spark):
+        pairs = materialize(blocks.mapInPandas(ask_pairs, REQUESTS).groupBy("shard").applyInPandas(answer, REPLIES))
+        words = materialize(by_block.cogroup(pairs.groupBy("block")).applyInPandas(ask_words, REQUESTS)
+                            .groupBy("shard").applyInPandas(answer, REPLIES))
     pair_facts, word_facts = total_facts(pairs), total_facts(words)
     train_tokens, types = word_facts[5], word_facts[4]
 
