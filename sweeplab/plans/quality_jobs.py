@@ -12,6 +12,7 @@ from sweeplab.operators.ordered import ranged_frame, scan
 from sweeplab.plans.grid_jobs import RUN_LOG_CTE
 from sweeplab.session import work_dir
 from sweeplab.sources.tables import Tables
+from sweeplab.streaming.store import BucketedTable
 
 SOAK_EXPERIMENT = 1
 RUN_TABLE_COLUMNS = ["reading_id", "experiment_id", "scheduler", *SETTING_KEYS, "iteration",
@@ -49,15 +50,23 @@ FROM readings GROUP BY reading_id HAVING count(*) >= 2
 """
 
 
-def invalid_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings that break a validation rule, each with the first rule broken."""
+def invalid_readings(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Readings that break a validation rule, each with the first rule broken.
+
+    All readings are written to ``store`` once each: the clean run log in its
+    folder ``valid=true``, the quarantine in ``valid=false``.
+    """
     t = Tables(spark, base_dir)
     r = R.distinct_readings(t.readings, ["experiment_id", "scheduler", *SETTING_KEYS, "start_time", "end_time",
                                          "start_memory", "end_memory", "start_cpu", "end_cpu"])
     known = t.experiments.select("experiment_id", F.lit(True).alias("__known"))
     j = r.join(known, "experiment_id", "left")
     reason = Q.invalid_reason(F.coalesce(F.col("__known"), F.lit(False)))
-    return j.select("reading_id", "experiment_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    checked = j.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("__known")
+    store = store or work_dir(spark, "checked-readings")
+    checked.write.partitionBy("valid").parquet(store)
+    return (spark.read.schema(checked.schema).parquet(store).where("not valid")
+            .select("reading_id", "experiment_id", "reason"))
 
 
 INVALID_READINGS_SQL = """
@@ -169,18 +178,18 @@ def base_run_table(readings: DataFrame) -> DataFrame:
 def corrections_merge(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Upsert the latest manual corrections into the stored run table.
 
-    The run table is written to ``store``; the merged table replaces it as a
-    new version beside it, and merging the same corrections again leaves it
-    unchanged.
+    ``store`` holds the run table; the first run creates it from the readings.
+    Only buckets with corrected readings are rewritten, and merging the same
+    corrections again leaves the table unchanged.
     """
     t = Tables(spark, base_dir)
-    store = store or work_dir(spark, "run-table")
-    base_path = store.rstrip("/") + "/v0"
-    base_run_table(t.readings).write.mode("errorifexists").parquet(base_path)
-    merged = Q.apply_corrections(spark.read.parquet(base_path), Q.latest_corrections(t.run_corrections))
-    merged_path = store.rstrip("/") + "/v1"
-    merged.select(*RUN_TABLE_COLUMNS).write.mode("errorifexists").parquet(merged_path)
-    return spark.read.parquet(merged_path)
+    runs = BucketedTable(spark, store or work_dir(spark, "run-table"), ["reading_id"])
+    if not runs.exists():
+        runs.upsert(base_run_table(t.readings).select(*RUN_TABLE_COLUMNS))
+    latest = Q.latest_corrections(t.run_corrections)
+    touched = runs.read().join(latest, "reading_id", "left_semi")
+    runs.upsert(Q.apply_corrections(touched, latest).select(*RUN_TABLE_COLUMNS), affected=touched)
+    return runs.read()
 
 
 CORRECTIONS_MERGE_SQL = """

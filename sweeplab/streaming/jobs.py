@@ -268,9 +268,9 @@ def stream_corrections_merge(spark: SparkSession, base_dir: str, root: str | Non
     latest = BucketedTable(spark, root + "/latest", ["reading_id"])
     merged = BucketedTable(spark, root + "/runs", ["reading_id"])
     if not base.exists():
-        table = base_run_table(read_table(spark, base_dir, "readings")).select(*RUN_TABLE_COLUMNS)
-        base.upsert(table)
-        merged.upsert(table)
+        base.upsert(base_run_table(read_table(spark, base_dir, "readings")).select(*RUN_TABLE_COLUMNS))
+    if not merged.exists():  # also after a stop between the two writes
+        merged.upsert(base.read())
     stream = table_stream(spark, base_dir, "run_corrections", max_files_per_trigger)
     _run(corrections_query(stream, base, latest, merged, root + "/checkpoint"))
     return merged.read()

@@ -36,11 +36,15 @@ class BucketedTable:
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets)).cast("int")
 
+    def _mark(self):
+        """File system and path of the empty file that says the table's first write was completed."""
+        mark = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path, "_COMPLETE")
+        return mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), mark
+
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
+        """Whether the table was written; a first write that was interrupted doesn't count."""
+        files, mark = self._mark()
+        return files.exists(mark)
 
     def read(self) -> DataFrame:
         """Current rows (sentinels and bucket column hidden)."""
@@ -56,19 +60,26 @@ class BucketedTable:
         """
         cols = list(dict.fromkeys([*self.keys, *self.bucket_keys]))
         affected = (affected if affected is not None else rows).select(*cols).distinct()
-        touched = [r[0] for r in affected.select(self.bucket_of()).distinct().collect()]
-        if not touched:
-            return
         fresh = rows.withColumn(_BUCKET, self.bucket_of()).withColumn(_SENTINEL, F.lit(False))
-        if self.exists():
+        is_new = not self.exists()
+        if is_new:  # every bucket is written, over whatever an interrupted first write left
+            touched = list(range(self.buckets))
+        else:
+            touched = [r[0] for r in affected.select(self.bucket_of()).distinct().collect()]
+            if not touched:
+                return
             old = self._raw().where(F.col(_BUCKET).isin(touched) & ~F.col(_SENTINEL))
             kept = null_safe_join(old, affected, self.keys, "left_anti")
             fresh = kept.unionByName(fresh.select(*kept.columns))
-        sentinels = self._sentinels(fresh, touched)
-        # Materialise before overwriting: the new buckets are computed from the old ones.
-        new = materialize(fresh.unionByName(sentinels))
+        new = fresh.unionByName(self._sentinels(fresh, touched))
+        if not is_new:
+            # Materialise before overwriting: the new buckets are computed from the old ones.
+            new = materialize(new)
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(_BUCKET).parquet(self.path))
+        if is_new:
+            files, mark = self._mark()
+            files.create(mark, True).close()
 
     def _sentinels(self, like: DataFrame, touched: list[int]) -> DataFrame:
         nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields
