@@ -69,7 +69,8 @@ def sigma_clip(df: DataFrame, groups: Sequence[str], value: str, k: float = 3.0,
         for d in drops:
             cand = cand.join(d.select("__id"), "__id", "left_anti")
         st = moments(cand, groups, value)
-        far = F.abs(F.col(value) - F.col("__m")) > F.lit(k) * F.col("__s")
+        # The rounded mean of equal values can differ from them; without spread nothing is far.
+        far = (F.col("__s") > 0) & (F.abs(F.col(value) - F.col("__m")) > F.lit(k) * F.col("__s"))
         new = materialize(null_safe_join(cand, st, groups)
                           .where((F.col("__n") >= min_rows) & far)
                           .select(*groups, "__id", value, F.lit(round_no).alias("__round")))

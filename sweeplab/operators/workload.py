@@ -162,7 +162,7 @@ def _misra_gries(capacity: int, key: str) -> Callable[[Iterator[pd.DataFrame]],
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         for pdf in batches:
-            counts = pdf[key].dropna().value_counts()
+            counts = pdf[key].value_counts()
             if counts.empty:
                 continue
             counters = counters.add(counts, fill_value=0).astype("int64")
@@ -188,7 +188,9 @@ def approx_heavy_keys(df: DataFrame, key: str = "key", threshold: float = 0.01,
     if threshold * capacity <= 1:
         raise ValueError("capacity must exceed 1/threshold")
     total = df.select(F.count(F.lit(1))).scalar()
-    summaries = df.select(key).mapInPandas(_misra_gries(capacity, key), f"{key} bigint, est bigint")
+    # Nulls would turn the keys into floating point in pandas, which rounds those beyond 2^53.
+    keys = df.select(key).where(F.col(key).isNotNull())
+    summaries = keys.mapInPandas(_misra_gries(capacity, key), f"{key} bigint, est bigint")
     candidates = (summaries.groupBy(key).agg(F.sum("est").alias("est"))
                   .where(F.col("est") >= (F.lit(threshold) - F.lit(1.0 / capacity)) * total)
                   .select(key))

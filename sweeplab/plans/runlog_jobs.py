@@ -505,7 +505,7 @@ def experiment_overview(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("experiment_id").agg(F.count(F.lit(1)).alias("configs"))
     per = r.groupBy("experiment_id").agg(
         F.count(F.lit(1)).alias("runs"), F.sum(F.col("end_time").isNull().cast("long")).alias("crashed"),
-        (F.max("end_time") - F.min(F.when(F.col("end_time").isNotNull(), F.col("start_time")))).alias("span_s"),
+        (F.max("end_time") - F.min("start_time")).alias("span_s"),
         F.avg("time_s").alias("avg_time_s"))
     hosts = t.hosts.select("host_id", "host_name", norm_arch("arch").alias("arch"))
     out = (probe.join(hosts, "host_id", "left").join(per, "experiment_id", "left")
@@ -519,7 +519,7 @@ r AS (SELECT DISTINCT ON (reading_id) reading_id, experiment_id, upper(trim(sche
              parallelism, shuffle_partitions, start_time, end_time FROM readings),
 per AS (SELECT experiment_id, count(*) AS runs, count(*) FILTER (WHERE end_time IS NULL) AS crashed,
                count(DISTINCT (scheduler, partitions, parallelism, shuffle_partitions)) AS configs,
-               max(end_time) - min(start_time) FILTER (WHERE end_time IS NOT NULL) AS span_s,
+               max(end_time) - min(start_time) AS span_s,
                avg(end_time - start_time) AS avg_time_s
         FROM r GROUP BY experiment_id)
 SELECT x.experiment_id, h.host_name, ha.arch, x.layout, coalesce(runs, 0) AS runs,

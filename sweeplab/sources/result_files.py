@@ -102,6 +102,7 @@ def read_results(spark: SparkSession, paths: str | Sequence[str], layout: str) -
     schema = layout_schema(layout)
     raw = (spark.read.schema(schema)
            .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+           .option("columnPruning", False)  # a pruned read would check only the headers of the columns it needs
            .csv(list(paths) if not isinstance(paths, str) else paths))
     present = {HEADER_COLUMNS[h][0]: h for h in layout_headers(layout)}
     wanted = SUMMARY_COLUMNS if layout == "summary" else RUN_LOG_COLUMNS

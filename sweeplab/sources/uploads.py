@@ -54,8 +54,8 @@ def _field(i: int) -> Column:
     return F.get(F.col("__fields"), i)
 
 
-def _int_ok(c: Column) -> Column:
-    return c.rlike(_INTEGER) & c.try_cast("bigint").isNotNull()
+def _int_ok(c: Column, typ: str = "int") -> Column:
+    return c.rlike(_INTEGER) & c.try_cast(typ).isNotNull()
 
 
 def _dec_ok(c: Column) -> Column:
@@ -79,7 +79,8 @@ def _values_ok() -> Column:
     for layout, pos in _POSITIONS.items():
         check = F.lit(True)
         for name, i in pos.items():
-            check = check & (_int_ok(_field(i)) if name in ("iteration", "memory_kb") else _dec_ok(_field(i)))
+            whole = {"iteration": "int", "memory_kb": "bigint"}.get(name)
+            check = check & (_int_ok(_field(i), whole) if whole else _dec_ok(_field(i)))
         per_layout = F.when(F.col("layout") == layout, check) if per_layout is None else \
             per_layout.when(F.col("layout") == layout, check)
     return ok & per_layout

@@ -47,6 +47,10 @@ def test_wrong_layout_fails(spark, scratch_dir):
     RF.write_run_log(df, path, "resources")
     with pytest.raises(Exception):
         RF.read_results(spark, path, "iterations").collect()
+    with pytest.raises(Exception):
+        RF.read_results(spark, path, "iterations").count()
+    with pytest.raises(Exception):
+        RF.read_results(spark, path, "iterations").select("scheduler").collect()
     with pytest.raises(ValueError):
         RF.write_run_log(df, path, "summary")
 
