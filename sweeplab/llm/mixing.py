@@ -109,4 +109,5 @@ def mix_plan_by_document(docs: DataFrame, size, ramps=RAMPS, max_epochs: int = 3
     plan = plan_mix(sized, ramps_in_turn(sized, ramps), max_epochs)
     rows = null_safe_join(sized, plan, ["doc_id", "source", "size"])
     return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-                       F.get("times", F.lit(0)).alias("first_time")).sort(F.col("first_time").asc_nulls_last())
+                       F.get("times", F.lit(0)).alias("first_time")).sort(F.col("first_time").asc_nulls_last(),
+                                                                          F.xxhash64("doc_id"))
