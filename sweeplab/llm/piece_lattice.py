@@ -28,6 +28,7 @@ from sweeplab.llm.blocks import doc_ids, from_planes, pack, planes
 
 # A longer run of letters, signs or spaces is encoded in parts of this length.
 LONGEST_WORD = 64
+PIECE_ID = np.dtype(">u4")
 # No piece crosses from letters to digits or signs, and a space belongs to what follows it.
 WORD = re.compile(rf" {{1,{LONGEST_WORD}}}(?= [^ ])| ?[^\W\d_]{{1,{LONGEST_WORD}}}| ?\d"
                   rf"| ?(?:[^\w ]|_){{1,{LONGEST_WORD}}}| {{1,{LONGEST_WORD}}}")
@@ -54,8 +55,8 @@ class Pieces:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """(piece, ids, value): as many rows as the vocabulary has pieces."""
-        rows = [(text, [i], score) for i, (text, score) in enumerate(zip(self.texts, self.scores)) if text]
-        return spark.createDataFrame(rows, "piece string, ids array<int>, value double")
+        rows = [(text, i.to_bytes(4), score) for i, (text, score) in enumerate(zip(self.texts, self.scores)) if text]
+        return spark.createDataFrame(rows, "piece string, ids binary, value double")
 
     def raw(self) -> list[bytes]:
         """The bytes that each id stands for."""
@@ -71,14 +72,16 @@ def words_of(text: str | None) -> list[bytes]:
 def best_paths(words: DataFrame, pieces: Pieces, keys: list[str]) -> DataFrame:
     """``keys`` and ids of the best path through every word; ``keys`` end with "word" and are unique.
 
+    ``ids`` are joined numbers of four bytes (``PIECE_ID``): a path grows by
+    joining bytes, which costs far less than copying an array at every edge.
     A character that is no piece has an edge of its bytes, at a price that no
     path pays twice if it can be avoided.
     """
     longest = max(len(t or "") for t in pieces.texts)
     octets = F.octet_length("piece")
-    byte_ids = F.transform(F.sequence(F.lit(1), octets), lambda i: (
+    byte_ids = F.unhex(F.array_join(F.transform(F.sequence(F.lit(1), octets), lambda i: F.lpad(F.hex(
         F.conv(F.substring(F.hex(F.col("piece").cast("binary")), 2 * i - 1, F.lit(2)), 16, 10).cast("int")
-        + pieces.byte_zero))
+        + pieces.byte_zero), 8, "0")), ""))
     edges = (words.select(*keys, F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
              .select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start") + 1)))
                      .alias("size"))
@@ -98,8 +101,8 @@ def best_paths(words: DataFrame, pieces: Pieces, keys: list[str]) -> DataFrame:
                 .when(value > F.element_at(best, -1)["value"], F.concat(F.slice(best, F.lit(1), edge["end"]), path))
                 .otherwise(best))
 
-    empty = F.array(F.struct(F.lit(0.0).alias("value"), F.array().cast("array<int>").alias("ids")))
-    return (edges.groupBy(*keys).agg(F.array_sort(F.collect_list("edge")).alias("edges"))
+    empty = F.array(F.struct(F.lit(0.0).alias("value"), F.lit(b"").alias("ids")))
+    return (edges.groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
             .select(*keys, F.element_at(F.aggregate("edges", empty, step), -1)["ids"].alias("ids")))
 
 
@@ -129,8 +132,8 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
         rows = []
         for shard, block, words in zip(asked["shard"], asked["block"], asked["words"]):
             ids = [known[w] for w in words]
-            rows.append((shard, block, planes(np.array([len(i) for i in ids], np.uint32)),
-                         planes(np.concatenate(ids).astype(np.uint32))))
+            rows.append((shard, block, planes(np.array([len(i) // PIECE_ID.itemsize for i in ids], np.uint32)),
+                         planes(np.frombuffer(b"".join(ids), PIECE_ID).astype(np.uint32))))
         return pd.DataFrame(rows, columns=["shard", "block", "sizes", "ids"])
 
     replies = (asked.groupBy("shard").cogroup(encoded.groupBy("word_shard"))
