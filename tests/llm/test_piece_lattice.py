@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from sweeplab.llm import piece_lattice as P
@@ -36,6 +37,7 @@ def test_paths_are_the_best_of_all(spark, model_file):
 
     words = [" hello", " tokens", "ing", " unhappily", ").", " Straße"]
     rows = P.best_paths(spark.createDataFrame([(w,) for w in words], "word string"), pieces, ["word"]).collect()
-    assert {r["word"]: "".join(pieces.texts[i] for i in r["ids"]) for r in rows} == {w: w for w in words}
-    for r in rows:
-        assert sum(pieces.scores[i] for i in r["ids"]) == pytest.approx(best(r["word"]))
+    paths = {r["word"]: np.frombuffer(r["ids"], P.PIECE_ID).tolist() for r in rows}
+    assert {word: "".join(pieces.texts[i] for i in ids) for word, ids in paths.items()} == {w: w for w in words}
+    for word, ids in paths.items():
+        assert sum(pieces.scores[i] for i in ids) == pytest.approx(best(word))
