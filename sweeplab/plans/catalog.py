@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sweeplab.plans import files_jobs, grid_jobs, quality_jobs, runlog_jobs, stats_jobs, workload_jobs
+from sweeplab.plans import comparison_jobs, files_jobs, grid_jobs, quality_jobs, runlog_jobs, stats_jobs, workload_jobs
 from sweeplab.streaming import jobs as streaming_jobs
 
 JOBS = {
@@ -63,6 +63,8 @@ JOBS = {
     "crash_rate_by_setting": runlog_jobs.crash_rate_by_setting,
     "time_cpu_correlation": runlog_jobs.time_cpu_correlation,
     "driver_memory_effect": runlog_jobs.driver_memory_effect,
+    "scheduler_order_effect": comparison_jobs.scheduler_order_effect,
+    "host_arch_normalised_means": comparison_jobs.host_arch_normalised_means,
     "dedup_readings": quality_jobs.dedup_readings,
     "duplicate_deliveries": quality_jobs.duplicate_deliveries,
     "invalid_readings": quality_jobs.invalid_readings,

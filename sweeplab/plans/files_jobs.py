@@ -9,7 +9,7 @@ from sweeplab.functions.columns import CONFIG_KEYS, minute_stamp
 from sweeplab.operators import runlog as R
 from sweeplab.plans.grid_jobs import RUN_LOG_CTE
 from sweeplab.plans.runlog_jobs import CONFIG_STATS_CTE
-from sweeplab.session import work_dir
+from sweeplab.session import materialize, work_dir
 from sweeplab.sources import result_files as RF
 from sweeplab.sources import uploads as U
 from sweeplab.sources.tables import Tables
@@ -51,7 +51,7 @@ def run_log_export(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     runs = R.run_log(t.readings)
     layouts = t.experiments.select("experiment_id", "layout")
     out_dir = out_dir or work_dir(spark, "run-log-export")
-    tagged = runs.join(layouts, "experiment_id")
+    tagged = materialize(runs.join(layouts, "experiment_id"))
     for layout in RF.RAW_LAYOUTS:
         RF.write_run_log(tagged.where(F.col("layout") == layout), f"{out_dir}/{layout}", layout,
                          partition_by=["experiment_id"])
@@ -61,23 +61,23 @@ def run_log_export(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 def experiment_summary_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finished configuration means of each probe experiment, written as its summary CSV.
 
-    Per experiment, the summary goes to
-    ``<out>/summary/experiment_id=<id>/file_name=<stamp>-results.csv/`` and the
-    raw run log beside it under ``<out>/raw/<layout>/experiment_id=<id>/file_name=<stamp>-raw_results.csv/``.
+    An experiment's folder ``<out>/experiment_id=<id>/`` holds the summary in
+    ``file_name=<stamp>-results.csv/`` and, beside it, the raw run log in
+    ``file_name=<stamp>-raw_results.csv/``.
     """
     t = Tables(spark, base_dir)
     probe = t.experiments.where(F.col("source") == "probe")
-    runs = R.run_log(t.readings).join(probe.select("experiment_id"), "experiment_id", "left_semi")
+    runs = materialize(R.run_log(t.readings).join(probe.select("experiment_id"), "experiment_id", "left_semi"))
     stats = R.config_stats(runs, probe).where("finished")
     named = probe.select("experiment_id", "layout", minute_stamp("started_at").alias("__stamp"))
     summary = stats.join(named, "experiment_id").withColumn(
         "file_name", F.concat(F.col("__stamp"), F.lit("-results.csv")))
     out_dir = out_dir or work_dir(spark, "summary-export")
-    RF.write_summary(summary, f"{out_dir}/summary", partition_by=["experiment_id", "file_name"])
+    RF.write_summary(summary, out_dir, partition_by=["experiment_id", "file_name"])
     raw = runs.join(named, "experiment_id").withColumn(
         "file_name", F.concat(F.col("__stamp"), F.lit("-raw_results.csv")))
     for layout in RF.RAW_LAYOUTS:
-        RF.write_run_log(raw.where(F.col("layout") == layout), f"{out_dir}/raw/{layout}", layout,
+        RF.write_run_log(raw.where(F.col("layout") == layout), out_dir, layout,
                          partition_by=["experiment_id", "file_name"])
     return summary.select("experiment_id", "file_name", *CONFIG_KEYS[1:], "avg_time_s", "avg_cpu_delta", "runs")
 

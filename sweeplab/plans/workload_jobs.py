@@ -11,11 +11,16 @@ from sweeplab.sources.generated import literal_table
 from sweeplab.sources.tables import read_table
 
 
+def _session_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sweep_key_count_benchmark(spark: SparkSession, base_dir: str, partitions: int = 26,
-                              shuffle_width: int = 26) -> DataFrame:
+                              shuffle_width: int | None = None) -> DataFrame:
     """Redistribute workload rows over P partitions, derive key * 10, count rows per value.
 
-    The aggregation shuffle width is set for this query only (child session).
+    The aggregation shuffle width is the session's unless ``shuffle_width`` is
+    given, which then holds for this query only (child session).
     The rows are redistributed straight from the Parquet scan, whose order is
     the same on every recomputation, so the round-robin shuffle needs no
     stabilising sort.
@@ -23,7 +28,7 @@ def sweep_key_count_benchmark(spark: SparkSession, base_dir: str, partitions: in
     if partitions < 1:
         raise ValueError("partitions must be a positive integer")
     return W.with_shuffle_width(
-        spark, shuffle_width,
+        spark, _session_width(spark) if shuffle_width is None else shuffle_width,
         lambda s: W.scaled_key_count(read_table(s, base_dir, "workload_rows"), "key", 10, partitions),
         stable_input=True)
 
@@ -94,8 +99,12 @@ def sliced_range(spark: SparkSession, base_dir: str, start: int = 0, stop: int |
 
 
 def generated_key_count(spark: SparkSession, base_dir: str, n: int | None = None,
-                        partitions: int = 26, slices: int = 26, shuffle_width: int = 26) -> DataFrame:
-    """The reference benchmark on generated ids 0..N-1; N defaults to the workload row count."""
+                        partitions: int = 26, slices: int = 26, shuffle_width: int | None = None) -> DataFrame:
+    """The benchmark on generated ids 0..N-1.
+
+    N defaults to the workload row count, the aggregation shuffle width to the session's.
+    """
+    shuffle_width = _session_width(spark) if shuffle_width is None else shuffle_width
     n = _row_count(spark, base_dir) if n is None else n
     for name, v in (("partitions", partitions), ("slices", slices), ("shuffle_width", shuffle_width)):
         if v < 1:

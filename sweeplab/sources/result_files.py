@@ -69,12 +69,17 @@ def csv_writer(df: DataFrame, layout: str, partition_by: Sequence[str] = ()):
     """A configured writer: layout header, CRLF line ends, replace earlier output.
 
     Replacing earlier output at the caller's path is the purpose of these
-    sinks (a sweep's result file is rewritten, never appended to).
+    sinks (a sweep's result file is rewritten, never appended to).  With
+    ``partition_by`` only the folders of the partitions in ``df`` are replaced,
+    and rows are first brought together by partition, so that the number of
+    files follows the amount of data rather than tasks times partitions.
     """
-    extra = [F.col(c) for c in partition_by]
-    w = df.select(*_csv_columns(df, layout), *extra).write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
+    rows = df.select(*_csv_columns(df, layout), *partition_by)
+    if not partition_by:
+        w = rows.write.mode("overwrite")
+    else:
+        w = (rows.hint("rebalance", *partition_by).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
     return w.option("header", True).option("lineSep", "\r\n")
 
 

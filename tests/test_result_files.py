@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from sweeplab.plans import files_jobs as FJ
 from sweeplab.sources import result_files as RF
 
 # Made-up runs for the round trips, including a negative CPU change and nulls.
@@ -77,3 +78,16 @@ def test_empty_folder_gives_schema(spark, scratch_dir):
     RF.write_run_log(spark.createDataFrame([], RUN_SCHEMA), path, "iterations")
     back = RF.read_results(spark, path, "iterations")
     assert back.count() == 0 and back.columns == RF.RUN_LOG_COLUMNS
+
+
+def test_summary_and_raw_log_share_the_experiment_folder(spark, small_dir, scratch_dir):
+    out = os.path.join(scratch_dir, "export")
+    for _ in range(2):  # the second run replaces the files of the first
+        rows = FJ.experiment_summary_export(spark, small_dir, out).collect()
+    names = {(r["experiment_id"], r["file_name"]) for r in rows}
+    for experiment, name in names:
+        folder = os.path.join(out, f"experiment_id={experiment}")
+        assert set(os.listdir(folder)) == {
+            f"file_name={name}", f"file_name={name.replace('-results', '-raw_results')}"}
+        for part in os.listdir(folder):
+            assert len([f for f in os.listdir(os.path.join(folder, part)) if f.endswith(".csv")]) == 1

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from sweeplab.operators import workload as W
+from sweeplab.plans import workload_jobs as WJ
 from sweeplab.sources import generated as G
 
 # Every workload row below is made up for the test.
@@ -139,3 +142,14 @@ def test_stable_input_keeps_result_and_session(spark):
 def test_hot_keys_rejects_unbounded_threshold(spark):
     with pytest.raises(ValueError):
         W.hot_keys(spark.createDataFrame([(1,)], "key bigint"), threshold=0.0)
+
+
+def test_key_count_takes_the_session_width_unless_given(spark, small_dir):
+    def widths(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan)
+
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    assert widths(WJ.sweep_key_count_benchmark(spark, small_dir)) == [width]
+    assert widths(WJ.sweep_key_count_benchmark(spark, small_dir, shuffle_width=5)) == ["5"]
+    assert widths(WJ.generated_key_count(spark, small_dir)) == [width]
