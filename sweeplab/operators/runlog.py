@@ -187,31 +187,6 @@ def resource_deltas(readings: DataFrame, pairs: dict | None = None) -> DataFrame
     return readings.withColumns({out: F.col(end) - F.col(start) for out, (start, end) in pairs.items()})
 
 
-def format_lines(df: DataFrame, template: str, columns: Sequence[str], out: str = "line") -> DataFrame:
-    """Append one sentence per row from a printf-style ``template`` filled with ``columns``.
-
-    ``%d`` and ``%s`` take values as they are; ``%.6f`` rounds half-up.  A
-    null value gives a null sentence.
-    """
-    cols = [F.col(c) for c in columns]
-    missing = None
-    for c in cols:
-        missing = c.isNull() if missing is None else (missing | c.isNull())
-    text = F.format_string(template, *cols)
-    return df.withColumn(out, F.when(missing, F.lit(None).cast("string")).otherwise(text) if cols else text)
-
-
-def concat_labelled(sweeps: dict, label: str = "scheduler") -> DataFrame:
-    """Label each sweep's rows with its name and append them; columns may differ, duplicates stay."""
-    frames = [df.withColumn(label, F.lit(name)) for name, df in sweeps.items()]
-    if not frames:
-        raise ValueError("no sweeps to append")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def config_means(runs: DataFrame, keys: Sequence[str] = tuple(CONFIG_KEYS), iterations: int | None = None,
                  time_col: str = "time_s", cpu_col: str = "cpu_delta") -> DataFrame:
     """Plain means of run time and CPU change per configuration ``keys``.

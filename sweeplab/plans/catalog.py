@@ -102,4 +102,5 @@ JOBS = {
     "bootstrap_mean_ci": stats_jobs.bootstrap_mean_ci,
     "soak_change_points": stats_jobs.soak_change_points,
     "config_clusters": stats_jobs.config_clusters,
+    "setting_variance_shares": stats_jobs.setting_variance_shares,
 }

@@ -41,6 +41,17 @@ FROM fm WHERE experiment_id IN (SELECT experiment_id FROM experiments WHERE sour
 """
 
 
+def means_by_stamp(spark: SparkSession, path: str, layout: str = "iterations") -> DataFrame:
+    """Configuration means of every sweep whose run log lies under ``path``, told apart by the files' paths.
+
+    Two sweeps that ran the same configuration keep a row each, even if they
+    started in the same minute.  Unfinished configurations are kept.
+    """
+    runs = RF.read_results(spark, path, layout, origin=True).withColumn(
+        "scheduler", F.nullif("scheduler", F.lit("")))
+    return R.config_means(runs, ["run_stamp", *CONFIG_KEYS]).drop("iterations_done")
+
+
 def run_log_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each experiment's completed run log written as CSV in its layout, one folder per experiment.
 

@@ -156,7 +156,7 @@ def literal_axes_grid(spark: SparkSession, base_dir: str, experiment_id: int | N
                       parallelism: Sequence[int] = tuple(REFERENCE_AXIS),
                       shuffle_partitions: Sequence[int] = tuple(REFERENCE_AXIS),
                       schedulers: Sequence[str] = ("FIFO", "FAIR")) -> DataFrame:
-    """The reference sweep grid from literal axis lists, numbered in nested-loop order.
+    """The standard sweep grid from literal axis lists, numbered in nested-loop order.
 
     Given ``experiment_id``, the schedulers come from that experiment instead
     (trimmed, upper-cased, repeats dropped, first order kept).

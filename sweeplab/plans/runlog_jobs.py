@@ -23,7 +23,7 @@ def _runs(t: Tables, completed_only: bool = True, extra=()) -> DataFrame:
 def elapsed_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wall-clock seconds of every run (null for crashed runs), one row per reading."""
     r = R.distinct_readings(Tables(spark, base_dir).readings, ["experiment_id", "start_time", "end_time"])
-    return r.select("reading_id", "experiment_id", (F.col("end_time") - F.col("start_time")).alias("time_s"))
+    return R.elapsed_time(r).select("reading_id", "experiment_id", "time_s")
 
 
 ELAPSED_TIME_SQL = """
@@ -35,9 +35,7 @@ def resource_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Memory growth and CPU change of every run, end minus start, signs kept."""
     r = R.distinct_readings(Tables(spark, base_dir).readings,
                             ["experiment_id", "start_memory", "end_memory", "start_cpu", "end_cpu"])
-    return r.select("reading_id", "experiment_id",
-                    (F.col("end_memory") - F.col("start_memory")).alias("memory_kb"),
-                    (F.col("end_cpu") - F.col("start_cpu")).alias("cpu_delta"))
+    return R.resource_deltas(r).select("reading_id", "experiment_id", "memory_kb", "cpu_delta")
 
 
 RESOURCE_DELTAS_SQL = """

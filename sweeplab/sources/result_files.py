@@ -41,6 +41,9 @@ HEADER_COLUMNS = {
     "Average CPU": ("avg_cpu_delta", T.DoubleType()),
 }
 
+# A result file's name begins with the minute in which its sweep started.
+STAMPED_FILE = "([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}_[0-9]{2})-(?:raw_)?results[.]csv"
+
 RUN_LOG_COLUMNS = ["scheduler", "partitions", "parallelism", "shuffle_partitions", "iteration",
                    "time_s", "memory_kb", "cpu_delta"]
 SUMMARY_COLUMNS = ["scheduler", "partitions", "parallelism", "shuffle_partitions", "avg_time_s",
@@ -96,13 +99,18 @@ def write_summary(summary: DataFrame, path: str, partition_by: Sequence[str] = (
     csv_writer(summary, "summary", partition_by).csv(path)
 
 
-def read_results(spark: SparkSession, paths: str | Sequence[str], layout: str) -> DataFrame:
+def read_results(spark: SparkSession, paths: str | Sequence[str], layout: str, origin: bool = False) -> DataFrame:
     """Load CSV folders of a declared layout as a typed table.
 
     Every file's header must name the layout's columns in order; otherwise
     the read fails.  Scheduler spellings are unified (trimmed, upper-cased).
     Raw layouts return the run-log columns, the summary layout its own; a
     column outside the layout is null.
+
+    Files of several sweeps can be loaded together.  ``origin`` then adds
+    ``run_stamp`` and ``experiment_id``, read from ``<stamp>-raw_results.csv``
+    (or ``-results.csv``) and ``experiment_id=<id>`` in each file's path; a
+    path without them gives null.
     """
     schema = layout_schema(layout)
     raw = (spark.read.schema(schema)
@@ -120,4 +128,9 @@ def read_results(spark: SparkSession, paths: str | Sequence[str], layout: str) -
             cols.append(F.col(present[c]).alias(c))
         else:
             cols.append(F.lit(None).cast(typ).alias(c))
+    if origin:
+        path = F.col("_metadata.file_path")
+        cols = [F.nullif(F.regexp_extract(path, STAMPED_FILE, 1), F.lit("")).alias("run_stamp"),
+                F.nullif(F.regexp_extract(path, "experiment_id=([0-9]+)/", 1), F.lit("")).cast("long")
+                .alias("experiment_id"), *cols]
     return raw.select(*cols)

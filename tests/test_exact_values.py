@@ -88,3 +88,15 @@ def test_correction_stream_recovers_from_a_stop_between_its_first_tables(spark,
     got = streaming_jobs.stream_corrections_merge(spark, small_dir, root=root).select("reading_id").collect()
     want = quality_jobs.corrections_merge(spark, small_dir).select("reading_id").collect()
     assert sorted(got) == sorted(want)
+
+
+def test_variance_shares_of_complete_grids_only(spark, scratch_dir):
+    # Experiment 1: scheduler adds 1 s, partitions add 3 s. 2: one cell of the grid is missing. 3: all runs take 5 s.
+    times = {1: [("FIFO", 1, 1), ("FIFO", 2, 4), ("FAIR", 1, 2), ("FAIR", 2, 5)],
+             2: [("FIFO", 1, 1), ("FIFO", 2, 4), ("FAIR", 1, 2)], 3: [("FIFO", 1, 5), ("FAIR", 1, 5)]}
+    rows = [(10 * e + i, e, s, p, 1, 1, None, 0.0, float(t), None, None, None, None, dt.datetime(2025, 2, 3), "ok")
+            for e, runs in times.items() for i, (s, p, t) in enumerate(runs)]
+    store(spark, scratch_dir, readings=spark.createDataFrame(rows, READING))
+    got = {(r.experiment_id, r.factor): (r.levels, r.share and round(r.share, 9))
+           for r in stats_jobs.setting_variance_shares(spark, scratch_dir).collect()}
+    assert got == {(1, "scheduler"): (2, 0.1), (1, "partitions"): (2, 0.9), (3, "scheduler"): (2, None)}

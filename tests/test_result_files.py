@@ -91,3 +91,18 @@ def test_summary_and_raw_log_share_the_experiment_folder(spark, small_dir, scrat
             f"file_name={name}", f"file_name={name.replace('-results', '-raw_results')}"}
         for part in os.listdir(folder):
             assert len([f for f in os.listdir(os.path.join(folder, part)) if f.endswith(".csv")]) == 1
+
+
+def test_files_of_several_sweeps_stay_apart(spark, scratch_dir):
+    # Two sweeps started in the same minute, a third later; all ran FIFO, 1, 1, 1.
+    rows = [(7, "2024-05-04-16_54", 1, 10.0, None), (7, "2024-05-04-16_54", 2, 20.0, 4.0),
+            (8, "2024-05-04-16_54", 1, 30.0, None), (9, "2024-05-04-17_59", 1, 40.0, -1.0)]
+    df = spark.createDataFrame(rows, "experiment_id long, stamp string, iteration int, time_s double, cpu_delta double")
+    runs = df.selectExpr("*", "'Fifo' scheduler", "1 partitions", "1 parallelism", "1 shuffle_partitions",
+                         "concat(stamp, '-raw_results.csv') file_name")
+    path = os.path.join(scratch_dir, "sweeps")
+    RF.write_run_log(runs, path, "iterations", partition_by=["experiment_id", "file_name"])
+    got = FJ.means_by_stamp(spark, path).select("run_stamp", "experiment_id", "scheduler", "runs", "avg_time_s", "avg_cpu_delta")
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [
+        ("2024-05-04-16_54", 7, "FIFO", 2, 15.0, 4.0), ("2024-05-04-16_54", 8, "FIFO", 1, 30.0, None),
+        ("2024-05-04-17_59", 9, "FIFO", 1, 40.0, -1.0)]

@@ -20,23 +20,6 @@ def test_elapsed_and_resource_deltas_keep_sign_and_nulls(spark):
     assert (rows[1].time_s, rows[1].memory_kb, rows[1].cpu_delta) == (None, None, None)
 
 
-def test_format_lines_forms(spark):
-    df = spark.createDataFrame([("FIFO", 100, 27.7020575), ("FAIR", None, 1.0)],
-                               "scheduler string, partitions int, time_s double")
-    out = R.format_lines(df, "Time taken with %s scheduler and %d partitions: %.6f seconds",
-                         ["scheduler", "partitions", "time_s"]).collect()
-    assert out[0].line == "Time taken with FIFO scheduler and 100 partitions: 27.702058 seconds"
-    assert out[1].line is None
-
-
-def test_concat_labelled_keeps_duplicates_and_columns(spark):
-    fifo = spark.createDataFrame([(100,), (200,), (200,)], "partitions int")
-    fair = spark.createDataFrame([(10, 1)], "partitions int, parallelism int")
-    out = R.concat_labelled({"FIFO": fifo, "FAIR": fair})
-    rows = sorted((r.scheduler, r.partitions, r.parallelism) for r in out.collect())
-    assert rows == [("FAIR", 10, 1), ("FIFO", 100, None), ("FIFO", 200, None), ("FIFO", 200, None)]
-
-
 def test_repeat_trials_fixed_count(spark):
     grid = spark.createDataFrame([(1, "FIFO", 1, 1, 1), (1, "FAIR", 1, 1, 1)],
                                  "experiment_id bigint, scheduler string, partitions int, parallelism int, "
