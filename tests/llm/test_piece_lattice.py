@@ -1,11 +1,12 @@
-"""Piece encoding: exact round trips, and best paths against all segmentations of short words."""
+"""Piece encoding: exact round trips, the model's own ids, and best paths against all segmentations of short words."""
 
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
-import numpy as np
 import pytest
+import sentencepiece
 
 from sweeplab.llm import piece_lattice as P
 
@@ -27,17 +28,26 @@ def test_every_text_comes_back(spark, model_file):
     assert P.encode(docs.limit(0), model_file).count() == 0
 
 
-def test_paths_are_the_best_of_all(spark, model_file):
-    pieces = P.Pieces.load(model_file)
+def test_ids_are_those_of_the_model(spark, model_file):
+    # Texts without the sign U+2581, which the model can't tell from a space.
+    texts = [t for t in TEXTS if t and "▁" not in t] + [
+        "les uns sur les autres", "a" * 31 + " " + "a" * 33, "=*-" * 50, "東京都の日本語と中国人的" * 20, "ขอไทย" * 30,
+        *(" " * n + "x" + "-" * n for n in range(1, 40))]
+    rows = P.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model_file).collect()
+    own = sentencepiece.SentencePieceProcessor(model_file=model_file).encode(texts)
+    assert {r["doc_id"]: r["ids"] for r in rows} == dict(enumerate(own))
+
+
+def test_paths_are_the_best_of_all(model_file):
+    pieces = replace(P.Pieces.load(model_file), merges=False)
     value = {t: s for t, s in zip(pieces.texts, pieces.scores) if t}
 
     def best(word):
         return max((value[word[:n]] + (best(word[n:]) if word[n:] else 0) for n in range(1, len(word) + 1)
                     if word[:n] in value), default=float("-inf"))
 
-    words = [" hello", " tokens", "ing", " unhappily", ").", " Straße"]
-    rows = P.best_paths(spark.createDataFrame([(w,) for w in words], "word string"), pieces, ["word"]).collect()
-    paths = {r["word"]: np.frombuffer(r["ids"], P.PIECE_ID).tolist() for r in rows}
-    assert {word: "".join(pieces.texts[i] for i in ids) for word, ids in paths.items()} == {w: w for w in words}
-    for word, ids in paths.items():
-        assert sum(pieces.scores[i] for i in ids) == pytest.approx(best(word))
+    encoder = P.Encoder(pieces)
+    for word in [" hello", " tokens", "ing", " unhappily", ").", " Straße"]:
+        path = encoder.best_path(word)
+        assert "".join(path) == word
+        assert sum(value[piece] for piece in path) == pytest.approx(best(word))
