@@ -53,7 +53,11 @@ LICENCES = (*NOTICES, ("MIT", MIT), ("MIT", "MIT License\n" + MIT), ("ISC", ISC)
 # Every known text has one of these words, so lines without them need no digest.
 LICENCE_WORDS = r"(?i)licen[cs]e|permission|rights"
 
-COPYRIGHT_LINE = r"(?im)^\s*(copyright\b|\(c\)|©).*$"
+# A line that states a copyright: a sign, a year, a placeholder or a name follows.  Licences themselves have
+# lines that begin with "copyright holders" or with "(c)" as the letter of a clause.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n(©]*(?:©|(?i:\(c\)[ \t]*(?:copyright\b|[12]\d{3}\b))"
+                  r"|(?i:copyright)[ \t:,]*(?:©|(?i:\(c\))|[12]\d{3}\b|[\[<{]"
+                  r"|(?!(?i:holders?|owners?|notices?|licen[cs]es?|laws?|and|or|on|in)\b)\p{Lu})).*$")
 
 
 def canonical(text: Column) -> Column:
