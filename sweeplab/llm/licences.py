@@ -4,10 +4,18 @@ Texts that differ only in case, punctuation, line breaks, copyright lines or
 equivalent spellings get the same digest.  Every document is looked up as a
 whole and line by line, since a licence can be the document or a notice of
 one line in it.
+
+The full texts of Apache-2.0, BSD-2-Clause, BSD-3-Clause, CC0-1.0, GPL-1.0 to
+3.0, ISC, LGPL-2.0 to 3.0, MIT, MPL-2.0 and the Unlicense are known, and the
+notices in ``NOTICES``.  A text with other words, such as another postal
+address in a GPL, has another digest and isn't found.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +24,8 @@ from sweeplab.llm.text import whole
 # Spellings that licence texts use interchangeably: each left side is read as its right side.
 EQUIVALENT = (("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
               ("organisation", "organization"), ("behaviour", "behavior"), ("favour", "favor"),
-              ("acknowledgement", "acknowledgment"), ("copyright owner", "copyright holder"), ("version ", "v"))
+              ("acknowledgement", "acknowledgment"), ("copyright owner", "copyright holder"),
+              ("copyright holders", "copyright holder"), ("https ", "http "), ("version ", "v"))
 
 # Known texts: public licence texts and the notices that stand for one.
 NOTICES = (
@@ -48,10 +57,30 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-LICENCES = (*NOTICES, ("MIT", MIT), ("MIT", "MIT License\n" + MIT), ("ISC", ISC), ("ISC", "ISC License\n" + ISC))
+# Titles that may stand above texts that have none of their own.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License"),
+}
+
+
+def usual_forms(name: str, text: str) -> list[tuple[str, str]]:
+    """(name, text) of a full licence text as it is usually found: under a title, below a reservation of
+    rights, with or without list numbers, and with or without the advice after its terms."""
+    texts = {text, re.sub(r"(END OF TERMS AND CONDITIONS).*", r"\1", text, flags=re.DOTALL)}
+    if name in TITLES:
+        texts |= {re.sub(r"(?m)^[1-3]\. ", "* ", text)}
+        texts = {f"{title}\n{rights}\n{t}" for title in ("", *TITLES[name]) for rights in ("", "All rights reserved.")
+                 for t in texts}
+    return [(name, t) for t in sorted(texts)]
+
+
+FULL_TEXTS = {"MIT": MIT, "ISC": ISC} | {
+    path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))}
 
-# Every known text has one of these words, so lines without them need no digest.
-LICENCE_WORDS = r"(?i)licen[cs]e|permission|rights"
+LICENCES = (*NOTICES, *(form for name, text in FULL_TEXTS.items() for form in usual_forms(name, text)))
 
 # A line that states a copyright: a sign, a year, a placeholder or a name follows.  Licences themselves have
 # lines that begin with "copyright holders" or with "(c)" as the letter of a clause.
@@ -96,8 +125,8 @@ def scan_licences(docs: DataFrame, texts=LICENCES) -> DataFrame:
     list in code, so their table is small enough to broadcast.
     """
     known = F.broadcast(known_licences(docs.sparkSession, texts))
-    lines = F.filter(F.split(whole("text"), "\n"), lambda x: x.rlike(LICENCE_WORDS))
-    notices = (with_digest(docs.select("doc_id", F.explode(lines).alias("line")), F.col("line"), "digest")
+    lines = docs.select("doc_id", F.explode(F.split(whole("text"), "\n")).alias("line"))
+    notices = (with_digest(lines, F.col("line"), "digest")
                .join(known, "digest")
                .groupBy("doc_id").agg(F.array_sort(F.collect_set("licence")).alias("notices")))
     digests = with_digest(docs.select("doc_id", whole("text").alias("text")),
