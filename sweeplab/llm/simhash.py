@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sweeplab.llm.graph import components
@@ -135,13 +135,20 @@ def near_duplicates(docs: DataFrame, width: int = 4, max_distance: int = 4) -> D
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id.
+    """``docs`` with one row of each group of near duplicates, the one with the smallest doc_id.
 
-    Rows that repeat this doc_id count as copies too: one of them stays.
+    Groups depend on the texts alone: different texts stay even if they share
+    a doc_id or have none.  Rows without one come last in their group.
     """
-    kept = (near_duplicate_groups(docs, width, max_distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("id")).distinct())
-    packed = docs.select("doc_id", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    chosen = packed.join(kept, packed["doc_id"].eqNullSafe(kept["id"]), "left_semi")
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("row"))
-    return chosen.withColumn("nth", F.row_number().over(order)).where("nth = 1").select("row.*")
+    # A null leaves a hash as it is, so the hash also covers where the nulls are.
+    row_hash = F.xxhash64(*[x for c in docs.columns for x in (docs[c], docs[c].isNull())])
+    marked = materialize(docs.select("doc_id", fingerprint_column("text", width).alias("fp"), row_hash.alias("hash")))
+    first = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "hash")
+    firsts = materialize(marked.groupBy("fp").agg(F.min(first).alias("first")))
+    roots = components(fingerprint_links(firsts.select("fp"), max_distance)).withColumnRenamed("id", "fp")
+    kept = (firsts.join(roots, "fp", "left").groupBy(F.coalesce("root", "fp")).agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("id"), F.col("first.hash").alias("kept_hash")))
+    packed = docs.select("doc_id", row_hash.alias("hash"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    chosen = packed.join(kept, packed["doc_id"].eqNullSafe(kept["id"]) & (packed["hash"] == kept["kept_hash"]), "left_semi")
+    # Only rows that are equal in every column are left to tell apart.
+    return chosen.groupBy("doc_id", "hash").agg(F.first("row").alias("row")).select("row.*")

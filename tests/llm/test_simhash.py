@@ -60,3 +60,12 @@ def test_one_document_of_each_group_stays(spark):
     kept = S.keep_one_of_each(docs)
     assert kept.dtypes == docs.dtypes and sorted(r["doc_id"] for r in kept.collect()) == [3, 7, 8]
     assert S.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_every_group_keeps_a_document_whatever_its_id(spark):
+    fox, sea, tea = ("the quick brown fox jumps over the lazy dog near the old stone bridge",
+                     "seven ships left the harbour before dawn and none of them came back", "a cup of green tea")
+    docs = spark.createDataFrame([(None, fox), (None, sea), (None, sea), (4, fox), (5, tea), (5, sea + " again"), (5, tea)],
+                                 "doc_id long, text string")
+    kept = sorted((r["text"], r["doc_id"]) for r in S.keep_one_of_each(docs).collect())
+    assert kept == sorted([(fox, 4), (sea, None), (tea, 5), (sea + " again", 5)], key=lambda r: r[0])
