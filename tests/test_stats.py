@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sweeplab.functions.stats_math import student_t_two_sided
 from sweeplab.operators import stats as S
+from sweeplab.plans.stats_jobs import poisson_weight
 
 
 def _runs(spark):
@@ -97,3 +98,10 @@ def test_first_k_per_group_counts(spark):
                                  buckets=4)
     counts = {r.g: r["count"] for r in picked.groupBy("g").count().collect()}
     assert counts == {"hot": 3, "even": 3, "one": 1, None: 2}
+
+
+def test_poisson_weights_have_no_cap(spark):
+    draws = [(0.0, 0), (0.36, 0), (0.37, 1), (0.99999, 8), (1 - 1e-6, 9), (1 - 1e-9, 11)]
+    rows = spark.createDataFrame(draws, "u double, events int").select("events", poisson_weight(F.col("u")).alias("w"))
+    assert all(r["w"] == r["events"] for r in rows.collect())
+    assert spark.range(1).select(poisson_weight(F.lit(1 - 2.0 ** -53))).first()[0] > 15
