@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweeplab.llm import (kneser_ney, licences, mixing, near_vectors, pairwise_quality, piece_lattice,
+from sweeplab.llm import (kneser_ney, licences, mixing, near_vectors, page_text, pairwise_quality, piece_lattice,
                           quality_rules, sharding, simhash, toxicity)
 from sweeplab.llm.labelled import held_out
 from sweeplab.llm.text import word_count
@@ -80,3 +80,9 @@ def document_pieces(spark: SparkSession, base_dir: str, model_file: str | None =
     encoded = piece_lattice.encode(read_table(spark, base_dir, "documents"), model_file)
     return piece_lattice.decode(encoded, model_file, out="decoded").select(
         "doc_id", "ids", F.size("ids").alias("n_pieces"), F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    read = page_text.with_main_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return read.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
