@@ -14,7 +14,7 @@ address in a GPL, has another digest and isn't found.
 from __future__ import annotations
 
 import re
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,8 +77,18 @@ def usual_forms(name: str, text: str) -> list[tuple[str, str]]:
     return [(name, t) for t in sorted(texts)]
 
 
-FULL_TEXTS = {"MIT": MIT, "ISC": ISC} | {
-    path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))}
+
+
+def stored_texts() -> dict[str, str]:
+    """Licence texts that come with the package, whether it is a folder or a zip file."""
+    files = resources.files(__package__).joinpath("licence_texts").iterdir()
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files if f.name.endswith(".txt")}
+    if not texts:
+        raise FileNotFoundError("the package lacks its folder licence_texts")
+    return dict(sorted(texts.items()))
+
+
+FULL_TEXTS = {"MIT": MIT, "ISC": ISC} | stored_texts()
 
 LICENCES = (*NOTICES, *(form for name, text in FULL_TEXTS.items() for form in usual_forms(name, text)))
 
@@ -121,17 +131,18 @@ def scan_licences(docs: DataFrame, texts=LICENCES) -> DataFrame:
     ``licence`` names the licence whose text the whole document is (null: it
     is none), ``notices`` all licences found in single lines, sorted.  Null,
     empty and punctuation-only texts have a null digest and no licence; rows
-    that repeat a doc_id share what is found under it.  The known texts are a
+    that repeat a doc_id, or have none, share what is found under it.  The known texts are a
     list in code, so their table is small enough to broadcast.
     """
     known = F.broadcast(known_licences(docs.sparkSession, texts))
     lines = docs.select("doc_id", F.explode(F.split(whole("text"), "\n")).alias("line"))
     notices = (with_digest(lines, F.col("line"), "digest")
                .join(known, "digest")
-               .groupBy("doc_id").agg(F.array_sort(F.collect_set("licence")).alias("notices")))
+               .groupBy(F.col("doc_id").alias("noticed_id"))
+               .agg(F.array_sort(F.collect_set("licence")).alias("notices")))
     digests = with_digest(docs.select("doc_id", whole("text").alias("text")),
                           without_copyright_lines(F.col("text")), "text_digest")
     return (digests.join(known.withColumnRenamed("digest", "text_digest"), "text_digest", "left")
-            .join(notices, "doc_id", "left")
+            .join(notices, F.col("doc_id").eqNullSafe(F.col("noticed_id")), "left")
             .select("doc_id", "text_digest", "licence",
                     F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))

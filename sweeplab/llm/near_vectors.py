@@ -15,7 +15,6 @@ compared, so the rows of a large group are spread over many tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from math import acos, ceil, log, log2, pi
 
 import numpy as np
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sweeplab.llm.graph import components
+from sweeplab.llm.worker import kept_by_worker
 from sweeplab.session import materialize
 
 BLOCK_ROWS = 512
@@ -40,11 +40,13 @@ def plan_tables(rows: int, least_cosine: float) -> tuple[int, int]:
     return bits, ceil(log(MISSED) / log(1 - meet))
 
 
-@cache
 def rotation(size: int, number: int) -> np.ndarray:
     """The same random rotation in every task."""
-    q, r = np.linalg.qr(np.random.default_rng([size, number]).standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
+    kept, name = kept_by_worker(), f"rotation {size} {number}"
+    if name not in kept:
+        q, r = np.linalg.qr(np.random.default_rng([size, number]).standard_normal((size, size)))
+        kept[name] = q * np.sign(np.diag(r))
+    return kept[name]
 
 
 def encode(vectors: np.ndarray, bits: int, tables: int) -> tuple[np.ndarray, np.ndarray]:

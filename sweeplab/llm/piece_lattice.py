@@ -19,7 +19,6 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -30,6 +29,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sweeplab.llm.worker import kept_by_worker
+
 # Spaces with what follows them.
 WORD = re.compile(r" *[^ ]+| +")
 # Words up to this length are merged many at a time.
@@ -202,10 +203,13 @@ class Encoder:
         return found[::-1]
 
 
-@lru_cache(maxsize=1)
 def encoder_of(model: bytes) -> Encoder:
     """The encoder of a serialised model; a worker's tasks share it with the words that it remembers."""
-    return Encoder(Pieces.of(sentencepiece.SentencePieceProcessor(model_proto=model)))
+    kept = kept_by_worker()
+    if kept.get("piece model") != model:
+        kept["encoder"] = Encoder(Pieces.of(sentencepiece.SentencePieceProcessor(model_proto=model)))
+        kept["piece model"] = model
+    return kept["encoder"]
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
