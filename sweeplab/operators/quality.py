@@ -1,11 +1,11 @@
-"""Data-quality operators over probe readings and manual corrections."""
+"""Data-quality rules for probe readings."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sweeplab.functions.columns import norm_action, norm_scheduler, ntz_to_epoch
+from sweeplab.functions.columns import norm_scheduler, ntz_to_epoch
 
 LATE_AFTER_S = 3600.0
 
@@ -31,36 +31,3 @@ def invalid_reason(known_experiment: Column) -> Column:
             .when(cpu_bad("start_cpu") | cpu_bad("end_cpu"), F.lit("cpu_out_of_range"))
             .when(F.col("start_memory").isNotNull() & F.col("end_memory").isNotNull()
                   & (F.col("end_memory") < F.col("start_memory")), F.lit("memory_shrank")))
-
-
-def latest_corrections(corrections: DataFrame) -> DataFrame:
-    """The winning correction per reading: greatest corrected_at, ties by greater correction_id.
-
-    ``max_by`` is an algebraic aggregate, so a reading with many corrections
-    is reduced on the map side.
-    """
-    order = F.struct("corrected_at", "correction_id")
-    win = F.max_by(F.struct(norm_action("action").alias("action"), "time_s", "cpu_delta", "memory_kb",
-                            "corrected_at", "correction_id"), order)
-    return (corrections.groupBy("reading_id").agg(win.alias("w"))
-            .select("reading_id", "w.action", F.col("w.time_s").alias("c_time_s"),
-                    F.col("w.cpu_delta").alias("c_cpu_delta"), F.col("w.memory_kb").alias("c_memory_kb"),
-                    "w.corrected_at", "w.correction_id"))
-
-
-def apply_corrections(runs: DataFrame, latest: DataFrame) -> DataFrame:
-    """Upsert the winning corrections into a run table keyed by reading_id.
-
-    'delete' removes the run; 'update' replaces each non-null value.  Applying
-    the same corrections again gives the same table.
-    """
-    j = runs.join(latest, "reading_id", "left")
-    is_update = F.col("action") == "update"
-    return (j.where(F.col("action").isNull() | (F.col("action") != "delete"))
-            .select(*[c for c in runs.columns if c not in ("time_s", "cpu_delta", "memory_kb", "corrected")],
-                    F.when(is_update, F.coalesce("c_time_s", "time_s")).otherwise(F.col("time_s")).alias("time_s"),
-                    F.when(is_update, F.coalesce("c_cpu_delta", "cpu_delta")).otherwise(F.col("cpu_delta"))
-                    .alias("cpu_delta"),
-                    F.when(is_update, F.coalesce("c_memory_kb", "memory_kb")).otherwise(F.col("memory_kb"))
-                    .alias("memory_kb"),
-                    F.coalesce(is_update, F.lit(False)).alias("corrected")))

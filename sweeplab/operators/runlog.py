@@ -104,6 +104,31 @@ def config_stats(runs: DataFrame, experiments: DataFrame) -> DataFrame:
                     "avg_time_s", "avg_cpu_delta", "finished"))
 
 
+def restated_stats(runs: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Per configuration of known ``experiments``: whether any run changed, and its means before and after.
+
+    ``runs`` has CONFIG_KEYS, iteration, and ``old`` and ``new``, structs of
+    time_s and cpu_delta; a side without a time has no such run.  The columns
+    of a side are null where the configuration isn't finished on it.
+    """
+    value = lambda side, c: F.when(F.col(f"{side}.time_s").isNotNull(), F.col(f"{side}.{c}"))
+    shown = lambda side: F.when(F.col(f"{side}.time_s").isNotNull(), F.col(side))
+    per_iteration = runs.groupBy(*CONFIG_KEYS, "iteration").agg(
+        F.max(~shown("old").eqNullSafe(shown("new"))).alias("touched"),
+        *[f(value(side, c)).alias(f"{side}_{name}_{c}") for side in ("old", "new") for c in ("time_s", "cpu_delta")
+          for name, f in (("sum", F.sum), ("n", F.count))])
+    planned = experiments.select("experiment_id", F.col("iterations").alias("__k"))
+    columns = []
+    for side in ("old", "new"):
+        n = F.sum(f"{side}_n_time_s")
+        in_plan = F.col("iteration").between(F.lit(1), F.col("__k")) & (F.col(f"{side}_n_time_s") > 0)
+        finished = (n > 0) & (F.first("__k").isNull() | (F.count_if(in_plan) == F.first("__k")))
+        columns += [F.when(finished, n).alias(f"{side}_runs"), *[
+            F.when(finished, F.try_divide(F.sum(f"{side}_sum_{c}"), F.sum(f"{side}_n_{c}"))).alias(f"{side}_avg_{c}")
+            for c in ("time_s", "cpu_delta")]]
+    return per_iteration.join(planned, "experiment_id").groupBy(*CONFIG_KEYS).agg(F.max("touched").alias("touched"), *columns)
+
+
 def finished_means(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     """Configurations that finished their planned iterations, with their means."""
     return config_stats(runs, experiments).where("finished").drop("finished")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from sweeplab.plans import comparison_jobs, files_jobs, grid_jobs, quality_jobs, runlog_jobs, stats_jobs, workload_jobs
+from sweeplab.plans import (comparison_jobs, evidence_jobs, files_jobs, grid_jobs, quality_jobs, runlog_jobs, stats_jobs,
+                            workload_jobs)
 from sweeplab.streaming import jobs as streaming_jobs
+from sweeplab.streaming import live_runs
 
 JOBS = {
     "sweep_key_count_benchmark": workload_jobs.sweep_key_count_benchmark,
@@ -65,6 +67,8 @@ JOBS = {
     "driver_memory_effect": runlog_jobs.driver_memory_effect,
     "scheduler_order_effect": comparison_jobs.scheduler_order_effect,
     "host_arch_normalised_means": comparison_jobs.host_arch_normalised_means,
+    "contended_runs": evidence_jobs.contended_runs,
+    "settings_advice_backtest": evidence_jobs.settings_advice_backtest,
     "dedup_readings": quality_jobs.dedup_readings,
     "duplicate_deliveries": quality_jobs.duplicate_deliveries,
     "invalid_readings": quality_jobs.invalid_readings,
@@ -79,6 +83,7 @@ JOBS = {
     "write_summary": files_jobs.write_summary,
     "run_log_export": files_jobs.run_log_export,
     "experiment_summary_export": files_jobs.experiment_summary_export,
+    "restated_summaries": files_jobs.restated_summaries,
     "result_file_ingest": files_jobs.result_file_ingest,
     "result_file_quarantine": files_jobs.result_file_quarantine,
     "summary_file_ingest": files_jobs.summary_file_ingest,
@@ -90,6 +95,7 @@ JOBS = {
     "stream_corrections_merge": streaming_jobs.stream_corrections_merge,
     "stream_result_file_ingest": streaming_jobs.stream_result_file_ingest,
     "stream_arrival_lag": streaming_jobs.stream_arrival_lag,
+    "live_run_store": live_runs.live_run_store,
     "config_time_stats": stats_jobs.config_time_stats,
     "approx_time_quantiles": stats_jobs.approx_time_quantiles,
     "sigma_clipped_means": stats_jobs.sigma_clipped_means,

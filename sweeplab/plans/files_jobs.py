@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweeplab.functions.columns import CONFIG_KEYS, minute_stamp
+from sweeplab.operators import run_states as S
 from sweeplab.operators import runlog as R
 from sweeplab.plans.grid_jobs import RUN_LOG_CTE
+from sweeplab.plans.quality_jobs import CORRECTIONS_MERGE_SQL
 from sweeplab.plans.runlog_jobs import CONFIG_STATS_CTE
 from sweeplab.session import materialize, work_dir
 from sweeplab.sources import result_files as RF
@@ -89,10 +91,75 @@ def experiment_summary_export(spark: SparkSession, base_dir: str, out_dir: str |
         "file_name", F.concat(F.col("__stamp"), F.lit("-raw_results.csv")))
     for layout in RF.RAW_LAYOUTS:
         RF.write_run_log(raw.where(F.col("layout") == layout), out_dir, layout,
-                         partition_by=["experiment_id", "file_name"])
+                         partition_by=["experiment_id", "file_name"], earlier="keep")
     return summary.select("experiment_id", "file_name", *CONFIG_KEYS[1:], "avg_time_s", "avg_cpu_delta", "runs")
 
 
+def restated_summaries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Configuration means that manual corrections changed, before and after, with the summaries written anew.
+
+    Runs are summed once, each with its own values and with its corrected
+    ones, so both means of a configuration come from one aggregation.  Only
+    the summary files of experiments with a returned row are written in
+    ``out_dir`` (laid out as by ``experiment_summary_export``); an experiment
+    left without a finished configuration gets a file of its header alone.
+    """
+    t = Tables(spark, base_dir)
+    states = S.merge_states(S.reading_states(t.readings), S.correction_states(t.run_corrections))
+    new = S.current_runs(states).select("reading_id", F.struct("time_s", "cpu_delta").alias("new"))
+    runs = (states.where("run is not null").select("reading_id", *[F.col(f"run.{c}") for c in CONFIG_KEYS], "run.iteration",
+                                                   F.struct("run.time_s", "run.cpu_delta").alias("old"), "correction")
+            .withColumn("new", F.when(F.col("correction").isNull(), F.col("old"))))
+    untouched, corrected = runs.where("correction is null"), runs.where("correction is not null").drop("new")
+    runs = untouched.unionByName(corrected.join(new, "reading_id", "left"))
+    probe = t.experiments.where(F.col("source") == "probe")
+    means = materialize(R.restated_stats(runs, probe))
+    changed = means.where("touched and (old_runs is not null or new_runs is not null)").drop("touched")
+
+    named = probe.select("experiment_id", F.concat(minute_stamp("started_at"), F.lit("-results.csv")).alias("file_name"))
+    written = named.join(changed.select("experiment_id").distinct(), "experiment_id", "left_semi")
+    summaries = means.where("new_runs is not null").select(
+        *CONFIG_KEYS, F.col("new_avg_time_s").alias("avg_time_s"), F.col("new_avg_cpu_delta").alias("avg_cpu_delta"))
+    out_dir = (out_dir or work_dir(spark, "restated-summaries")).rstrip("/")
+    RF.write_summary(summaries.join(written, "experiment_id"), out_dir, partition_by=["experiment_id", "file_name"],
+                     earlier="replace parts")
+    for row in written.join(summaries, "experiment_id", "left_anti").toLocalIterator():  # corrections left nothing of these
+        RF.write_summary(summaries.limit(0), f"{out_dir}/experiment_id={row['experiment_id']}/file_name={row['file_name']}")
+    return changed
+
+
+RESTATED_SUMMARIES_SQL = f"""
+WITH merged AS ({CORRECTIONS_MERGE_SQL}),
+old AS (SELECT DISTINCT ON (reading_id) reading_id, experiment_id, upper(trim(scheduler)) AS scheduler, partitions,
+               parallelism, shuffle_partitions, iteration, end_time - start_time AS time_s,
+               end_cpu - start_cpu AS cpu_delta FROM readings WHERE end_time IS NOT NULL),
+new AS (SELECT reading_id, experiment_id, scheduler, partitions, parallelism, shuffle_partitions, iteration, time_s,
+               cpu_delta FROM merged WHERE time_s IS NOT NULL),
+touched AS (SELECT DISTINCT coalesce(o.experiment_id, n.experiment_id) AS e, coalesce(o.scheduler, n.scheduler) AS s,
+                   coalesce(o.partitions, n.partitions) AS p, coalesce(o.parallelism, n.parallelism) AS l,
+                   coalesce(o.shuffle_partitions, n.shuffle_partitions) AS f
+            FROM old o FULL JOIN new n USING (reading_id)
+            WHERE (o.experiment_id IS NULL) OR (n.experiment_id IS NULL) OR o.time_s IS DISTINCT FROM n.time_s
+               OR o.cpu_delta IS DISTINCT FROM n.cpu_delta),
+sides AS (SELECT 'old' AS side, * FROM old UNION ALL SELECT 'new', * FROM new),
+means AS (SELECT side, experiment_id, scheduler, partitions, parallelism, shuffle_partitions, count(*) AS runs,
+                 avg(time_s) AS avg_time_s, avg(cpu_delta) AS avg_cpu_delta
+          FROM sides JOIN experiments x USING (experiment_id) WHERE x.source = 'probe'
+          GROUP BY side, experiment_id, scheduler, partitions, parallelism, shuffle_partitions, x.iterations
+          HAVING x.iterations IS NULL
+              OR count(DISTINCT iteration) FILTER (WHERE iteration BETWEEN 1 AND x.iterations) = x.iterations)
+SELECT e AS experiment_id, s AS scheduler, p AS partitions, l AS parallelism, f AS shuffle_partitions,
+       o.runs AS old_runs, o.avg_time_s AS old_avg_time_s, o.avg_cpu_delta AS old_avg_cpu_delta,
+       n.runs AS new_runs, n.avg_time_s AS new_avg_time_s, n.avg_cpu_delta AS new_avg_cpu_delta
+FROM touched
+LEFT JOIN (SELECT * FROM means WHERE side = 'old') o ON o.experiment_id = e AND o.scheduler IS NOT DISTINCT FROM s
+     AND o.partitions = p AND o.parallelism = l AND o.shuffle_partitions = f
+LEFT JOIN (SELECT * FROM means WHERE side = 'new') n ON n.experiment_id = e AND n.scheduler IS NOT DISTINCT FROM s
+     AND n.partitions = p AND n.parallelism = l AND n.shuffle_partitions = f
+WHERE o.runs IS NOT NULL OR n.runs IS NOT NULL
+"""
+
+
 EXPERIMENT_SUMMARY_EXPORT_SQL = "WITH " + CONFIG_STATS_CTE + """
 SELECT fm.experiment_id, strftime(x.started_at, '%Y-%m-%d-%H_%M') || '-results.csv' AS file_name, fm.scheduler,
        fm.partitions, fm.parallelism, fm.shuffle_partitions, fm.avg_time_s, fm.avg_cpu_delta, fm.runs
@@ -113,7 +180,7 @@ def result_file_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 # Raw-file lines classified in SQL: layout from line 1, then field count, then values.
-_CLASSIFIED_LINES_CTE = r"""
+CLASSIFIED_LINES_CTE = r"""
 l AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, regexp_replace(line, '\r$', '') AS text
       FROM log_lines),
 h AS (SELECT file_name, CASE text
@@ -153,9 +220,9 @@ good AS (SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
                 CASE WHEN layout <> 'timing' THEN CAST(f[7] AS DOUBLE) END AS cpu_delta
          FROM classified WHERE status = 'good')"""
 
-RESULT_FILE_INGEST_SQL = "WITH " + _CLASSIFIED_LINES_CTE + "\nSELECT * FROM good"
+RESULT_FILE_INGEST_SQL = "WITH " + CLASSIFIED_LINES_CTE + "\nSELECT * FROM good"
 
-RESULT_FILE_QUARANTINE_SQL = "WITH " + _CLASSIFIED_LINES_CTE + """
+RESULT_FILE_QUARANTINE_SQL = "WITH " + CLASSIFIED_LINES_CTE + """
 SELECT file_name, CAST(line_no AS INTEGER) AS line_no, text AS line, status AS reason
 FROM classified WHERE status NOT IN ('good', 'empty', 'header')
 """
@@ -180,7 +247,7 @@ sg AS (SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
 
 SUMMARY_FILE_INGEST_SQL = "WITH " + _SUMMARY_LINES_CTE + "\nSELECT * FROM sg"
 
-COMBINED_EXPERIMENT_MEANS_SQL = "WITH " + RUN_LOG_CTE + "," + _CLASSIFIED_LINES_CTE + "," + _SUMMARY_LINES_CTE + """
+COMBINED_EXPERIMENT_MEANS_SQL = "WITH " + RUN_LOG_CTE + "," + CLASSIFIED_LINES_CTE + "," + _SUMMARY_LINES_CTE + """
 SELECT 'probe' AS source, experiment_id, scheduler, partitions, parallelism, shuffle_partitions,
        avg(time_s) AS avg_time_s, count(*) AS n FROM runs GROUP BY ALL
 UNION ALL

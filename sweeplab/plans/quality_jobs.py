@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from sweeplab.functions.columns import SETTING_KEYS, norm_action
 from sweeplab.operators import quality as Q
+from sweeplab.operators import run_states as S
 from sweeplab.operators import runlog as R
 from sweeplab.operators.ordered import ranged_frame, scan
 from sweeplab.plans.grid_jobs import RUN_LOG_CTE
-from sweeplab.session import work_dir
+from sweeplab.session import materialize, work_dir
 from sweeplab.sources.tables import Tables
 from sweeplab.streaming.store import BucketedTable
 
 SOAK_EXPERIMENT = 1
-RUN_TABLE_COLUMNS = ["reading_id", "experiment_id", "scheduler", *SETTING_KEYS, "iteration",
-                     "time_s", "cpu_delta", "memory_kb", "corrected"]
 
 
 def dedup_readings(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
@@ -169,27 +168,23 @@ FROM experiments x LEFT JOIN pe USING (experiment_id) WHERE x.source = 'probe'
 """
 
 
-def base_run_table(readings: DataFrame) -> DataFrame:
-    """The run table corrections apply to: every reading once, crashed runs included."""
-    return (R.run_log(readings, completed_only=False)
-            .select(*RUN_TABLE_COLUMNS[:-1], F.lit(False).alias("corrected")))
-
-
 def corrections_merge(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    """Upsert the latest manual corrections into the stored run table.
+    """Upsert readings and the latest manual corrections into the stored run table.
 
-    ``store`` holds the run table; the first run creates it from the readings.
-    Only buckets with corrected readings are rewritten, and merging the same
-    corrections again leaves the table unchanged.
+    ``store`` keeps each reading's own values beside the correction that
+    counts.  A later call adds new readings and applies newer corrections, so
+    a deleted run returns when a newer update says so, and a replaced
+    correction leaves no trace.  Only buckets with changed runs are written,
+    and merging the same data again writes nothing.
     """
     t = Tables(spark, base_dir)
-    runs = BucketedTable(spark, store or work_dir(spark, "run-table"), ["reading_id"])
-    if not runs.exists():
-        runs.upsert(base_run_table(t.readings).select(*RUN_TABLE_COLUMNS))
-    latest = Q.latest_corrections(t.run_corrections)
-    touched = runs.read().join(latest, "reading_id", "left_semi")
-    runs.upsert(Q.apply_corrections(touched, latest).select(*RUN_TABLE_COLUMNS), affected=touched)
-    return runs.read()
+    news = [S.reading_states(t.readings), S.correction_states(t.run_corrections)]
+    table = BucketedTable(spark, store or work_dir(spark, "run-table"), ["reading_id"])
+    if table.exists():
+        table.upsert(materialize(S.changed_states(table.read(), *news)))
+    else:
+        table.upsert(S.merge_states(*news))
+    return S.current_runs(table.read())
 
 
 CORRECTIONS_MERGE_SQL = """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweeplab.operators import workload as W
+from sweeplab.session import materialize
 from sweeplab.sources import generated as G
 from sweeplab.sources.generated import literal_table
 from sweeplab.sources.tables import read_table
@@ -45,8 +46,11 @@ def with_shuffle_width(spark: SparkSession, base_dir: str, width: int = 51) -> D
 
 
 def collect_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The scaled key count whose every row the caller receives (see ``deliver_rows``)."""
-    return W.scaled_key_count(read_table(spark, base_dir, "workload_rows"))
+    """The scaled key count, stored, after every row of it was delivered to the calling program."""
+    counts = materialize(W.scaled_key_count(read_table(spark, base_dir, "workload_rows")))
+    for _ in W.deliver_rows(counts):
+        pass
+    return counts
 
 
 def group_count(spark: SparkSession, base_dir: str) -> DataFrame:

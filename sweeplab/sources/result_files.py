@@ -68,35 +68,47 @@ def _csv_columns(df: DataFrame, layout: str) -> list:
     return [F.col(HEADER_COLUMNS[h][0]).cast(HEADER_COLUMNS[h][1]).alias(h) for h in layout_headers(layout)]
 
 
-def csv_writer(df: DataFrame, layout: str, partition_by: Sequence[str] = ()):
-    """A configured writer: layout header, CRLF line ends, replace earlier output.
-
-    Replacing earlier output at the caller's path is the purpose of these
-    sinks (a sweep's result file is rewritten, never appended to).  With
-    ``partition_by`` only the folders of the partitions in ``df`` are replaced,
-    and rows are first brought together by partition, so that the number of
-    files follows the amount of data rather than tasks times partitions.
+def _only_results(spark: SparkSession, path: str, partition: str) -> None:
+    """Refuse to replace a folder that holds anything but earlier output."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    if other := [n for n in names if not n.startswith((f"{partition}=", "_", "."))]:
+        raise ValueError(f"{path} holds more than earlier results: {sorted(other)[:3]}")
+
+
+def csv_writer(df: DataFrame, layout: str, path: str, partition_by: Sequence[str] = (), earlier: str = "replace"):
+    """A configured writer: layout header and CRLF line ends.
+
+    ``earlier`` says what becomes of output that is already there: "replace"
+    puts the new output in its place, "keep" adds to it, and "replace parts"
+    replaces only the folders of the partitions in ``df``.  With
+    ``partition_by`` rows are first brought together by partition, so that the
+    number of files follows the amount of data rather than tasks times
+    partitions, and a folder with other things in it is never replaced.
     """
     rows = df.select(*_csv_columns(df, layout), *partition_by)
-    if not partition_by:
-        w = rows.write.mode("overwrite")
+    if partition_by:
+        if earlier == "replace":
+            _only_results(df.sparkSession, path, partition_by[0])
+        w = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "dynamic" if earlier == "replace parts" else "static")
     else:
-        w = (rows.hint("rebalance", *partition_by).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
-    return w.option("header", True).option("lineSep", "\r\n")
+        w = rows.write
+    return w.mode("append" if earlier == "keep" else "overwrite").option("header", True).option("lineSep", "\r\n")
 
 
-def write_run_log(runs: DataFrame, path: str, layout: str = "resources",
-                  partition_by: Sequence[str] = ()) -> None:
-    """Write a run log in a raw layout (timing, resources or iterations)."""
+def write_run_log(runs: DataFrame, path: str, layout: str = "resources", partition_by: Sequence[str] = (),
+                  earlier: str = "replace") -> None:
+    """Write a run log in a raw layout (timing, resources or iterations); see ``csv_writer``."""
     if layout not in RAW_LAYOUTS:
         raise ValueError(f"unknown run-log layout {layout!r}; expected one of {RAW_LAYOUTS}")
-    csv_writer(runs, layout, partition_by).csv(path)
+    csv_writer(runs, layout, path, partition_by, earlier).csv(path)
 
 
-def write_summary(summary: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write per-configuration means as the six-column summary layout."""
-    csv_writer(summary, "summary", partition_by).csv(path)
+def write_summary(summary: DataFrame, path: str, partition_by: Sequence[str] = (), earlier: str = "replace") -> None:
+    """Write per-configuration means as the six-column summary layout; see ``csv_writer``."""
+    csv_writer(summary, "summary", path, partition_by, earlier).csv(path)
 
 
 def read_results(spark: SparkSession, paths: str | Sequence[str], layout: str, origin: bool = False) -> DataFrame:

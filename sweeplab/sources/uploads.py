@@ -109,18 +109,20 @@ def header_layout_text() -> Column:
     return expr
 
 
+def raw_values() -> dict[str, Column]:
+    """Typed values of a classified line; only those of good lines mean anything."""
+    return {
+        "experiment_id": experiment_from_path("file_name"), "layout": F.col("layout"), "scheduler": F.upper(_field(0)),
+        "partitions": _field(1).try_cast("int"), "parallelism": _field(2).try_cast("int"),
+        "shuffle_partitions": _field(3).try_cast("int"), "iteration": _layout_value("iteration", "int"),
+        "time_s": _layout_value("time_s", "double"), "memory_kb": _layout_value("memory_kb", "bigint"),
+        "cpu_delta": _layout_value("cpu_delta", "double")}
+
+
 def typed_raw_rows(classified: DataFrame) -> DataFrame:
     """Good lines of raw result files as typed run rows."""
-    good = classified.where(F.col("status") == "good")
-    return good.select(
-        "file_name", F.col("line_no").cast("int"), experiment_from_path("file_name").alias("experiment_id"),
-        "layout", F.upper(_field(0)).alias("scheduler"),
-        _field(1).try_cast("int").alias("partitions"), _field(2).try_cast("int").alias("parallelism"),
-        _field(3).try_cast("int").alias("shuffle_partitions"),
-        _layout_value("iteration", "int").alias("iteration"),
-        _layout_value("time_s", "double").alias("time_s"),
-        _layout_value("memory_kb", "bigint").alias("memory_kb"),
-        _layout_value("cpu_delta", "double").alias("cpu_delta"))
+    return classified.where(F.col("status") == "good").select(
+        "file_name", F.col("line_no").cast("int"), *[value.alias(name) for name, value in raw_values().items()])
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:

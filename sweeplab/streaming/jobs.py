@@ -10,17 +10,20 @@ upserts that give the same table when a batch is replayed.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sweeplab.functions.columns import CONFIG_KEYS, SETTING_KEYS, epoch_to_ntz, hour_start, norm_scheduler
 from sweeplab.operators import quality as Q
+from sweeplab.operators import run_states as S
 from sweeplab.operators.ordered import null_safe_join, trailing_mean
 from sweeplab.operators.stats import first_k_per_group
 from sweeplab.plans.files_jobs import RESULT_FILE_INGEST_SQL
 from sweeplab.plans.grid_jobs import RUN_LOG_CTE
-from sweeplab.plans.quality_jobs import CORRECTIONS_MERGE_SQL, RUN_TABLE_COLUMNS, base_run_table
+from sweeplab.plans.quality_jobs import CORRECTIONS_MERGE_SQL
 from sweeplab.session import materialize, work_dir
 from sweeplab.sources import uploads as U
 from sweeplab.sources.tables import read_table, table_path
@@ -56,7 +59,8 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until the query ends, and raise what made it fail."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -90,15 +94,26 @@ def stream_run_log(spark: SparkSession, base_dir: str, root: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The deduplicated run log, built by a restartable streaming query."""
     table, ck = _paths(spark, "stream-run-log", root)
-    _run(run_log_query(table_stream(spark, base_dir, "readings", max_files_per_trigger), table, ck))
+    run_to_end(run_log_query(table_stream(spark, base_dir, "readings", max_files_per_trigger), table, ck))
     return spark.read.parquet(table)
 
 
 # --- aggregates kept up to date --------------------------------------------------------------
 
+@contextmanager
+def computed_once(batch: DataFrame):
+    """Keep a batch's rows while it is looked at several times, so that its plan runs once."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def _upsert_sink(store: BucketedTable):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch)
+        with computed_once(batch):
+            store.upsert(batch)
     return sink
 
 
@@ -116,7 +131,7 @@ def stream_config_means(spark: SparkSession, base_dir: str, root: str | None = N
     """Mean time and CPU change per configuration, maintained as readings stream in."""
     table, ck = _paths(spark, "stream-config-means", root)
     store = BucketedTable(spark, table, CONFIG_KEYS)
-    _run(config_means_query(table_stream(spark, base_dir, "readings", max_files_per_trigger), store, ck))
+    run_to_end(config_means_query(table_stream(spark, base_dir, "readings", max_files_per_trigger), store, ck))
     return store.read()
 
 
@@ -136,7 +151,7 @@ def stream_hourly_runs(spark: SparkSession, base_dir: str, root: str | None = No
     """Runs, completions and mean time per scheduler in hourly event-time windows."""
     table, ck = _paths(spark, "stream-hourly-runs", root)
     store = BucketedTable(spark, table, ["window_start", "scheduler"])
-    _run(hourly_runs_query(table_stream(spark, base_dir, "readings", max_files_per_trigger), store, ck))
+    run_to_end(hourly_runs_query(table_stream(spark, base_dir, "readings", max_files_per_trigger), store, ck))
     return store.read()
 
 
@@ -155,7 +170,7 @@ def stream_arrival_lag(spark: SparkSession, base_dir: str, root: str | None = No
     """Per arrival hour: readings delivered, how many came more than an hour late, largest lag."""
     table, ck = _paths(spark, "stream-arrival-lag", root)
     store = BucketedTable(spark, table, ["hour_start"])
-    _run(arrival_lag_query(table_stream(spark, base_dir, "readings", max_files_per_trigger), store, ck))
+    run_to_end(arrival_lag_query(table_stream(spark, base_dir, "readings", max_files_per_trigger), store, ck))
     return store.read()
 
 
@@ -213,7 +228,7 @@ def stream_soak_slow_runs(spark: SparkSession, base_dir: str, root: str | None =
     root = root or work_dir(spark, "stream-soak-slow-runs")
     runs = BucketedTable(spark, root + "/runs", ["reading_id"], bucket_keys=SOAK_CONFIG)
     alerts = BucketedTable(spark, root + "/alerts", ["reading_id"], bucket_keys=SOAK_CONFIG)
-    _run(soak_slow_runs_query(table_stream(spark, base_dir, "readings", max_files_per_trigger), runs, alerts,
+    run_to_end(soak_slow_runs_query(table_stream(spark, base_dir, "readings", max_files_per_trigger), runs, alerts,
                               root + "/checkpoint"))
     if not alerts.exists():
         return slow_runs(spark.createDataFrame([], "reading_id bigint, scheduler string, partitions int, "
@@ -224,56 +239,30 @@ def stream_soak_slow_runs(spark: SparkSession, base_dir: str, root: str | None =
 
 # --- corrections ----------------------------------------------------------------------------------
 
-def corrections_query(corrections: DataFrame, base: BucketedTable, latest: BucketedTable,
-                      merged: BucketedTable, checkpoint: str) -> StreamingQuery:
-    """Upsert each batch of corrections into the stored run table.
+def corrections_query(corrections: DataFrame, runs: BucketedTable, checkpoint: str) -> StreamingQuery:
+    """Upsert each batch of corrections into the stored states of readings.
 
-    The winning correction per reading is kept in its own table and merged
-    with each batch by (corrected_at, correction_id), so a late, older
-    correction never overrides a newer one and a replayed batch changes
-    nothing.
+    A state keeps the latest of all corrections it has met, so a late, older
+    one never overrides a newer one, and a replayed batch changes nothing.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("reading_id").distinct()
-        if ids.isEmpty():
-            return
-        previous = None
-        if latest.exists():
-            previous = latest.read().join(ids, "reading_id", "left_semi")
-        candidates = Q.latest_corrections(batch)
-        if previous is not None:
-            candidates = Q.latest_corrections(_as_corrections(previous).unionByName(_as_corrections(candidates)))
-        # Stored once: the upsert below replaces the files ``previous`` was read from.
-        candidates = materialize(candidates)
-        latest.upsert(candidates, affected=ids)
-        rows = base.read().join(ids, "reading_id", "left_semi")
-        merged.upsert(Q.apply_corrections(rows, candidates).select(*RUN_TABLE_COLUMNS), affected=ids)
+        with computed_once(S.correction_states(batch)) as news:
+            runs.upsert(S.merge_states(runs.matching(news), news), affected=news)
 
     return (corrections.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .foreachBatch(apply).trigger(availableNow=True).start())
 
 
-def _as_corrections(latest_rows: DataFrame) -> DataFrame:
-    """Winning-correction rows back in the shape of run_corrections."""
-    return latest_rows.select("reading_id", "correction_id", "action", F.col("c_time_s").alias("time_s"),
-                              F.col("c_cpu_delta").alias("cpu_delta"), F.col("c_memory_kb").alias("memory_kb"),
-                              "corrected_at")
-
-
 def stream_corrections_merge(spark: SparkSession, base_dir: str, root: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The run table with streamed corrections applied; equal to merging them all at once."""
-    root = root or work_dir(spark, "stream-corrections-merge")
-    base = BucketedTable(spark, root + "/base", ["reading_id"])
-    latest = BucketedTable(spark, root + "/latest", ["reading_id"])
-    merged = BucketedTable(spark, root + "/runs", ["reading_id"])
-    if not base.exists():
-        base.upsert(base_run_table(read_table(spark, base_dir, "readings")).select(*RUN_TABLE_COLUMNS))
-    if not merged.exists():  # also after a stop between the two writes
-        merged.upsert(base.read())
-    stream = table_stream(spark, base_dir, "run_corrections", max_files_per_trigger)
-    _run(corrections_query(stream, base, latest, merged, root + "/checkpoint"))
-    return merged.read()
+    table, checkpoint = _paths(spark, "stream-corrections-merge", root)
+    runs = BucketedTable(spark, table, ["reading_id"])
+    if not runs.exists():
+        readings = S.reading_states(read_table(spark, base_dir, "readings"))
+        runs.upsert(S.merge_states(readings, S.correction_states(read_table(spark, base_dir, "run_corrections").limit(0))))
+    run_to_end(corrections_query(table_stream(spark, base_dir, "run_corrections", max_files_per_trigger), runs, checkpoint))
+    return S.current_runs(runs.read())
 
 
 # --- uploaded files -------------------------------------------------------------------------------
@@ -311,7 +300,7 @@ def stream_result_file_ingest(spark: SparkSession, base_dir: str, root: str | No
     runs = BucketedTable(spark, root + "/runs", ["file_name"])
     quarantine = BucketedTable(spark, root + "/quarantine", ["file_name"])
     stream = table_stream(spark, base_dir, "log_lines", max_files_per_trigger)
-    _run(file_ingest_query(stream, stored, runs, quarantine, root + "/checkpoint"))
+    run_to_end(file_ingest_query(stream, stored, runs, quarantine, root + "/checkpoint"))
     if not runs.exists():
         return U.typed_raw_rows(U.classify_raw_lines(read_table(spark, base_dir, "log_lines").limit(0)))
     return runs.read()

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
 from sweeplab.operators.stats import sigma_clip
 from sweeplab.operators.workload import approx_heavy_keys
-from sweeplab.plans import quality_jobs, runlog_jobs, stats_jobs
+from sweeplab.plans import grid_jobs, quality_jobs, runlog_jobs, stats_jobs
 from sweeplab.sources.uploads import classify_raw_lines
-from sweeplab.streaming import jobs as streaming_jobs
 from sweeplab.streaming.store import BucketedTable
 
 READING = ("reading_id bigint, experiment_id bigint, scheduler string, partitions int, parallelism int, "
@@ -80,14 +80,75 @@ def test_merging_corrections_again_changes_nothing(spark, small_dir, scratch_dir
     assert first and first == again
 
 
-def test_correction_stream_recovers_from_a_stop_between_its_first_tables(spark, small_dir, scratch_dir):
-    root = os.path.join(scratch_dir, "job")
-    readings = spark.read.parquet(os.path.join(small_dir, "readings.parquet"))
-    BucketedTable(spark, root + "/base", ["reading_id"]).upsert(quality_jobs.base_run_table(readings))
-    readings.limit(0).write.parquet(root + "/runs")  # the second table was begun but not completed
-    got = streaming_jobs.stream_corrections_merge(spark, small_dir, root=root).select("reading_id").collect()
-    want = quality_jobs.corrections_merge(spark, small_dir).select("reading_id").collect()
-    assert sorted(got) == sorted(want)
+CORRECTION = ("correction_id bigint, reading_id bigint, action string, time_s double, cpu_delta double, "
+              "memory_kb bigint, corrected_at timestamp_ntz, reason string")
+
+
+def correction(number: int, reading_id: int, action: str, time_s: float | None, day: int) -> tuple:
+    return (number, reading_id, action, time_s, None, None, dt.datetime(2025, 3, day), None)
+
+
+def test_newer_corrections_and_readings_reach_an_existing_store(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "runs")
+    readings = [reading(1, 5, START, START + 10), reading(2, 5, START, START + 9)]
+    corrections = [correction(1, 1, "update", 5.0, 1), correction(2, 2, "delete", None, 1)]
+
+    def merged() -> dict:
+        folder = tempfile.mkdtemp(dir=scratch_dir)
+        store(spark, folder, readings=spark.createDataFrame(readings, READING),
+              run_corrections=spark.createDataFrame(corrections, CORRECTION))
+        return {r.reading_id: (r.time_s, r.corrected) for r in quality_jobs.corrections_merge(spark, folder, path).collect()}
+
+    assert merged() == {1: (5.0, True)}
+    # The first correction is replaced by one that corrects something else, the deleted run comes back, one is new.
+    corrections += [correction(3, 1, "update", None, 2), correction(4, 2, "Update", 8.0, 2)]
+    readings.append(reading(3, 5, START, START + 10))
+    assert merged() == {1: (10.0, True), 2: (8.0, True), 3: (10.0, False)}
+    versions = BucketedTable(spark, path, ["reading_id"]).version_numbers()
+    assert merged() == {1: (10.0, True), 2: (8.0, True), 3: (10.0, False)}
+    assert BucketedTable(spark, path, ["reading_id"]).version_numbers() == versions
+
+
+# Experiment 1 plans two iterations of each configuration, 2 any number; FAIR, 1, 1, 1 of experiment 1 has one.
+SWEEP_RUNS = [(1, 1, "FIFO", 1, 1, 10.0), (2, 1, " fifo", 1, 2, 20.0), (3, 1, "Fair", 1, 1, 5.0), (4, 1, "FAIR", 2, 1, 7.0),
+              (5, 1, "FAIR", 2, 2, 9.0), (6, 1, "FIFO", 2, 1, 6.0), (7, 1, "FIFO", 2, 2, 8.0), (8, 2, None, 1, None, 30.0),
+              (9, 2, "FIFO", 1, None, 40.0), (10, 2, "other", 1, None, 50.0), (11, 1, "FIFO", 2, 2, 13.0)]
+
+
+def store_sweep_runs(spark, folder: str) -> None:
+    rows = [(n, e, s, p, 1, 1, i, START, START + t, None, None, None, None, dt.datetime(2025, 2, 3), "ok")
+            for n, e, s, p, i, t in SWEEP_RUNS]
+    store(spark, folder, readings=spark.createDataFrame(rows, READING),
+          experiments=spark.createDataFrame([(1, 2), (2, None)], "experiment_id bigint, iterations int"))
+
+
+def test_means_mark_unfinished_configurations(spark, scratch_dir):
+    store_sweep_runs(spark, scratch_dir)
+    got = {(r.experiment_id, r.scheduler, r.partitions): (r.runs, r.iterations_done, r.avg_time_s, r.finished)
+           for r in runlog_jobs.config_means(spark, scratch_dir).collect()}
+    assert got == {(1, "FIFO", 1): (2, 2, 15.0, True), (1, "FAIR", 1): (1, 1, 5.0, False), (1, "FAIR", 2): (2, 2, 8.0, True),
+                   (1, "FIFO", 2): (3, 2, 9.0, True), (2, None, 1): (1, 0, 30.0, True), (2, "FIFO", 1): (1, 0, 40.0, True),
+                   (2, "other".upper(), 1): (1, 0, 50.0, True)}
+
+
+def test_schedulers_side_by_side_with_one_side_missing(spark, scratch_dir):
+    store_sweep_runs(spark, scratch_dir)
+    got = {(r.experiment_id, r.partitions): (r.fifo_time_s, r.fair_time_s, r.fair_minus_fifo)
+           for r in runlog_jobs.compare_schedulers(spark, scratch_dir).collect()}
+    assert got == {(1, 1): (15.0, None, None), (1, 2): (9.0, 8.0, -1.0), (2, 1): (40.0, None, None)}
+
+
+def test_runs_in_the_order_of_either_nesting(spark, scratch_dir):
+    store_sweep_runs(spark, scratch_dir)
+    order = lambda **how: [[r.reading_id for r in sorted(runlog_rows, key=lambda r: r.pos) if r.experiment_id == e]
+                           for runlog_rows in [grid_jobs.sweep_order(spark, scratch_dir, **how).collect()] for e in (1, 2)]
+    assert order() == [[1, 2, 3, 6, 7, 11, 4, 5], [9, 10, 8]]
+    assert order(scheduler_first=True) == [[1, 2, 6, 7, 11, 3, 4, 5], [9, 10, 8]]
+
+
+def test_no_clusters_without_cpu_readings(spark, scratch_dir):
+    store_sweep_runs(spark, scratch_dir)
+    assert stats_jobs.config_clusters(spark, scratch_dir).collect() == []
 
 
 def test_variance_shares_of_complete_grids_only(spark, scratch_dir):

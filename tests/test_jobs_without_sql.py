@@ -183,6 +183,24 @@ def test_bootstrap_interval_brackets_mean(spark, small_dir):
     assert all(r.replicates == 200 for r in large)
 
 
+def test_bootstrap_interval_equals_a_resampled_one(spark, scratch_dir):
+    import datetime as dt
+    # Made-up runs of one configuration with a few slow ones, and a configuration with a single run.
+    times = np.random.default_rng(1).exponential(5, 400) + 20
+    rows = [(i, 5, None, 1 + (i == 400), 1, 1, i, 0.0, float(t), None, None, None, None, dt.datetime(2025, 2, 3), "ok")
+            for i, t in enumerate([*times, 7.0])]
+    schema = ("reading_id bigint, experiment_id bigint, scheduler string, partitions int, parallelism int, "
+              "shuffle_partitions int, iteration int, start_time double, end_time double, start_memory bigint, "
+              "end_memory bigint, start_cpu double, end_cpu double, logged_at timestamp_ntz, message string")
+    spark.createDataFrame(rows, schema).repartition(7).write.parquet(os.path.join(scratch_dir, "readings.parquet"))
+    found = {r.partitions: r for r in SJ.bootstrap_mean_ci(spark, scratch_dir, replicates=2000).collect()}
+    drawn = np.random.default_rng(2).choice(times, (4000, 400)).mean(axis=1)
+    low, high = np.quantile(drawn, [0.025, 0.975])
+    assert found[1].runs == 400 and found[1].avg_time_s == pytest.approx(times.mean())
+    assert found[1].ci_low_s == pytest.approx(low, abs=0.06) and found[1].ci_high_s == pytest.approx(high, abs=0.06)
+    assert (found[2].ci_low_s, found[2].ci_high_s) == (7.0, 7.0) and found[2].replicates < 2000
+
+
 def test_config_clusters_cover_every_configuration(spark, small_dir):
     rows = SJ.config_clusters(spark, small_dir, k=3).collect()
     assert rows and {r.cluster for r in rows} <= {0, 1, 2}

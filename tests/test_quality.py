@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from sweeplab.operators import quality as Q
+from sweeplab.operators import run_states as S
 from sweeplab.operators import runlog as R
 
 READING_SCHEMA = ("reading_id bigint, experiment_id bigint, scheduler string, partitions int, parallelism int, "
@@ -35,10 +36,13 @@ def test_invalid_reason_order(spark):
     assert out == {1: None, 2: "crashed", 3: "bad_setting", 4: "unknown_experiment"}
 
 
-def test_corrections_latest_wins_and_merge_is_idempotent(spark):
-    runs = R.run_log(_readings(spark), completed_only=False).withColumn("corrected", __import__(
-        "pyspark.sql.functions", fromlist=["lit"]).lit(False))
-    c = spark.createDataFrame([
+CORRECTION_SCHEMA = ("correction_id bigint, reading_id bigint, action string, time_s double, cpu_delta double, "
+                     "memory_kb bigint, corrected_at timestamp_ntz")
+
+
+def test_latest_correction_counts_in_any_order(spark):
+    readings = S.reading_states(_readings(spark))
+    corrections = S.correction_states(spark.createDataFrame([
         (1, 1, "update", 30.0, None, None, dt.datetime(2025, 3, 2)),
         (2, 1, "Delete ", None, None, None, dt.datetime(2025, 3, 3)),
         (3, 1, "UPDATE", 99.0, 1.0, 5, dt.datetime(2025, 3, 1)),   # older: loses
@@ -46,15 +50,12 @@ def test_corrections_latest_wins_and_merge_is_idempotent(spark):
         (5, 3, "update", 22.0, None, None, dt.datetime(2025, 3, 2)),  # same time, greater id wins
         (6, 2, "delete", None, None, None, dt.datetime(2025, 3, 2)),
         (7, 77, "update", 1.0, None, None, dt.datetime(2025, 3, 2)),  # unknown reading: ignored
-    ], "correction_id bigint, reading_id bigint, action string, time_s double, cpu_delta double, "
-       "memory_kb bigint, corrected_at timestamp_ntz")
-    latest = Q.latest_corrections(c)
-    merged = Q.apply_corrections(runs, latest)
-    got = {r.reading_id: (r.time_s, r.cpu_delta, r.corrected) for r in merged.collect()}
-    assert set(got) == {3, 4}
-    assert got[3][0] == 22.0 and got[3][2] is True and got[3][1] == 115.0
-    again = {r.reading_id: (r.time_s, r.cpu_delta, r.corrected) for r in Q.apply_corrections(merged, latest).collect()}
-    assert again == got
+    ], CORRECTION_SCHEMA))
+    first, last = corrections.where("reading_id = 1"), corrections.where("reading_id <> 1")
+    for states in (S.merge_states(readings, corrections), S.merge_states(S.merge_states(readings, last), first)):
+        got = {r.reading_id: (r.time_s, r.cpu_delta, r.corrected) for r in S.current_runs(states).collect()}
+        assert got == {3: (22.0, 115.0, True), 4: (-10.0, None, False)}
+        assert S.changed_states(states, readings, corrections).collect() == []
 
 
 def test_report_lines_forms(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -93,6 +94,59 @@ def test_summary_and_raw_log_share_the_experiment_folder(spark, small_dir, scrat
             assert len([f for f in os.listdir(os.path.join(folder, part)) if f.endswith(".csv")]) == 1
 
 
+def test_exports_leave_nothing_of_experiments_that_lost_their_runs(spark, small_dir, scratch_dir):
+    fewer, first = os.path.join(scratch_dir, "fewer"), os.path.join(scratch_dir, "first")
+    for name in ("experiments", "readings"):
+        table = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        table.write.parquet(os.path.join(first, f"{name}.parquet"))
+        table.where("experiment_id > 1").write.parquet(os.path.join(fewer, f"{name}.parquet"))
+    for job, folders in ((FJ.run_log_export, RF.RAW_LAYOUTS), (FJ.experiment_summary_export, [""])):
+        out = os.path.join(scratch_dir, job.__name__)
+        job(spark, first, out)
+        held = lambda: {f for layout in folders for f in os.listdir(os.path.join(out, layout))}
+        assert "experiment_id=1" in held()
+        job(spark, fewer, out)
+        assert "experiment_id=1" not in held() and len(held()) > 2
+
+
+def test_export_replaces_no_folder_with_other_things(spark, small_dir, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "thesis"))
+    with pytest.raises(ValueError, match="thesis"):
+        FJ.experiment_summary_export(spark, small_dir, scratch_dir)
+    assert os.listdir(scratch_dir) == ["thesis"]
+
+
+def test_only_restated_summaries_are_written_anew(spark, scratch_dir):
+    # Three sweeps of two runs each. A correction changes one of 1, repeats a value of 2, and deletes all of 3.
+    at = dt.datetime(2025, 2, 3, 4, 5)
+    readings = [(10 * e + i, e, "FIFO", 1, 1, 1, None, 0.0, 10.0 * i, None, None, None, None, at, "ok")
+                for e in (1, 2, 3) for i in (1, 2)]
+    changes = [(11, "update", 30.0), (21, "update", 10.0), (31, "delete", None), (32, "DELETE", None)]
+    tables = {
+        "readings": spark.createDataFrame(readings, "reading_id long, experiment_id long, scheduler string, partitions int, "
+            "parallelism int, shuffle_partitions int, iteration int, start_time double, end_time double, start_memory long, "
+            "end_memory long, start_cpu double, end_cpu double, logged_at timestamp_ntz, message string"),
+        "run_corrections": spark.createDataFrame([(i, r, a, t, None, None, at, None) for i, (r, a, t) in enumerate(changes)],
+            "correction_id long, reading_id long, action string, time_s double, cpu_delta double, memory_kb long, "
+            "corrected_at timestamp_ntz, reason string"),
+        "experiments": spark.createDataFrame([(e, "probe", None, at, "timing") for e in (1, 2, 3)],
+            "experiment_id long, source string, iterations int, started_at timestamp_ntz, layout string")}
+    for name, table in tables.items():
+        table.write.parquet(os.path.join(scratch_dir, "tables", f"{name}.parquet"))
+    out = os.path.join(scratch_dir, "out")
+    FJ.experiment_summary_export(spark, os.path.join(scratch_dir, "tables"), out)
+    files = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{out}/*/*/part-*")}
+    before = files()
+    rows = FJ.restated_summaries(spark, os.path.join(scratch_dir, "tables"), out).collect()
+    assert sorted((r.experiment_id, r.old_runs, r.old_avg_time_s, r.new_runs, r.new_avg_time_s) for r in rows) == [
+        (1, 2, 15.0, 2, 25.0), (3, 2, 15.0, None, None)]
+    changed = {f for f, t in {**before, **files()}.items() if before.get(f) != files().get(f)}
+    assert {f.split("experiment_id=")[1][0] for f in changed} == {"1", "3"} and not any("raw" in f for f in changed)
+    summary = lambda e: f"{out}/experiment_id={e}/file_name=2025-02-03-04_05-results.csv"
+    assert [r.avg_time_s for r in RF.read_results(spark, summary(1), "summary").collect()] == [25.0]
+    assert RF.read_results(spark, summary(3), "summary").collect() == []
+
+
 def test_files_of_several_sweeps_stay_apart(spark, scratch_dir):
     # Two sweeps started in the same minute, a third later; all ran FIFO, 1, 1, 1.
     rows = [(7, "2024-05-04-16_54", 1, 10.0, None), (7, "2024-05-04-16_54", 2, 20.0, 4.0),

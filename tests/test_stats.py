@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sweeplab.functions.stats_math import student_t_two_sided
 from sweeplab.operators import stats as S
-from sweeplab.plans.stats_jobs import poisson_weight
+from sweeplab.plans.stats_jobs import poisson_events, uniform_draws
 
 
 def _runs(spark):
@@ -100,8 +100,14 @@ def test_first_k_per_group_counts(spark):
     assert counts == {"hot": 3, "even": 3, "one": 1, None: 2}
 
 
-def test_poisson_weights_have_no_cap(spark):
-    draws = [(0.0, 0), (0.36, 0), (0.37, 1), (0.99999, 8), (1 - 1e-6, 9), (1 - 1e-9, 11)]
-    rows = spark.createDataFrame(draws, "u double, events int").select("events", poisson_weight(F.col("u")).alias("w"))
-    assert all(r["w"] == r["events"] for r in rows.collect())
-    assert spark.range(1).select(poisson_weight(F.lit(1 - 2.0 ** -53))).first()[0] > 15
+def test_poisson_events_have_no_cap():
+    draws = {0.0: 0, 0.36: 0, 0.37: 1, 0.99999: 8, 1 - 1e-6: 9, 1 - 1e-9: 11}
+    assert poisson_events(np.array(list(draws))).tolist() == list(draws.values())
+    assert poisson_events(np.array([1 - 2.0 ** -53]))[0] > 15
+
+
+def test_draws_are_uniform_and_repeatable():
+    draws = uniform_draws(np.arange(5000), 40, seed=7)
+    assert (draws == uniform_draws(np.arange(5000), 40, seed=7)).all() and (draws >= 0).all() and (draws < 1).all()
+    assert abs(poisson_events(draws).mean() - 1) < 0.01 and abs(np.corrcoef(draws[:, 0], draws[:, 1])[0, 1]) < 0.05
+    assert (draws[:, :5] != uniform_draws(np.arange(5000), 5, seed=8)).all()

@@ -29,3 +29,43 @@ def test_upsert_replaces_deletes_and_replays(spark, scratch_dir):
     table.upsert(spark.createDataFrame([(3, 30.0), (25, 2.5)], SCHEMA))
     again = {r.reading_id: r.time_s for r in table.read().collect()}
     assert len(again) == len(left | {3, 25}) and again[3] == 30.0
+
+
+def test_a_stop_before_the_last_step_changes_nothing(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "runs")
+    table = BucketedTable(spark, path, ["reading_id"])
+    first = spark.createDataFrame([(i, float(i)) for i in range(20)], SCHEMA)
+    newer = spark.createDataFrame([(3, 30.0), (25, 2.5)], SCHEMA)
+
+    def stopped(*arguments):
+        raise KeyboardInterrupt
+
+    for rows, wanted in ((first, None), (newer, 20)):
+        with monkeypatch.context() as m:
+            m.setattr(BucketedTable, "_commit", stopped)
+            try:
+                table.upsert(rows)
+            except KeyboardInterrupt:
+                pass
+        again = BucketedTable(spark, path, ["reading_id"])
+        assert again.exists() == (wanted is not None)
+        if wanted:
+            assert again.read().count() == wanted and again.read().where("time_s = 30").count() == 0
+        again.upsert(rows)
+    assert again.read().count() == 21 and again.read().where("time_s = 30").count() == 1
+
+
+def test_buckets_grow_with_the_table_and_old_versions_go(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("sweeplab.streaming.store.BUCKET_BYTES", 2000)
+    table = BucketedTable(spark, os.path.join(scratch_dir, "runs"), ["reading_id"], buckets=2)
+    table.upsert(spark.range(40).selectExpr("id reading_id", "rand() time_s"))
+    few = table.version()["count"]
+    table.upsert(spark.range(20_000).selectExpr("id reading_id", "rand() time_s"))
+    assert table.version()["count"] > 8 * few and table.read().distinct().count() == 20_000
+    for i in range(5):
+        shown = table.read()
+        table.upsert(spark.range(i, i + 1).selectExpr("id reading_id", "-1D time_s"))
+        assert shown.count() == 20_000  # what was read before the change stays readable
+    assert table.read().where("time_s = -1").count() == 5
+    folders = [f for f in os.listdir(table.path) if f.startswith("rows-")]
+    assert len(folders) <= 8
