@@ -30,6 +30,8 @@ from sweeplab.session import materialize
 BITS, SEED = 64, 42
 # Shingles counted at a time, which bounds the memory that a very long text takes.
 CHUNK = 1 << 16
+# About so many variants are made by one task, and so many documents of one fingerprint stay together.
+VARIANTS_A_TASK, DOCUMENTS_TOGETHER = 1 << 22, 1 << 16
 
 
 def fingerprint(text: str | None, width: int) -> int:
@@ -82,7 +84,10 @@ def meetings(keyed: DataFrame) -> DataFrame:
 
 def ball_links(labelled: DataFrame, radius: int) -> DataFrame:
     """Verified links (a, b) between parts of ``labelled`` (fp, part) that are at most 2 * radius bits apart."""
-    variants = labelled.select("fp", "part", F.explode(F.lit(ball(radius))).alias("mask"))
+    masks = ball(radius)
+    # A file's worth of fingerprints in one task would become billions of variants there.
+    tasks = -(-labelled.count() * len(masks) // VARIANTS_A_TASK)
+    variants = labelled.repartition(max(1, tasks)).select("fp", "part", F.explode(F.lit(masks)).alias("mask"))
     return (meetings(variants.select("fp", "part", F.col("fp").bitwiseXOR(F.col("mask")).alias("key"))).distinct()
             .where(F.bit_count(F.col("first").bitwiseXOR(F.col("fp"))) <= 2 * radius)
             .select(F.col("first").alias("a"), F.col("fp").alias("b")))
@@ -110,6 +115,22 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4) -> DataFra
     return links
 
 
+def with_group(marked: DataFrame, groups: DataFrame, copies: DataFrame) -> DataFrame:
+    """``marked`` joined with its row of ``groups`` by fp; documents with a very common one are dealt to several tasks.
+
+    ``copies`` has the number of documents by fp.  At most one fingerprint in
+    ``DOCUMENTS_TOGETHER`` documents is very common, so few are broadcast.
+    """
+    common = copies.where(F.col("copies") > DOCUMENTS_TOGETHER).select(
+        "fp", F.ceil(F.col("copies") / DOCUMENTS_TOGETHER).cast("int").alias("parts"))
+    common = F.broadcast(materialize(common))
+    dealt = (marked.join(common, "fp", "left")
+             .withColumn("part", F.pmod(F.monotonically_increasing_id(), F.coalesce("parts", F.lit(1))).cast("int")).drop("parts"))
+    every = (groups.join(common, "fp", "left")
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).drop("parts"))
+    return dealt.join(every, ["fp", "part"]).drop("part")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:
     """doc_id, fp, component_id of every document, whatever its text.
 
@@ -119,13 +140,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, max_distance: int = 4
     handled as one, so copies cost nothing however many there are.
     """
     marked = materialize(docs.select("doc_id", fingerprint_column("text", width).alias("fp")))
-    distinct = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("smallest")))
+    distinct = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("copies")))
     roots = components(fingerprint_links(distinct.select("fp"), max_distance)).withColumnRenamed("id", "fp")
     linked = distinct.join(roots, "fp")
     smallest = linked.groupBy("root").agg(F.min("smallest").alias("component_id"))
     groups = distinct.join(roots.join(smallest, "root").select("fp", "component_id"), "fp", "left")
-    return (marked.join(groups.select("fp", F.coalesce("component_id", "smallest").alias("component_id")), "fp")
-            .select("doc_id", "fp", "component_id"))
+    groups = groups.select("fp", F.coalesce("component_id", "smallest").alias("component_id"))
+    return with_group(marked, groups, distinct).select("doc_id", "fp", "component_id")
 
 
 def near_duplicates(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:

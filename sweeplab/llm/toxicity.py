@@ -1,16 +1,18 @@
 """Toxicity by a weighted finite-state grammar that scores clauses.
 
-Five small transducers read the words of a clause: insults, threats, their
-target, negation and reported speech.  Composed, they are one machine whose
-final state says how much the insults of the clause count: more when aimed
-at someone, less when negated or only reported; a threat counts only with a
-target.  Insults are word beginnings with weights learned from labelled
-documents, so inflected and compound forms match too, in any language.
+Small transducers read the words of a clause in order: threats and their
+target, whom the clause is aimed at, negation and reported speech.  Composed,
+they are one machine whose state weighs each insult where it stands: less
+after a negation or a report, and the clause counts more when it is aimed at
+someone.  A threat counts only once its target follows.  Insults are word
+beginnings with weights learned from labelled documents, so inflected and
+compound forms match too, in any language.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -24,15 +26,32 @@ from sweeplab.llm.labelled import one_of_each_copy, training_sample
 from sweeplab.llm.logistic import fit_logistic, sigmoid
 from sweeplab.session import materialize
 
-THREATS = ("kill", "hurt", "burn", "shoot", "stab", "destroy", "töten", "umbringen", "verletzen", "tuer", "frapper",
-           "brûler", "matar", "golpear", "quemar")
-TARGETS = ("you", "your", "him", "her", "them", "he", "she", "they", "du", "dich", "euch", "ihr", "toi", "vous",
-           "tu", "te", "usted", "ustedes", "ellos")
-NEGATIONS = ("not", "never", "isn", "aren", "nicht", "kein", "keine", "nie", "pas", "jamais", "nunca", "tampoco")
-REPORTS = ("said", "says", "called", "quoted", "wrote", "sagte", "schrieb", "nannte", "dit", "écrit", "dijo",
-           "escribió", "llamó")
-SYMBOLS = {w: symbol for symbol, words in (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS),
-                                           ("report", REPORTS)) for w in words}
+# What words do in a clause, by language: a text is read by the list whose common words it has most of.
+GRAMMAR_WORDS = {
+    "en": {"threat": "kill hurt burn shoot stab destroy strangle beat",
+           "target": "you your yourself him her them he she they",
+           "negation": "not never no neither nor isn aren wasn weren without cannot",
+           "report": "said says say called calls quoted wrote writes claimed claims",
+           "common": "the and of to is that it with for was are"},
+    "de": {"threat": "töten töte umbringen verletzen erschießen erstechen verbrennen verprügeln",
+           "target": "du dich dir dein deine euch ihr ihn ihm sie er",
+           "negation": "nicht kein keine keinen nie niemals weder ohne",
+           "report": "sagte sagt schrieb schreibt nannte nennt behauptete zitierte",
+           "common": "der die das und ist ein eine den mit von zu"},
+    "fr": {"threat": "tuer tuerai frapper brûler poignarder détruire blesser",
+           "target": "tu toi te vous votre vos ton ta il elle ils elles lui",
+           "negation": "pas ne jamais ni sans aucun aucune",
+           "report": "dit disait écrit écrivait appelé cité affirmé",
+           "common": "le les des et est une du dans que pour au"},
+    "es": {"threat": "matar mataré golpear quemar apuñalar destruir herir",
+           "target": "tú tu te ti usted ustedes él ella ellos ellas vosotros",
+           "negation": "no nunca jamás tampoco ni sin ningún ninguna",
+           "report": "dijo dice escribió escribe llamó citó afirmó",
+           "common": "el los las y es una del que en por con"},
+}
+SYMBOLS = {language: {w: part for part, words in parts.items() if part != "common" for w in words.split()}
+           for language, parts in GRAMMAR_WORDS.items()}
+COMMON = {language: frozenset(parts["common"].split()) for language, parts in GRAMMAR_WORDS.items()}
 WORD_OR_STOP = re.compile(r"[^\W_]+|[.,;:!?\n]")
 STEM_LENGTHS = (3, 8)
 THREAT_WEIGHT = 4.0
@@ -41,38 +60,42 @@ THRESHOLD = 0.7
 
 @dataclass(frozen=True)
 class Transducer:
-    """``moves``: (state, symbol) to the next state, staying without an entry; ``factor``: of final states, else 1."""
+    """``moves``: (state, symbol) to the next state, staying without an entry.
 
-    start: str
+    ``factor`` weighs what is said in a state, ``final`` the whole clause that
+    ends in it; both are 1 without an entry.
+    """
+
+    start: str | tuple
     moves: dict
     factor: dict
+    final: dict
 
 
+# Order counts: only what follows a negation or a report is negated or reported, and a threat comes before its target.
 MACHINES = (
-    Transducer("civil", {("civil", "insult"): "insulting"}, {}),
-    Transducer("calm", {("calm", "threat"): "threatening"}, {}),
-    Transducer("open", {("open", "target"): "aimed"}, {"aimed": 1.25}),
-    Transducer("asserted", {("asserted", "negation"): "negated"}, {"negated": 0.5}),
-    Transducer("direct", {("direct", "report"): "reported"}, {"reported": 0.6}),
+    Transducer("calm", {("calm", "threat"): "threatening", ("threatening", "target"): "threatened"}, {}, {}),
+    Transducer("open", {("open", "target"): "aimed"}, {}, {"aimed": 1.25}),
+    Transducer("asserted", {("asserted", "negation"): "negated"}, {"negated": 0.5}, {}),
+    Transducer("direct", {("direct", "report"): "reported"}, {"reported": 0.6}, {}),
 )
 
 
 def compose(machines=MACHINES) -> Transducer:
-    """One machine that walks all of ``machines`` at once; its factors are the products of theirs."""
-    states = [[m.start, *m.moves.values()] for m in machines]
+    """One machine that walks all of ``machines`` at once; its weights are the products of theirs."""
+    states = list(product(*[dict.fromkeys([m.start, *m.moves.values()]) for m in machines]))
     symbols = {symbol for m in machines for _, symbol in m.moves}
-    moves = {(at, symbol): tuple(m.moves.get((s, symbol), s) for m, s in zip(machines, at))
-             for at in product(*states) for symbol in symbols}
-    factor = {at: float(np.prod([m.factor.get(s, 1.0) for m, s in zip(machines, at)])) for at in product(*states)}
-    return Transducer(tuple(m.start for m in machines), moves, factor)
+    moves = {(at, symbol): tuple(m.moves.get((s, symbol), s) for m, s in zip(machines, at)) for at in states for symbol in symbols}
+    weigh = lambda of: {at: float(np.prod([of(m).get(s, 1.0) for m, s in zip(machines, at)])) for at in states}
+    return Transducer(tuple(m.start for m in machines), moves, weigh(lambda m: m.factor), weigh(lambda m: m.final))
 
 
 class Words(dict):
-    """Symbol and weight of a word, looked up once and then remembered; None for words without a part."""
+    """Symbol and weight of a word in one language, looked up once and then remembered; None for words without a part."""
 
-    def __init__(self, insults: dict[str, float], most: int = 500_000):
+    def __init__(self, insults: dict[str, float], symbols: dict[str, str], most: int = 200_000):
         super().__init__()
-        self.insults, self.most = insults, most
+        self.insults, self.symbols, self.most = insults, symbols, most
 
     def __missing__(self, word: str):
         found = None
@@ -80,7 +103,7 @@ class Words(dict):
             if weight := self.insults.get(word[:n]):
                 found = ("insult", weight)
                 break
-        found = found or (SYMBOLS.get(word) and (SYMBOLS[word], 0.0))
+        found = found or (self.symbols.get(word) and (self.symbols[word], 0.0))
         if len(self) >= self.most:
             self.clear()
         if len(word) <= 40:
@@ -88,22 +111,36 @@ class Words(dict):
         return found
 
 
-def clause_scores(text: str | None, words: Words, grammar: Transducer) -> tuple[int, list[float]]:
+def lexicon(insults: dict[str, float]) -> dict[str, Words]:
+    """The words of every language."""
+    return {language: Words(insults, symbols) for language, symbols in SYMBOLS.items()}
+
+
+def language_of(pieces: list[str]) -> str:
+    """The language whose common words a text has most of; the first in a tie."""
+    counts = Counter(pieces)
+    return max(COMMON, key=lambda language: sum(map(counts.__getitem__, COMMON[language])))
+
+
+def clause_scores(text: str | None, words: dict[str, Words], grammar: Transducer) -> tuple[int, list[float]]:
     """Number of words, and the score of every clause with an insult or an aimed threat."""
-    pieces = WORD_OR_STOP.findall((text or "").lower())
-    scores, state, insults, matched = [], grammar.start, 0.0, False
+    pieces = WORD_OR_STOP.findall((text or "").lower().replace("n't", " not").replace("n’t", " not"))
+    words = words[language_of(pieces)]
+    scores, state, said, threatened = [], grammar.start, 0.0, False
     for piece in [*pieces, "."]:
         if piece in ".,;:!?\n":
-            if matched:
-                threat = THREAT_WEIGHT if "threatening" in state and "aimed" in state else 0.0
-                if insults or threat:
-                    scores.append(grammar.factor[state] * (insults + threat))
-            if state is not grammar.start:
-                state, insults, matched = grammar.start, 0.0, False
+            if said:
+                scores.append(grammar.final[state] * said)
+            if state is not grammar.start or said:
+                state, said, threatened = grammar.start, 0.0, False
         elif part := words[piece]:
-            state = grammar.moves[state, part[0]]
-            insults += part[1]
-            matched = matched or part[0] in ("insult", "threat")
+            symbol, weight = part
+            if symbol == "insult":
+                said += grammar.factor[state] * weight
+            else:
+                state = grammar.moves[state, symbol]
+                if "threatened" in state and not threatened:
+                    said, threatened = said + grammar.factor[state] * THREAT_WEIGHT, True
     return len(pieces), scores
 
 
@@ -113,13 +150,12 @@ def document_features(n_words: int, scores: list[float]) -> list[float]:
     return [1.0, np.log1p(total), np.log1p(100 * total / (n_words + 20)), np.log1p(max(scores, default=0.0))]
 
 
-def learn_insults(texts: DataFrame, least_docs: int = 5, least_log_odds: float = 2.0,
-                  size: int = 5000) -> list[dict[str, float]]:
+def learn_insults(texts: DataFrame, least_docs: int = 5, least_log_odds: float = 2.0) -> list[dict[str, float]]:
     """Word beginnings that mark toxic texts, with their log odds.
 
     Returns three such tables: learned without the texts of fold 0, without
-    those of fold 1, and from all.  Each is taken from the ``size`` word
-    beginnings with the most evidence.
+    those of fold 1, and from all.  What can be learned is bounded by the
+    bounded sample of texts.
     """
     counts = {(r["label"], r["fold"]): r["count"] for r in texts.groupBy("label", "fold").count().collect()}
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
@@ -137,8 +173,7 @@ def learn_insults(texts: DataFrame, least_docs: int = 5, least_log_odds: float =
 
     toxic, clean = F.col("n10") + F.col("n11"), F.col("n00") + F.col("n01")
     odds = weight(toxic, clean, (0, 1), F.log)
-    rows = (stem_counts.where((toxic >= least_docs) & (odds >= least_log_odds))
-            .orderBy((toxic * odds).desc(), "stem").limit(size).collect())
+    rows = stem_counts.where((toxic >= least_docs) & (odds >= least_log_odds)).collect()
     tables = []
     for folds in ((1,), (0,), (0, 1)):
         table = {}
@@ -163,7 +198,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, unseen, training_rows: int
     grammar = compose()
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = [Words(table) for table in others]
+        words = [lexicon(table) for table in others]
         for b in batches:
             yield pd.DataFrame({"label": b["label"].astype("int32"), "x": [
                 document_features(*clause_scores(t, words[fold], grammar)) for t, fold in zip(b["text"], b["fold"])]})
@@ -179,13 +214,14 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, unseen, out: str = "toxici
 
     ``labels`` has doc_id and toxic (0 or 1); rows where ``unseen`` holds are
     not learned from.  Null and empty texts have no clause and score lowest.
+    Repeated rows are scored each; a column named ``out`` is replaced.
     """
     insults, weights = fit_toxicity(docs, labels, unseen, training_rows)
     grammar = compose()
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = Words(insults)
+        words = lexicon(insults)
         for texts in batches:
             x = [document_features(*clause_scores(t, words, grammar)) for t in texts]
             yield pd.Series(sigmoid(np.array(x).reshape(-1, 4) @ weights))
