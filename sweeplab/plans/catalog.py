@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from sweeplab.plans import (comparison_jobs, evidence_jobs, files_jobs, grid_jobs, quality_jobs, runlog_jobs, stats_jobs,
-                            workload_jobs)
+from sweeplab.plans import (comparison_jobs, evidence_jobs, files_jobs, grid_jobs, quality_jobs, runlog_jobs,
+                            sketch_jobs, stats_jobs, workload_jobs)
 from sweeplab.streaming import jobs as streaming_jobs
 from sweeplab.streaming import live_runs
 
@@ -98,6 +98,7 @@ JOBS = {
     "live_run_store": live_runs.live_run_store,
     "config_time_stats": stats_jobs.config_time_stats,
     "approx_time_quantiles": stats_jobs.approx_time_quantiles,
+    "stored_time_sketches": sketch_jobs.stored_time_sketches,
     "sigma_clipped_means": stats_jobs.sigma_clipped_means,
     "run_time_outliers": stats_jobs.run_time_outliers,
     "scheduler_significance": stats_jobs.scheduler_significance,
