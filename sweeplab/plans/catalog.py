@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from sweeplab.plans import (comparison_jobs, evidence_jobs, files_jobs, grid_jobs, quality_jobs, runlog_jobs,
-                            sketch_jobs, stats_jobs, workload_jobs)
+from sweeplab.plans import (comparison_jobs, evidence_jobs, files_jobs, grid_jobs, planning_jobs, quality_jobs,
+                            runlog_jobs, sketch_jobs, stats_jobs, workload_jobs)
 from sweeplab.streaming import jobs as streaming_jobs
 from sweeplab.streaming import live_runs
 
@@ -35,6 +35,8 @@ JOBS = {
     "grid_coverage": grid_jobs.grid_coverage,
     "resume_pending_trials": grid_jobs.resume_pending_trials,
     "interrupted_experiments": grid_jobs.interrupted_experiments,
+    "covering_grid": planning_jobs.covering_grid,
+    "adaptive_trials": planning_jobs.adaptive_trials,
     "elapsed_time": runlog_jobs.elapsed_time,
     "resource_deltas": runlog_jobs.resource_deltas,
     "config_means": runlog_jobs.config_means,
