@@ -5,7 +5,7 @@ from __future__ import annotations
 from sweeplab.plans import (comparison_jobs, evidence_jobs, files_jobs, grid_jobs, planning_jobs, quality_jobs,
                             runlog_jobs, sketch_jobs, stats_jobs, workload_jobs)
 from sweeplab.streaming import jobs as streaming_jobs
-from sweeplab.streaming import live_runs
+from sweeplab.streaming import live_runs, stalls
 
 JOBS = {
     "sweep_key_count_benchmark": workload_jobs.sweep_key_count_benchmark,
@@ -98,6 +98,7 @@ JOBS = {
     "stream_result_file_ingest": streaming_jobs.stream_result_file_ingest,
     "stream_arrival_lag": streaming_jobs.stream_arrival_lag,
     "live_run_store": live_runs.live_run_store,
+    "stalled_sweeps": stalls.stalled_sweeps,
     "config_time_stats": stats_jobs.config_time_stats,
     "approx_time_quantiles": stats_jobs.approx_time_quantiles,
     "stored_time_sketches": sketch_jobs.stored_time_sketches,
