@@ -101,7 +101,7 @@ def frame(rows: list[dict]) -> pd.DataFrame:
 
 def planes(numbers: np.ndarray) -> bytes:
     """Bytes of the numbers, all lowest bytes first: high bytes are mostly 0, which compresses well."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T).tobytes()
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T).tobytes()
 
 
 def from_planes(data: bytes, kind) -> np.ndarray:

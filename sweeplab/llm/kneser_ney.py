@@ -1,20 +1,24 @@
-"""Perplexity from an interpolated modified Kneser-Ney model of word pairs, counted over the whole corpus.
+"""Perplexity from an interpolated modified Kneser-Ney model of three words, counted over the whole corpus.
 
 Documents are packed into blocks with dictionaries.  A block asks for each of
 its distinct word pairs once; the pairs are dealt by hash to shards, and each
 shard adds up the counts of all blocks in one sorted array of hashes, which
-its worker maps from a file while it answers.  What the lower order needs
-(how many words follow a word, how many precede it) is summed the same way,
+its worker maps from a file while it answers.  Triples come next.  One that
+holds a pair that no other block has can't occur elsewhere either, so only
+triples of shared pairs are asked for.  What the lower orders need (how many
+words follow a pair or a word, how many precede it) is summed the same way,
 so no task, and not the driver, ever holds the whole model.
 """
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +27,9 @@ from sweeplab.llm.text import lower_words
 from sweeplab.session import materialize
 
 END = b"\n"
-REQUESTS = "shard int, block long, keys binary, counts array<binary>"
-REPLIES = "shard int, block long, sums array<binary>, facts array<double>"
+BLOCK_TOKENS = 500_000
+REQUESTS = "shard int, block long, keys binary, counts array<binary>, notes array<double>"
+REPLIES = "shard int, block long, sums array<binary>, facts array<double>, notes array<double>"
 SCORES = ("doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
@@ -41,87 +46,156 @@ def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return h ^ (h >> np.uint64(32))
 
 
+class Grams:
+    """Distinct pairs or triples of a block in the order of their hashes.
+
+    ``at`` has the gram that each token ends, ``sample`` a token that ends
+    each gram, ``own`` how often the block's training texts have it.
+    """
+
+    def __init__(self, hashes: np.ndarray, learn: np.ndarray):
+        self.keys, self.sample, at = np.unique(hashes, return_index=True, return_inverse=True)
+        self.at = at.astype(np.int32)
+        self.own = np.bincount(self.at[learn], minlength=len(self.keys))
+
+
 class Block:
-    """A block's tokens, each with the one before it, and its distinct pairs in the order of their hashes."""
+    """A block's tokens, its pairs and, if wanted, its triples.
 
-    def __init__(self, row):
+    Two end marks stand before the first word of a document.  As they are no
+    pair of the texts, this context has the number after the last pair's.
+    """
+
+    def __init__(self, row, triples: bool = True):
         self.row = row
         self.hashes = np.frombuffer(row.hashes, np.uint64)
         self.codes = from_planes(row.codes, np.uint32)
         self.sizes = np.frombuffer(row.sizes, np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
         learn = np.unpackbits(np.frombuffer(row.learn, np.uint8), count=row.n_docs).astype(bool)
+        self.train_docs = int(learn.sum())
         self.learn = np.repeat(learn, self.sizes)
-        # Every document ends with the end mark, which is also what stands before its first word.
-        self.before = np.concatenate((self.codes[-1:], self.codes[:-1]))
-        pairs, at = np.unique(self.before.astype(np.uint64) << np.uint64(32) | self.codes, return_inverse=True)
-        first, second = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        keys = mixed(self.hashes[first], self.hashes[second])
-        order = np.argsort(keys)
-        self.keys, self.first, self.second = keys[order], first[order], second[order]
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        self.at = rank[at]
         self.word_order = np.argsort(self.hashes)
-
-    def count(self, codes: np.ndarray) -> np.ndarray:
-        return np.bincount(codes, minlength=len(self.hashes))
-
-
-def requests(block: int, keys: np.ndarray, counts: list[np.ndarray], shards: int) -> pd.DataFrame:
-    """The sorted ``keys`` and their counts, cut by hash range; differences of sorted keys compress well."""
+        # Every document ends with the end mark, which is also what stands before its first word.
+        before = np.concatenate((self.codes[-1:], self.codes[:-1]))
+        hashes = mixed(self.hashes[before], self.hashes[self.codes])
+        self.pairs = Grams(hashes, self.learn)
+        self.first, self.second = before[self.pairs.sample], self.codes[self.pairs.sample]
+        if triples:
+            hashes = np.roll(hashes, 1)
+            hashes[self.starts] = 0
+            self.triples = Grams(mixed(hashes, self.hashes[self.codes]), self.learn)
+            context = np.roll(self.pairs.at, 1)
+            context[self.starts] = len(self.pairs.keys)
+            self.context, self.ending = context[self.triples.sample], self.pairs.at[self.triples.sample]
+
+    def count(self, codes: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(codes, weights, minlength=len(self.hashes))
+
+    def unsettled(self, shared: np.ndarray) -> np.ndarray:
+        """Triples that other blocks may have too, as they have both of its pairs."""
+        shared = np.append(shared, False)
+        return shared[self.context] & shared[self.ending]
+
+    def triple_sums(self, pair_sums, pair_owned, shared, asked=None) -> tuple[np.ndarray, np.ndarray]:
+        """Each triple's count in all training texts, and whether this block is the one that counts it.
+
+        Without the replies to what was ``asked``, unsettled triples have the block's own counts.
+        """
+        sums, owned = self.triples.own.copy(), self.triples.own > 0
+        opening = self.context == len(self.pairs.keys)
+        sums[opening], owned[opening] = pair_sums[self.ending[opening]], pair_owned[self.ending[opening]]
+        if asked is not None:
+            wanted = self.unsettled(shared)
+            sums[wanted], owned[wanted] = asked[:2]
+        return sums, owned
+
+    def pair_facts(self, sums: np.ndarray, owned: np.ndarray, shared=None, asked=None) -> list[np.ndarray]:
+        """For each context: words that follow it once, twice, more often.  For each pair: words that precede it.
+
+        Triples count in the one block that owns them.  ``asked`` has the sums over all blocks for shared pairs.
+        """
+        size = len(self.pairs.keys) + 1
+        found = [np.bincount(of[owned & kind], minlength=size) for of, kind in (
+            (self.context, sums == 1), (self.context, sums == 2), (self.context, sums > 2), (self.ending, True))]
+        if asked is not None:
+            shared = np.flatnonzero(shared)
+            for mine, total in zip(found, asked):
+                mine[shared] = total
+        return found
+
+
+def up_to_four(counts: np.ndarray) -> list[float]:
+    """How many of the counts are 1, 2, 3 and 4."""
+    return [float((counts == n).sum()) for n in (1, 2, 3, 4)]
+
+
+def requests(block: int, keys: np.ndarray, counts: list[np.ndarray], shards: int, notes: list[float]) -> pd.DataFrame:
+    """The sorted ``keys`` and their counts, cut by hash range; differences of sorted keys compress well.
+
+    ``notes`` are numbers to be summed over all blocks; they go with the first row, which is always sent.
+    """
     edges = [(i << 64) // shards for i in range(1, shards)]
     cuts = [0, *np.searchsorted(keys, np.array(edges, np.uint64)).tolist(), len(keys)]
-    return pd.DataFrame([{"shard": s, "block": block, "keys": planes(np.diff(keys[a:b], prepend=np.uint64(0))),
-                          "counts": [planes(c[a:b].astype(np.uint64)) for c in counts]}
-                         for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], columns=["shard", "block", "keys", "counts"])
+    return pd.DataFrame([(s, block, planes(np.diff(keys[a:b], prepend=np.uint64(0))),
+                          [planes(c[a:b].astype(np.uint64)) for c in counts], None if s else notes)
+                         for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a or not s],
+                        columns=["shard", "block", "keys", "counts", "notes"])
 
 
 def answer(pieces: pd.DataFrame) -> pd.DataFrame:
     """Sum the counts of all blocks by key and tell each block its keys' sums.
 
-    The last sum is 1 for exactly one of the blocks that share a key.
-    ``facts``, on one row of a shard, has for each count how many keys sum to
-    1, 2, 3, 4 and to more than 0, and the total.
+    After the sums come two bits for each key: whether the block owns it, as
+    exactly one of those that have counted it does, and whether other blocks
+    ask for it too.  ``facts``, on one row of a shard, has for each count how
+    many keys sum to 1, 2, 3, 4 and to more than 0, and the total.
     """
     asked = [np.cumsum(from_planes(k, np.uint64), dtype=np.uint64) for k in pieces["keys"]]
-    keys, first, at = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
+    keys, at = np.unique(np.concatenate(asked), return_inverse=True)
     width = len(pieces["counts"].iloc[0])
     with tempfile.TemporaryFile() as file:
-        model = np.memmap(file, np.uint64, "w+", shape=(width + 1, len(keys)))
+        # A file of no bytes can't be mapped.
+        model = np.memmap(file, np.uint64, "w+", shape=(width + 1, max(len(keys), 1)))[:, :len(keys)]
         model[0] = keys
+        owned = np.zeros(len(at), bool)
         for i in range(width):
-            model[i + 1] = np.bincount(at, np.concatenate([from_planes(c[i], np.uint64) for c in pieces["counts"]]),
-                                       len(keys)).astype(np.uint64)
-        facts = [float(x) for i in range(width) for x in
-                 (*((model[i + 1] == n).sum() for n in (1, 2, 3, 4)), (model[i + 1] > 0).sum(), model[i + 1].sum())]
-        owned = np.zeros(len(at), np.uint8)
-        owned[first] = 1
+            counts = np.concatenate([from_planes(c[i], np.uint64) for c in pieces["counts"]])
+            model[i + 1] = np.bincount(at, counts, len(keys)).astype(np.uint64)
+            if not i:
+                counted = np.flatnonzero(counts)
+                owner = np.full(len(keys), -1)
+                owner[at[counted]] = counted
+                owned[owner[owner >= 0]] = True
+        facts = [float(x) for sums in model[1:] for x in (*up_to_four(sums), (sums > 0).sum(), sums.sum())]
+        shared = (np.bincount(at, minlength=len(keys)) > 1)[at]
         ends = np.cumsum([len(a) for a in asked])
         rows = []
         for n, (keys_asked, end) in enumerate(zip(asked, ends)):
             place = np.searchsorted(model[0], keys_asked)
             sums = [planes(np.asarray(model[i + 1][place])) for i in range(width)]
-            rows.append((pieces["shard"].iloc[0], pieces["block"].iloc[n],
-                         [*sums, owned[end - len(keys_asked):end].tobytes()], None if n else facts))
+            bits = [np.packbits(b[end - len(keys_asked):end]).tobytes() for b in (owned, shared)]
+            rows.append((pieces["shard"].iloc[0], pieces["block"].iloc[n], [*sums, *bits], None if n else facts,
+                         pieces["notes"].iloc[n]))
         del model
-    return pd.DataFrame(rows, columns=["shard", "block", "sums", "facts"])
+    return pd.DataFrame(rows, columns=["shard", "block", "sums", "facts", "notes"])
 
 
-def replies_in_order(replies: pd.DataFrame) -> list[np.ndarray]:
-    """Sums for all keys of a block, in the order of their hashes."""
+def in_order(replies: pd.DataFrame) -> list[np.ndarray]:
+    """Sums for all keys that a block asked for, in the order of their hashes; then which it owns and which it shares."""
     pieces = replies.sort_values("shard")["sums"].tolist()
-    numbers = [np.concatenate([from_planes(p[i], np.uint64) for p in pieces]).astype(np.int64)
-               for i in range(len(pieces[0]) - 1)]
-    return [*numbers, np.concatenate([np.frombuffer(p[-1], np.uint8) for p in pieces]).astype(bool)]
+    numbers = [[from_planes(p[i], np.uint64) for p in pieces] for i in range(len(pieces[0]) - 2)]
+    bits = [[np.unpackbits(np.frombuffer(p[i], np.uint8), count=len(n)) for p, n in zip(pieces, numbers[0])]
+            for i in (-2, -1)]
+    return [*(np.concatenate(n).astype(np.int64) for n in numbers), *(np.concatenate(b).astype(bool) for b in bits)]
 
 
-def word_counts(block: Block, sums: np.ndarray, owned: np.ndarray) -> list[np.ndarray]:
-    """For each dictionary entry: training tokens; training tokens after it; words that follow it once,
-    twice, more often; words that it follows.  Pairs are counted by the one block that owns them."""
-    own = owned & (sums > 0)
-    after = [block.count(block.first[own & kind]) for kind in (sums == 1, sums == 2, sums > 2)]
-    return [block.count(block.codes[block.learn]), block.count(block.before[block.learn]), *after,
-            block.count(block.second[own])]
+def word_counts(block: Block, precede: np.ndarray, owned: np.ndarray) -> list[np.ndarray]:
+    """For each dictionary entry: training tokens; kinds of pairs before its followers, in all; words that follow
+    it in one such kind, in two, in more; words that it follows.  Pairs count in the one block that owns them."""
+    after = [block.count(block.first[owned & kind]) for kind in (precede == 1, precede == 2, precede > 2)]
+    return [block.count(block.codes[block.learn]), block.count(block.first[owned], precede[owned]), *after,
+            block.count(block.second[owned])]
 
 
 def discounts(once: float, twice: float, thrice: float, four: float) -> np.ndarray:
@@ -133,26 +207,28 @@ def discounts(once: float, twice: float, thrice: float, four: float) -> np.ndarr
     return np.clip(found, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
 
 
-def token_scores(block: Block, pair_sums: np.ndarray, words: list[np.ndarray], pair_facts, word_facts) -> np.ndarray:
-    """log10 probability of every token of the block."""
-    _, tokens_after, once, twice, more, precede = words
-    cut, low = discounts(*pair_facts[:4]), discounts(*word_facts[30:34])
-    types, total = word_facts[4], word_facts[35]
-    kinds = np.array([word_facts[30], word_facts[31], word_facts[34] - word_facts[30] - word_facts[31]])
-    shared = kinds @ low[1:] / (types + 1)
-    lower = (precede - low[np.minimum(precede, 3)] + shared) / total if total else np.full(len(precede), 1 / (types + 1))
-    left = once * cut[1] + twice * cut[2] + more * cut[3]
-    seen = tokens_after[block.first]
-    chance = (pair_sums - cut[np.minimum(pair_sums, 3)] + left[block.first] * lower[block.second]) / np.maximum(seen, 1)
-    return np.log10(np.where(seen > 0, chance, lower[block.second]))[block.at]
+def word_chances(precede: np.ndarray, facts: list[float]) -> np.ndarray:
+    """Lowest order: by how many words each word follows, with a share for unknown words."""
+    low, types, total = discounts(*facts[30:34]), facts[4], facts[35]
+    if not total:
+        return np.full(len(precede), 1 / (types + 1))
+    kinds = np.array([facts[30], facts[31], facts[34] - facts[30] - facts[31]])
+    return (precede - low[np.minimum(precede, 3)] + kinds @ low[1:] / (types + 1)) / total
+
+
+def interpolated(counts, cut, followers, totals, context, lower) -> np.ndarray:
+    """Discounted counts over their context's total, what was taken dealt by the lower order's chances."""
+    left = sum(n * c for n, c in zip(followers, cut[1:]))[context]
+    total = totals[context]
+    return np.where(total > 0, (counts - cut[np.minimum(counts, 3)] + left * lower) / np.maximum(total, 1), lower)
 
 
-def total_facts(replies: DataFrame) -> list[float]:
-    width = len(replies.where("facts is not null").select("facts").head()[0])
-    return [x or 0.0 for x in replies.agg(*[F.sum(F.get("facts", F.lit(i))) for i in range(width)]).head()]
+def summed(replies: DataFrame, column: str) -> list[float]:
+    width = len(replies.where(F.col(column).isNotNull()).select(column).head()[0])
+    return [x or 0.0 for x in replies.agg(*[F.sum(F.get(column, F.lit(i))) for i in range(width)]).head()]
 
 
-def score_documents(docs: DataFrame, learn) -> DataFrame:
+def score_documents(docs: DataFrame, learn, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text), learning from the rows where ``learn`` holds.
 
     Returns doc_id, n_tokens, n_known (tokens that occur in training texts),
@@ -161,45 +237,83 @@ def score_documents(docs: DataFrame, learn) -> DataFrame:
     Repeated rows are scored and counted as often as they occur.
     """
     spark = docs.sparkSession
-    blocks = pack(docs.withColumn("learn", learn), tokens)
-    n_blocks = blocks.count()
+    stored = pack(docs.withColumn("learn", learn), tokens, block_tokens=block_tokens)
+    n_blocks = stored.count()
     if not n_blocks:
         return spark.createDataFrame([], SCORES)
-    # Few enough pairs for a task's memory in each shard, and work for every task.
-    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks // 2)
+    # Few enough keys for a task's memory in each shard, and work for every task.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(2 * width, n_blocks // 4)
+    # Blocks stay where they are while four rounds of replies come to them.
+    blocks = stored.repartition(max(width, n_blocks // 4), "block").persist(StorageLevel.DISK_ONLY)
+
+    def with_replies(work: Callable[..., pd.DataFrame], schema: str, **replies: DataFrame) -> DataFrame:
+        """``work`` on each block and, by name, what it was told."""
+        def of(row: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+            return work(next(row.itertuples(index=False)), **{name: in_order(part) for name, part in told.groupby("about")})
+
+        told = reduce(DataFrame.unionByName, [r.select("block", "shard", "sums", F.lit(name).alias("about"))
+                                              for name, r in replies.items()])
+        return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInPandas(of, schema)
+
+    def answered(asked: DataFrame) -> DataFrame:
+        return materialize(asked.groupBy("shard").applyInPandas(answer, REPLIES))
 
     def ask_pairs(batches):
         for batch in batches:
             for row in batch.itertuples(index=False):
-                b = Block(row)
-                yield requests(row.block, b.keys, [np.bincount(b.at[b.learn], minlength=len(b.keys))], shards)
+                b = Block(row, triples=False)
+                yield requests(row.block, b.pairs.keys, [b.pairs.own], shards, [b.train_docs])
+
+    def ask_triples(row, pairs):
+        b = Block(row)
+        wanted = b.unsettled(pairs[2])
+        return requests(row.block, b.triples.keys[wanted], [b.triples.own[wanted]], shards, [])
+
+    def ask_facts(row, pairs, triples):
+        b = Block(row)
+        sums, owned = b.triple_sums(*pairs, triples)
+        facts = b.pair_facts(sums, owned)
+        shared = np.flatnonzero(pairs[2])
+        return requests(row.block, b.pairs.keys[shared], [f[shared] for f in facts], shards,
+                        [*up_to_four(sums[owned]), *(float(f[-1]) for f in facts[:3])])
+
+    def ask_words(row, pairs, facts):
+        b = Block(row)
+        precede = b.pair_facts(*b.triple_sums(*pairs), pairs[2], facts)[3][:-1]
+        counts = word_counts(b, precede, pairs[1])
+        return requests(row.block, b.hashes[b.word_order], [c[b.word_order] for c in counts], shards,
+                        up_to_four(precede[pairs[1]]))
 
-    def ask_words(row: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        b = Block(next(row.itertuples(index=False)))
-        counts = word_counts(b, *replies_in_order(replies))
-        return requests(b.row.block, b.hashes[b.word_order], [c[b.word_order] for c in counts], shards)
-
-    by_block = blocks.groupBy("block")
     with small_batches(spark):
-        pairs = materialize(blocks.mapInPandas(ask_pairs, REQUESTS).groupBy("shard").applyInPandas(answer, REPLIES))
-        words = materialize(by_block.cogroup(pairs.groupBy("block")).applyInPandas(ask_words, REQUESTS)
-                            .groupBy("shard").applyInPandas(answer, REPLIES))
-    pair_facts, word_facts = total_facts(pairs), total_facts(words)
+        pairs = answered(blocks.mapInPandas(ask_pairs, REQUESTS))
+        triples = answered(with_replies(ask_triples, REQUESTS, pairs=pairs))
+        facts = answered(with_replies(ask_facts, REQUESTS, pairs=pairs, triples=triples))
+        words = answered(with_replies(ask_words, REQUESTS, pairs=pairs, facts=facts))
+    word_facts, pair_kinds = summed(words, "facts"), summed(words, "notes")
+    train_docs, noted = summed(pairs, "notes")[0], summed(facts, "notes")
+    triple_kinds, openings = noted[:4], noted[4:]
     train_tokens, types = word_facts[5], word_facts[4]
 
-    def score(row: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        b = Block(next(row.itertuples(index=False)))
-        about_words = replies["sums"].map(len) > 2
-        pair_sums, _ = replies_in_order(replies[~about_words])
+    def score(row, pairs, triples, facts, words):
+        b = Block(row)
+        sums, owned = b.triple_sums(*pairs, triples)
+        *followers, precede = b.pair_facts(sums, owned, pairs[2], facts)
+        for kind, n in zip(followers, openings):
+            kind[-1] = n
         place = np.argsort(b.word_order)
-        words = [sums[place] for sums in replies_in_order(replies[about_words])[:-1]]
-        base = np.log10((words[0] + 1) / (train_tokens + types + 1))[b.codes]
-        starts = np.cumsum(b.sizes) - b.sizes
-        of_docs = lambda values: np.add.reduceat(values, starts)
+        seen, after, *kinds, follows = [w[place] for w in words[:-2]]
+        lower = interpolated(precede[:-1], discounts(*pair_kinds), kinds, after, b.first,
+                             word_chances(follows, word_facts)[b.second])
+        chances = interpolated(sums, discounts(*triple_kinds), followers, np.append(pairs[0], train_docs), b.context,
+                               lower[b.ending])
+        of_docs = lambda values: np.add.reduceat(values, b.starts)
         return pd.DataFrame({
-            "doc_id": pd.array(doc_ids(b.row), "Int64"), "n_tokens": b.sizes,
-            "n_known": of_docs((words[0] > 0)[b.codes].astype(np.int64)), "train_tokens": int(train_tokens),
-            "base_score": of_docs(base), "score": of_docs(token_scores(b, pair_sums, words, pair_facts, word_facts))})
-
-    replies = reduce(DataFrame.unionByName, [pairs, words]).groupBy("block")
-    return by_block.cogroup(replies).applyInPandas(score, SCORES)
+            "doc_id": pd.array(doc_ids(row), "Int64"), "n_tokens": b.sizes,
+            "n_known": of_docs((seen > 0)[b.codes].astype(np.int64)), "train_tokens": int(train_tokens),
+            "base_score": of_docs(np.log10((seen + 1) / (train_tokens + types + 1))[b.codes]),
+            "score": of_docs(np.log10(chances)[b.triples.at])})
+
+    scores = materialize(with_replies(score, SCORES, pairs=pairs, triples=triples, facts=facts, words=words))
+    blocks.unpersist()
+    return scores

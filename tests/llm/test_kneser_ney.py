@@ -1,10 +1,11 @@
-"""The corpus-wide word-pair model against one counted in plain Python."""
+"""The corpus-wide model of three words against one counted in plain Python."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from sweeplab.llm import kneser_ney
@@ -15,44 +16,47 @@ ROWS = [(1, "the cat sat on the mat"), (2, "the cat ate the rat"), (3, "A cat\ts
 
 
 def plain_model(texts):
-    pairs, tokens = Counter(), Counter()
+    """Token counts, and the chance of a word after two others, from dictionaries of counts."""
+    triples, tokens = Counter(), Counter()
     for text in texts:
         words = kneser_ney.tokens(text)
+        padded = [kneser_ney.END, kneser_ney.END, *words]
         tokens.update(words)
-        pairs.update(zip([kneser_ney.END, *words], words))
-    followers, precede, after = defaultdict(Counter), Counter(), Counter()
-    for (a, b), n in pairs.items():
-        followers[a][min(n, 3)] += 1
-        precede[b] += 1
-        after[a] += n
+        triples.update(zip(padded, padded[1:], words))
+    pairs = Counter((b, c) for _, b, c in triples)
+    words = Counter(c for _, c in pairs)
     by_count = lambda counts: [sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)]
-    cut, low = kneser_ney.discounts(*by_count(pairs)), kneser_ney.discounts(*by_count(precede))
-    total, types = sum(precede.values()), len(tokens)
-    shared = sum(low[min(n, 3)] for n in precede.values()) / (types + 1)
-    lower = lambda b: (max(0, precede[b] - low[min(precede[b], 3)]) + shared) / total
 
-    def chance(a, b):
-        if not after[a]:
-            return lower(b)
-        left = sum(cut[k] * n for k, n in followers[a].items())
-        return (max(0, pairs[a, b] - cut[min(pairs[a, b], 3)]) + left * lower(b)) / after[a]
-    return tokens, chance
+    def order(counts, lower):
+        cut, total, left = kneser_ney.discounts(*by_count(counts)), Counter(), defaultdict(float)
+        for gram, n in counts.items():
+            total[gram[:-1]] += n
+            left[gram[:-1]] += cut[min(n, 3)]
 
+        def chance(*gram):
+            context, below = gram[:-1], lower(*gram[1:])
+            n = counts[gram]
+            return (n - cut[min(n, 3)] + left[context] * below) / total[context] if total[context] else below
+        return chance
+    one_word = order(Counter({(w,): n for w, n in words.items()}), lambda: 1 / (len(tokens) + 1))
+    return tokens, order(triples, order(pairs, one_word))
 
-def test_scores_equal_a_plain_model(spark):
+
+@pytest.mark.parametrize("block_tokens", [12, 1_000_000])
+def test_scores_equal_a_plain_model(spark, block_tokens):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").repartition(3)
     learn = F.coalesce(F.col("doc_id") != 10, F.lit(True))
-    found = {(r["doc_id"], r["n_tokens"]): r for r in kneser_ney.score_documents(docs, learn).collect()}
+    found = {(r["doc_id"], r["n_tokens"]): r for r in kneser_ney.score_documents(docs, learn, block_tokens).collect()}
     counts, chance = plain_model([text for doc_id, text in ROWS if doc_id != 10])
     n, v = sum(counts.values()), len(counts)
-    assert math.isclose(sum(chance(b"the", w) for w in [*counts, b"unknown"]), 1, rel_tol=1e-9)
+    assert math.isclose(sum(chance(b"on", b"the", w) for w in [*counts, b"unknown"]), 1, rel_tol=1e-9)
     for doc_id, text in ROWS:
         words = kneser_ney.tokens(text)
         row = found[doc_id, len(words)]
         assert row["train_tokens"] == n and row["n_known"] == sum(w in counts for w in words)
         assert math.isclose(row["base_score"], sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in words), rel_tol=1e-9)
-        assert math.isclose(row["score"], sum(math.log10(chance(a, b)) for a, b in zip([kneser_ney.END, *words], words)),
-                            rel_tol=1e-9)
+        assert math.isclose(row["score"], sum(math.log10(chance(*gram)) for gram in zip(
+            [kneser_ney.END, kneser_ney.END, *words], [kneser_ney.END, *words], words)), rel_tol=1e-9)
 
 
 def test_every_row_is_scored_and_no_row_is_fine(spark):
