@@ -8,6 +8,8 @@ third of all texts contain costs no more than one row a block.
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -18,26 +20,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweeplab.session import materialize
+from sweeplab.session import work_dir
 
 BLOCK_TOKENS = 1_000_000
 SCHEMA = ("block long, n_docs int, doc_ids binary, no_id binary, learn binary, sizes binary, codes binary, "
-          "hashes binary, places binary, shard int, words array<string>")
-COLUMNS = [column.split()[0] for column in SCHEMA.split(", ")]
+          "hashes binary")
+MOST_BUCKETS = 100_000  # what Spark allows by default
 
 
-def pack(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]], word_shards: int | None = None,
-         block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+@contextmanager
+def packed(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]],
+         block_tokens: int = BLOCK_TOKENS) -> Iterator[DataFrame]:
     """Stored blocks of ``docs`` (doc_id, text, learn): one row each.
 
+    The table is bucketed by ``block``, so what other jobs find out about the
+    blocks can be joined to them without moving them.  It is known to the
+    catalogue as long as the context lasts.
+
     ``sizes`` has every document's number of tokens, ``codes`` the tokens of
     all of them as positions in the dictionary.  A text longer than a block
     makes one block of its own.  Null doc_ids are marked in ``no_id``.
-
-    The dictionary is stored as 64-bit ``hashes``.  With ``word_shards`` it is
-    stored as text instead: in rows of their own, which have a ``shard`` and
-    its ``words``, the same shard for a word in every block.  ``places`` then
-    has each dictionary entry's place among the words in order of shards.
+    The dictionary is stored as 64-bit ``hashes``.
     """
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first, made = TaskContext.get().partitionId() << 32, 0
@@ -46,21 +49,11 @@ def pack(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]], word_sh
         def block() -> pd.DataFrame:
             ids, learn, sizes = zip(*docs_in)
             hashes = np.array([xxhash.xxh64_intdigest(t) for t in known], np.uint64)
-            row = {
-                "block": first + made, "n_docs": len(ids), "no_id": np.packbits([i is None for i in ids]).tobytes(),
-                "doc_ids": np.array([i or 0 for i in ids], np.int64).tobytes(),
-                "learn": np.packbits(np.array(learn, bool)).tobytes(), "sizes": np.array(sizes, np.int64).tobytes(),
-                "codes": planes(np.concatenate(codes)), "hashes": hashes.tobytes()}
-            if not word_shards:
-                return frame([row])
-            shard = hashes % np.uint64(word_shards)
-            order = np.argsort(shard, kind="stable")
-            places = np.empty(len(order), np.uint32)
-            places[order] = np.arange(len(order), dtype=np.uint32)
-            cuts, words = np.searchsorted(shard[order], np.arange(word_shards + 1)), list(known)
-            return frame([row | {"hashes": None, "places": planes(places)}, *(
-                {"block": row["block"], "shard": s, "words": [words[i].decode() for i in order[a:b]]}
-                for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a)])
+            return pd.DataFrame([{
+                "block": first + made, "n_docs": len(ids), "doc_ids": planes(np.array([i or 0 for i in ids], np.int64)),
+                "no_id": np.packbits([i is None for i in ids]).tobytes(),
+                "learn": np.packbits(np.array(learn, bool)).tobytes(), "sizes": planes(np.array(sizes, np.int64)),
+                "codes": planes(np.concatenate(codes)), "hashes": hashes.tobytes()}])
 
         for batch in batches:
             for doc_id, text, learn in zip(batch["doc_id"], batch["text"], batch["learn"]):
@@ -78,8 +71,15 @@ def pack(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]], word_sh
     # An integer column with nulls would arrive as floating point, which rounds large ids.
     rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce("learn", F.lit(False)).alias("learn"))
-    with small_batches(docs.sparkSession):
-        return materialize(rows.mapInPandas(of, SCHEMA))
+    spark, name = docs.sparkSession, "blocks_" + uuid.uuid4().hex
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_BUCKETS)
+    with small_batches(spark):
+        (rows.mapInPandas(of, SCHEMA).write.bucketBy(buckets, "block").option("path", work_dir(spark, "blocks"))
+         .saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
@@ -95,21 +95,26 @@ def small_batches(spark: SparkSession, size: str = "8m"):
         spark.conf.set(name, before)
 
 
-def frame(rows: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame([[r.get(c) for c in COLUMNS] for r in rows], columns=COLUMNS, dtype=object)
-
-
 def planes(numbers: np.ndarray) -> bytes:
-    """Bytes of the numbers, all lowest bytes first: high bytes are mostly 0, which compresses well."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T).tobytes()
+    """The numbers in no more bytes than the largest needs, all lowest bytes first, compressed.
+
+    High bytes are mostly 0, and low ones of counts and codes mostly small.
+    """
+    numbers = numbers.view(np.uint64 if numbers.dtype.itemsize == 8 else numbers.dtype)
+    numbers = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    data = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T)
+    packer = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return bytes([numbers.itemsize]) + packer.compress(data) + packer.flush()
 
 
 def from_planes(data: bytes, kind) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+    width = data[0]
+    columns = np.frombuffer(zlib.decompress(memoryview(data)[1:]), np.uint8).reshape(width, -1)
+    numbers = np.ascontiguousarray(columns.T).view(f"u{width}").reshape(-1)
+    return numbers.astype(np.uint64).view(kind) if np.dtype(kind).itemsize == 8 else numbers.astype(kind)
 
 
 def doc_ids(block) -> list[int | None]:
-    ids = np.frombuffer(block.doc_ids, np.int64).tolist()
+    ids = from_planes(block.doc_ids, np.int64).tolist()
     missing = np.unpackbits(np.frombuffer(block.no_id, np.uint8), count=block.n_docs)
     return [None if gone else i for i, gone in zip(ids, missing)]

@@ -18,11 +18,10 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sweeplab.llm.blocks import doc_ids, from_planes, pack, planes, small_batches
+from sweeplab.llm.blocks import doc_ids, from_planes, packed, planes, small_batches
 from sweeplab.llm.text import lower_words
 from sweeplab.session import materialize
 
@@ -49,11 +48,12 @@ def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class Grams:
     """Distinct pairs or triples of a block in the order of their hashes.
 
-    ``at`` has the gram that each token ends, ``sample`` a token that ends
+    Of the hashes only the first ``bits`` count.  ``at`` has the gram that each token ends, ``sample`` a token that ends
     each gram, ``own`` how often the block's training texts have it.
     """
 
-    def __init__(self, hashes: np.ndarray, learn: np.ndarray):
+    def __init__(self, hashes: np.ndarray, learn: np.ndarray, bits: int):
+        hashes = hashes >> np.uint64(64 - bits) << np.uint64(64 - bits)
         self.keys, self.sample, at = np.unique(hashes, return_index=True, return_inverse=True)
         self.at = at.astype(np.int32)
         self.own = np.bincount(self.at[learn], minlength=len(self.keys))
@@ -66,11 +66,11 @@ class Block:
     pair of the texts, this context has the number after the last pair's.
     """
 
-    def __init__(self, row, triples: bool = True):
+    def __init__(self, row, bits: int, triples: bool = True):
         self.row = row
         self.hashes = np.frombuffer(row.hashes, np.uint64)
         self.codes = from_planes(row.codes, np.uint32)
-        self.sizes = np.frombuffer(row.sizes, np.int64)
+        self.sizes = from_planes(row.sizes, np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         learn = np.unpackbits(np.frombuffer(row.learn, np.uint8), count=row.n_docs).astype(bool)
         self.train_docs = int(learn.sum())
@@ -79,12 +79,12 @@ class Block:
         # Every document ends with the end mark, which is also what stands before its first word.
         before = np.concatenate((self.codes[-1:], self.codes[:-1]))
         hashes = mixed(self.hashes[before], self.hashes[self.codes])
-        self.pairs = Grams(hashes, self.learn)
+        self.pairs = Grams(hashes, self.learn, bits)
         self.first, self.second = before[self.pairs.sample], self.codes[self.pairs.sample]
         if triples:
             hashes = np.roll(hashes, 1)
             hashes[self.starts] = 0
-            self.triples = Grams(mixed(hashes, self.hashes[self.codes]), self.learn)
+            self.triples = Grams(mixed(hashes, self.hashes[self.codes]), self.learn, bits)
             context = np.roll(self.pairs.at, 1)
             context[self.starts] = len(self.pairs.keys)
             self.context, self.ending = context[self.triples.sample], self.pairs.at[self.triples.sample]
@@ -174,7 +174,7 @@ def answer(pieces: pd.DataFrame) -> pd.DataFrame:
         for n, (keys_asked, end) in enumerate(zip(asked, ends)):
             place = np.searchsorted(model[0], keys_asked)
             sums = [planes(np.asarray(model[i + 1][place])) for i in range(width)]
-            bits = [np.packbits(b[end - len(keys_asked):end]).tobytes() for b in (owned, shared)]
+            bits = [planes(np.packbits(b[end - len(keys_asked):end])) for b in (owned, shared)]
             rows.append((pieces["shard"].iloc[0], pieces["block"].iloc[n], [*sums, *bits], None if n else facts,
                          pieces["notes"].iloc[n]))
         del model
@@ -185,7 +185,7 @@ def in_order(replies: pd.DataFrame) -> list[np.ndarray]:
     """Sums for all keys that a block asked for, in the order of their hashes; then which it owns and which it shares."""
     pieces = replies.sort_values("shard")["sums"].tolist()
     numbers = [[from_planes(p[i], np.uint64) for p in pieces] for i in range(len(pieces[0]) - 2)]
-    bits = [[np.unpackbits(np.frombuffer(p[i], np.uint8), count=len(n)) for p, n in zip(pieces, numbers[0])]
+    bits = [[np.unpackbits(from_planes(p[i], np.uint8), count=len(n)) for p, n in zip(pieces, numbers[0])]
             for i in (-2, -1)]
     return [*(np.concatenate(n).astype(np.int64) for n in numbers), *(np.concatenate(b).astype(bool) for b in bits)]
 
@@ -236,16 +236,18 @@ def score_documents(docs: DataFrame, learn, block_tokens: int = BLOCK_TOKENS) ->
     the text's probability.  A null text is an empty one: its end mark alone.
     Repeated rows are scored and counted as often as they occur.
     """
-    spark = docs.sparkSession
-    stored = pack(docs.withColumn("learn", learn), tokens, block_tokens=block_tokens)
-    n_blocks = stored.count()
-    if not n_blocks:
-        return spark.createDataFrame([], SCORES)
+    with packed(docs.withColumn("learn", learn), tokens, block_tokens) as blocks:
+        n_blocks = blocks.count()
+        return score_blocks(blocks, n_blocks, block_tokens) if n_blocks else docs.sparkSession.createDataFrame([], SCORES)
+
+
+def score_blocks(blocks: DataFrame, n_blocks: int, block_tokens: int) -> DataFrame:
+    """Scores of the documents in stored blocks."""
+    spark = blocks.sparkSession
     # Few enough keys for a task's memory in each shard, and work for every task.
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(2 * width, n_blocks // 4)
-    # Blocks stay where they are while four rounds of replies come to them.
-    blocks = stored.repartition(max(width, n_blocks // 4), "block").persist(StorageLevel.DISK_ONLY)
+    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks // 4)
+    # So long that a gram shares its hash with another one in 2^28 times at most, while 64 bits allow it.
+    bits = min(64, 28 + (n_blocks * block_tokens).bit_length())
 
     def with_replies(work: Callable[..., pd.DataFrame], schema: str, **replies: DataFrame) -> DataFrame:
         """``work`` on each block and, by name, what it was told."""
@@ -262,16 +264,16 @@ def score_documents(docs: DataFrame, learn, block_tokens: int = BLOCK_TOKENS) ->
     def ask_pairs(batches):
         for batch in batches:
             for row in batch.itertuples(index=False):
-                b = Block(row, triples=False)
+                b = Block(row, bits, triples=False)
                 yield requests(row.block, b.pairs.keys, [b.pairs.own], shards, [b.train_docs])
 
     def ask_triples(row, pairs):
-        b = Block(row)
+        b = Block(row, bits)
         wanted = b.unsettled(pairs[2])
         return requests(row.block, b.triples.keys[wanted], [b.triples.own[wanted]], shards, [])
 
     def ask_facts(row, pairs, triples):
-        b = Block(row)
+        b = Block(row, bits)
         sums, owned = b.triple_sums(*pairs, triples)
         facts = b.pair_facts(sums, owned)
         shared = np.flatnonzero(pairs[2])
@@ -279,7 +281,7 @@ def score_documents(docs: DataFrame, learn, block_tokens: int = BLOCK_TOKENS) ->
                         [*up_to_four(sums[owned]), *(float(f[-1]) for f in facts[:3])])
 
     def ask_words(row, pairs, facts):
-        b = Block(row)
+        b = Block(row, bits)
         precede = b.pair_facts(*b.triple_sums(*pairs), pairs[2], facts)[3][:-1]
         counts = word_counts(b, precede, pairs[1])
         return requests(row.block, b.hashes[b.word_order], [c[b.word_order] for c in counts], shards,
@@ -296,7 +298,7 @@ def score_documents(docs: DataFrame, learn, block_tokens: int = BLOCK_TOKENS) ->
     train_tokens, types = word_facts[5], word_facts[4]
 
     def score(row, pairs, triples, facts, words):
-        b = Block(row)
+        b = Block(row, bits)
         sums, owned = b.triple_sums(*pairs, triples)
         *followers, precede = b.pair_facts(sums, owned, pairs[2], facts)
         for kind, n in zip(followers, openings):
@@ -314,6 +316,4 @@ def score_documents(docs: DataFrame, learn, block_tokens: int = BLOCK_TOKENS) ->
             "base_score": of_docs(np.log10((seen + 1) / (train_tokens + types + 1))[b.codes]),
             "score": of_docs(np.log10(chances)[b.triples.at])})
 
-    scores = materialize(with_replies(score, SCORES, pairs=pairs, triples=triples, facts=facts, words=words))
-    blocks.unpersist()
-    return scores
+    return materialize(with_replies(score, SCORES, pairs=pairs, triples=triples, facts=facts, words=words))
