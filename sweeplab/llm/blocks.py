@@ -84,15 +84,19 @@ def packed(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]],
 
 @contextmanager
 def small_batches(spark: SparkSession, size: str = "8m"):
-    """Jobs that run inside hand Python about ``size`` of rows at a time: a block is a row of several MB, and
-    whole texts take several times their size as Python strings."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, size)
+    """For jobs that store their result: hand Python about ``size`` of rows at a time, as a block is a row of
+    several MB and whole texts take several times their size as Python strings, and remove a job's shuffle
+    files when it ends."""
+    wanted = {"spark.sql.execution.arrow.maxBytesPerBatch": size,
+              "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    before = {name: spark.conf.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def planes(numbers: np.ndarray) -> bytes:
