@@ -15,7 +15,7 @@ JOBS = """
 import sys
 sys.path.insert(0, sys.argv[1])  # of this process alone
 from pyspark.sql import SparkSession
-from sweeplab.llm import merkle, near_vectors, page_text, piece_lattice, spelling
+from sweeplab.llm import kneser_ney, merkle, near_vectors, page_text, piece_lattice, spelling
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", "2").getOrCreate())
 def importable(rows):
@@ -24,6 +24,7 @@ def importable(rows):
 assert spark.sparkContext.parallelize([0], 1).mapPartitions(importable).collect() == [False]
 docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
 assert piece_lattice.encode(docs, sys.argv[2]).count() == 2
+assert kneser_ney.score_documents(docs, docs.doc_id > 0).count() == 2
 vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id long, embedding array<double>")
 assert [r["n_links"] for r in near_vectors.near_vectors(vectors).collect()] == [1, 1]
 pages = spark.createDataFrame([("http://h/", "<p>text")], "url string, html string")
