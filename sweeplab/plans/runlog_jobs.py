@@ -677,11 +677,10 @@ def time_cpu_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     r = R.run_log(Tables(spark, base_dir).readings, columns=["experiment_id", "time_s", "cpu_delta"])
     both = r.where(F.col("time_s").isNotNull() & F.col("cpu_delta").isNotNull())
-    g = both.groupBy("experiment_id").agg(F.count(F.lit(1)).alias("runs"),
-                                          F.corr("time_s", "cpu_delta").alias("pearson_r"))
-    return g.where(F.col("runs") >= 3).select(
-        "experiment_id", "runs", F.when(F.isnan("pearson_r"), F.lit(None)).otherwise(F.col("pearson_r"))
-        .alias("pearson_r"))
+    # corr() itself fails on a constant value: it divides by a spread of 0.
+    r = F.try_divide(F.covar_pop("time_s", "cpu_delta"), F.stddev_pop("time_s") * F.stddev_pop("cpu_delta"))
+    g = both.groupBy("experiment_id").agg(F.count(F.lit(1)).alias("runs"), r.alias("pearson_r"))
+    return g.where(F.col("runs") >= 3)
 
 
 TIME_CPU_CORRELATION_SQL = "WITH " + RUN_LOG_CTE + """

@@ -54,6 +54,15 @@ def test_constant_run_time_has_no_change_point(spark, scratch_dir):
     assert stats_jobs.soak_change_points(spark, scratch_dir).collect() == []
 
 
+def test_constant_values_have_no_correlation(spark, scratch_dir):
+    cpu = {1: (5.0, 5.0, 5.0), 2: (1.0, 2.0, 3.0)}
+    rows = [reading(10 * e + i, e, 0.0, 10.0 * i)[:11] + (0.0, c) + reading(0, 0, 0.0, None)[13:]
+            for e, values in cpu.items() for i, c in enumerate(values)]
+    store(spark, scratch_dir, readings=spark.createDataFrame(rows, READING))
+    found = {r.experiment_id: r.pearson_r for r in runlog_jobs.time_cpu_correlation(spark, scratch_dir).collect()}
+    assert found[1] is None and abs(found[2] - 1) < 1e-12
+
+
 def test_span_begins_with_a_crashed_run(spark, small_dir, scratch_dir):
     probes = spark.read.parquet(os.path.join(small_dir, "experiments.parquet")).where("source = 'probe'").limit(1)
     number = probes.first().experiment_id
