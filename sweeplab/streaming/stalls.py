@@ -46,10 +46,19 @@ def stalls(progress: DataFrame, pause_s: float) -> DataFrame:
                     (F.col("planned") - F.col("seq")).alias("pending")))
 
 
+def planned_arrivals(read: DataFrame, plan: DataFrame) -> DataFrame:
+    """Readings of planned trials, with their place in the plan.
+
+    A stored plan takes few bytes for its many rows, so by its size alone it
+    would be copied whole to every worker.  It is joined by sorting instead.
+    """
+    return null_safe_join(read.select(*TRIAL_KEYS, F.col("logged_at").alias("at")), plan.hint("merge"), TRIAL_KEYS, "inner")
+
+
 def merge_batch(progress: BucketedTable, batch: DataFrame, plan: DataFrame) -> None:
     """Merge arriving readings into the stored rises of their sweeps, and move the clock."""
     read = batch.where("logged_at is not null").withColumn("scheduler", norm_scheduler("scheduler"))
-    new = null_safe_join(read.select(*TRIAL_KEYS, F.col("logged_at").alias("at")), plan, TRIAL_KEYS, "inner")
+    new = planned_arrivals(read, plan)
     clock = read.groupBy().agg(F.max("logged_at").alias("at")).where("at is not null").select(
         F.lit(None).cast("long").alias("experiment_id"), F.lit(0).cast("long").alias("planned"),
         F.lit(0).cast("long").alias("seq"), "at")

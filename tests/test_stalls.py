@@ -56,6 +56,16 @@ def test_stalls_in_any_batches(spark, scratch_dir, files):
     assert new.count() == new.distinct().count() == alerts.count() + 1
 
 
+def test_a_stored_plan_is_not_copied_to_every_worker(spark, scratch_dir):
+    trials = "1L experiment_id", "'FIFO' scheduler", "int(id) partitions", "1 parallelism", "1 shuffle_partitions", "1 iteration"
+    plan = os.path.join(scratch_dir, "plan")
+    spark.range(1, 9).selectExpr(*trials, "id seq", "8L planned").write.parquet(plan)
+    read = spark.range(1, 4).selectExpr(*trials, "timestamp_ntz'2025-03-30 01:00:00' logged_at")
+    joined = stalls.planned_arrivals(read, spark.read.parquet(plan))
+    assert joined.count() == 3
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_stored_readings_equal_the_reference_sql(spark, request, folder):
     base = request.getfixturevalue(folder)
