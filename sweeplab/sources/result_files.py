@@ -1,7 +1,8 @@
 """CSV result files of sweeps: run logs in three layouts and per-configuration summaries.
 
 Files carry a header naming the layout and end lines in CRLF.  The writer is
-Spark's parallel CSV writer (one folder, one file per task); the reader
+Spark's parallel CSV writer (one folder, one file per task), or tasks of its own
+where every sweep gets a folder on a mounted disk; the reader
 declares the layout's schema and lets Spark check each file's header against
 it, so a file of another layout fails the read instead of being read by
 position.
@@ -9,8 +10,14 @@ position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,17 +105,87 @@ def csv_writer(df: DataFrame, layout: str, path: str, partition_by: Sequence[str
     return w.mode("append" if earlier == "keep" else "overwrite").option("header", True).option("lineSep", "\r\n")
 
 
+def _local_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder that ``path`` names on a mounted disk; None for a path of another file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toUri()
+    return full.getPath() if full.getScheme() == "file" else None
+
+
+def _part_folder(names: Sequence[str], values: Sequence) -> str:
+    """Folder of a partition, named as Spark names it."""
+    escaped = [re.sub(r'[\x01-\x1f"#%\'*/:=?\\\x7f{\[\]^]', lambda m: f"%{ord(m[0]):02X}", v) if v else
+               "__HIVE_DEFAULT_PARTITION__" for v in values]
+    return "/".join(f"{n}={v}" for n, v in zip(names, escaped))
+
+
+def _write_parts(df: DataFrame, layout: str, folder: str, partition_by: Sequence[str], bare: DataFrame | None) -> None:
+    """Add one file for each partition (and task that holds rows of it) to ``folder`` on a mounted disk.
+
+    Spark's writer starts a process or more for every file and folder that it
+    makes on a mounted disk, to set its permissions.  With a file for each of
+    many thousand sweeps that takes far longer than the rows.  Here Spark
+    formats and gathers the lines, and tasks only put them into files.
+    A file gets its name when it is complete; a repeated task replaces it.
+    """
+    names, header, run = list(partition_by), header_line(layout), uuid.uuid4().hex
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get()
+        name = f"part-{task.partitionId():05d}-{run}.csv"
+        rows = (row for b in batches for row in b.itertuples(index=False, name=None))
+        written = 0
+        for values, part in groupby(rows, key=lambda row: row[:-1]):
+            target = os.path.join(folder, _part_folder(names, values))
+            os.makedirs(target, exist_ok=True)
+            unfinished = os.path.join(target, f".{name}.{task.taskAttemptId()}")
+            with open(unfinished, "w", encoding="utf-8", newline="") as f:
+                f.write(header + "\r\n")
+                f.writelines(row[-1] + "\r\n" for row in part if row[-1] is not None)
+            os.replace(unfinished, os.path.join(target, name))
+            written += 1
+        yield pd.DataFrame({"files": [written]})
+
+    line = F.to_csv(F.struct(*_csv_columns(df, layout)), {"lineSep": "\r\n"})
+    parts = [F.col(c).cast("string").alias(c) for c in names]
+    rows = df.select(*parts, line.alias("line"))
+    if bare is not None:
+        rows = rows.unionByName(bare.select(*parts, F.lit(None).cast("string").alias("line")))
+    rows.hint("rebalance", *names).sortWithinPartitions(*names).mapInPandas(write, "files long").agg(F.sum("files")).collect()
+
+
+def _write(df: DataFrame, layout: str, path: str, partition_by: Sequence[str], earlier: str,
+           bare: DataFrame | None = None) -> None:
+    folder = _local_folder(df.sparkSession, path) if partition_by else None
+    if folder is None or (earlier == "replace parts" and os.path.exists(folder)):
+        csv_writer(df, layout, path, partition_by, earlier).csv(path)
+        for row in bare.toLocalIterator() if bare is not None else ():
+            part = "/".join([path.rstrip("/"), _part_folder(partition_by, [str(row[c]) for c in partition_by])])
+            csv_writer(df.limit(0), layout, part).csv(part)
+        return
+    nothing = df.sparkSession.createDataFrame([], df.schema)
+    if earlier == "replace":  # Spark takes away what is there
+        csv_writer(nothing, layout, path, partition_by).option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", False).csv(path)
+    _write_parts(df, layout, folder, partition_by, bare)
+    csv_writer(nothing, layout, path, partition_by, "keep").csv(path)  # marks the folder as complete
+
+
 def write_run_log(runs: DataFrame, path: str, layout: str = "resources", partition_by: Sequence[str] = (),
                   earlier: str = "replace") -> None:
     """Write a run log in a raw layout (timing, resources or iterations); see ``csv_writer``."""
     if layout not in RAW_LAYOUTS:
         raise ValueError(f"unknown run-log layout {layout!r}; expected one of {RAW_LAYOUTS}")
-    csv_writer(runs, layout, path, partition_by, earlier).csv(path)
+    _write(runs, layout, path, partition_by, earlier)
 
 
-def write_summary(summary: DataFrame, path: str, partition_by: Sequence[str] = (), earlier: str = "replace") -> None:
-    """Write per-configuration means as the six-column summary layout; see ``csv_writer``."""
-    csv_writer(summary, "summary", path, partition_by, earlier).csv(path)
+def write_summary(summary: DataFrame, path: str, partition_by: Sequence[str] = (), earlier: str = "replace",
+                  bare: DataFrame | None = None) -> None:
+    """Write per-configuration means as the six-column summary layout; see ``csv_writer``.
+
+    ``bare`` has the partitions without a row that get a file of the header alone.
+    """
+    _write(summary, "summary", path, partition_by, earlier, bare)
 
 
 def read_results(spark: SparkSession, paths: str | Sequence[str], layout: str, origin: bool = False) -> DataFrame:

@@ -160,3 +160,25 @@ def test_files_of_several_sweeps_stay_apart(spark, scratch_dir):
     assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [
         ("2024-05-04-16_54", 7, "FIFO", 2, 15.0, 4.0), ("2024-05-04-16_54", 8, "FIFO", 1, 30.0, None),
         ("2024-05-04-17_59", 9, "FIFO", 1, 40.0, -1.0)]
+
+
+def test_files_of_many_sweeps_equal_those_of_the_csv_writer(spark, scratch_dir):
+    # Made-up runs; names and values with quotes, separators and nulls.
+    df = spark.createDataFrame([(7, 'a b:c%"=1', *RUNS[0]), (7, 'a b:c%"=1', ' x,"y', *RUNS[1][1:]), (8, None, *RUNS[2])],
+                               "e long, f string, " + RUN_SCHEMA)
+    one, other = os.path.join(scratch_dir, "one"), os.path.join(scratch_dir, "other")
+    RF.csv_writer(df, "resources", one, ["e", "f"]).csv(one)
+    RF.write_run_log(df, other, "resources", ["e", "f"])
+    texts = lambda root: {os.path.relpath(d, root): sorted(_text(d).split(b"\r\n")) for d in glob.glob(f"{root}/*/*")}
+    assert texts(one) == texts(other) and len(texts(other)) == 2 and os.path.exists(f"{other}/_SUCCESS")
+    # No checksum file is left beside a result, so none was made by a process of its own.
+    assert not glob.glob(f"{other}/*/*/.*")
+
+
+def test_header_alone_where_a_sweep_has_no_summary(spark, scratch_dir):
+    means = spark.createDataFrame([(1, "FIFO", 1, 1, 1, 2.5, None)], "e long, scheduler string, partitions int, "
+                                  "parallelism int, shuffle_partitions int, avg_time_s double, avg_cpu_delta double")
+    for name in ("new", "new"):  # into a new folder, then over what is there
+        path = os.path.join(scratch_dir, name)
+        RF.write_summary(means, path, ["e"], "replace parts", bare=spark.range(2, 4).selectExpr("id e"))
+        assert [_text(f"{path}/e={e}").count(b"\r\n") for e in (1, 2, 3)] == [2, 1, 1]
