@@ -235,3 +235,18 @@ def test_literal_axes_grid_job(spark, small_dir):
     n = len(dict.fromkeys(listed))
     assert GJ.literal_axes_grid(spark, small_dir, experiment_id=exp.experiment_id).count() == 216 * n
     assert GJ.literal_axes_grid(spark, small_dir, experiment_id=-5).count() == 0
+
+
+def test_bootstrap_of_few_runs_shuffles_less_than_its_replicates(spark, small_dir):
+    store = spark.sparkContext._jsc.sc().statusStore()
+
+    def shuffled() -> int:
+        none = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.double, 0)
+        jvm = spark.sparkContext._jvm
+        stages = store.stageList(jvm.java.util.ArrayList(), False, False, none, jvm.java.util.ArrayList())
+        return sum(stages.apply(i).shuffleWriteBytes() for i in range(stages.size()))
+
+    before = shuffled()
+    few = len(SJ.bootstrap_mean_ci(spark, small_dir, replicates=200).collect())
+    sums = 2 * 8 * 200  # bytes of one configuration's sums
+    assert 0 < shuffled() - before < few * sums / 8
