@@ -122,9 +122,7 @@ def restated_summaries(spark: SparkSession, base_dir: str, out_dir: str | None =
         *CONFIG_KEYS, F.col("new_avg_time_s").alias("avg_time_s"), F.col("new_avg_cpu_delta").alias("avg_cpu_delta"))
     out_dir = (out_dir or work_dir(spark, "restated-summaries")).rstrip("/")
     RF.write_summary(summaries.join(written, "experiment_id"), out_dir, partition_by=["experiment_id", "file_name"],
-                     earlier="replace parts")
-    for row in written.join(summaries, "experiment_id", "left_anti").toLocalIterator():  # corrections left nothing of these
-        RF.write_summary(summaries.limit(0), f"{out_dir}/experiment_id={row['experiment_id']}/file_name={row['file_name']}")
+                     earlier="replace parts", bare=written.join(summaries, "experiment_id", "left_anti"))
     return changed
 
 
