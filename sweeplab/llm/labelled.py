@@ -1,4 +1,4 @@
-"""A bounded sample of labelled documents for fitting a classifier."""
+"""Labelled documents for fitting a classifier: all known labels, or a bounded sample of texts."""
 
 from __future__ import annotations
 
@@ -17,16 +17,23 @@ def held_out(parts: int, part: int) -> Column:
     return F.crc32(key) % parts == part
 
 
+def known_labels(labels: DataFrame, label: str, unseen: Column) -> DataFrame:
+    """(doc_id, label) of every document for which ``unseen`` is false.
+
+    A doc_id with contradicting or null labels teaches nothing.
+    """
+    return (labels.where(F.col("doc_id").isNotNull() & ~unseen).groupBy("doc_id")
+            .agg(F.min(label).alias("label"), F.max(label).alias("__most"))
+            .where("label = __most").select("doc_id", "label"))
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, unseen: Column, rows: int) -> DataFrame:
     """(text, label) of up to ``rows`` labelled documents for which ``unseen`` is false.
 
-    A fixed hash order picks the documents, so reruns fit the same model.  A
-    doc_id with contradicting or null labels teaches nothing.  The picked ids
-    are at most ``rows`` small rows, which bounds the broadcast.
+    A fixed hash order picks the documents, so reruns fit the same model.  The
+    picked ids are at most ``rows`` small rows, which bounds the broadcast.
     """
-    known = (labels.where(F.col("doc_id").isNotNull() & ~unseen).groupBy("doc_id")
-             .agg(F.min(label).alias("label"), F.max(label).alias("__most"))
-             .where("label = __most").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id", "label"))
+    known = known_labels(labels, label, unseen).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return docs.select("doc_id", whole("text").alias("text")).join(F.broadcast(known), "doc_id").select("text", "label")
 
 

@@ -133,3 +133,22 @@ def test_without_labels_every_text_still_has_a_score(spark):
     assert {r["s"] for r in toxicity.with_toxicity(docs, labels, F.lit(False), "s").collect()} == {0.5}
     assert all(r["s"] >= pairwise_quality.THRESHOLD
                for r in pairwise_quality.with_quality(docs, labels, F.lit(False), "s").collect())
+
+
+def test_quality_is_learned_from_every_label(spark):
+    # Made-up texts. Only the 40 that a hash order of all ids puts last are bad.
+    order = [r["id"] for r in spark.range(20_500).orderBy(F.xxhash64("id"), "id").collect()]
+    bad = set(order[-40:])
+    rows = [(i, f"ba{i % 7} ko lu{i % 5} mi" + " $$ ##" * 5 * (i in bad), int(i not in bad)) for i in order]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = pairwise_quality.with_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"), F.lit(False), "s")
+    assert {r["doc_id"] for r in scored.where(F.col("s") < pairwise_quality.THRESHOLD).collect()} == bad
+
+
+def test_blocks_hold_every_document_and_both_classes(spark):
+    # Made-up measures: 3 good documents among 1,000.
+    seen = spark.range(1000).selectExpr("id doc_id", "array(float(id)) x", "id < 3 good")
+    held = [(np.frombuffer(r["good"], bool), np.frombuffer(r["x"], np.float32))
+            for r in pairwise_quality.in_blocks(seen, 3, 997, block_rows=100).collect()]
+    assert len(held) == 10 and all(good.sum() == 3 for good, _ in held)
+    assert sorted(x for good, xs in held for x in xs[~good]) == list(range(3, 1000))
