@@ -64,10 +64,7 @@ def run_log_export(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     runs = R.run_log(t.readings)
     layouts = t.experiments.select("experiment_id", "layout")
     out_dir = out_dir or work_dir(spark, "run-log-export")
-    tagged = materialize(runs.join(layouts, "experiment_id"))
-    for layout in RF.RAW_LAYOUTS:
-        RF.write_run_log(tagged.where(F.col("layout") == layout), f"{out_dir}/{layout}", layout,
-                         partition_by=["experiment_id"])
+    RF.write_run_logs(runs.join(layouts, "experiment_id"), out_dir, partition_by=["experiment_id"])
     return runs.select(*R.RUN_COLUMNS)
 
 

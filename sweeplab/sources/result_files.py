@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sweeplab.functions.columns import norm_scheduler
+from sweeplab.session import materialize
 
 # CSV header names of each layout (the first four are shared by all).
 CONFIG_HEADERS = ["Scheduler", "Partitions", "Parallelism", "Shuffle Partitions"]
@@ -119,8 +120,11 @@ def _part_folder(names: Sequence[str], values: Sequence) -> str:
     return "/".join(f"{n}={v}" for n, v in zip(names, escaped))
 
 
-def _write_parts(df: DataFrame, layout: str, folder: str, partition_by: Sequence[str], bare: DataFrame | None) -> None:
-    """Add one file for each partition (and task that holds rows of it) to ``folder`` on a mounted disk.
+def _write_parts(df: DataFrame, folders: dict[str, str], partition_by: Sequence[str], bare: DataFrame | None = None) -> None:
+    """Add one file for each partition (and task that holds rows of it) to a folder on a mounted disk.
+
+    ``folders`` has the folder of each layout; ``df`` and ``bare`` name a row's
+    layout in ``layout``, and rows of other layouts are left out.
 
     Spark's writer starts a process or more for every file and folder that it
     makes on a mounted disk, to set its permissions.  With a file for each of
@@ -128,30 +132,37 @@ def _write_parts(df: DataFrame, layout: str, folder: str, partition_by: Sequence
     formats and gathers the lines, and tasks only put them into files.
     A file gets its name when it is complete; a repeated task replaces it.
     """
-    names, header, run = list(partition_by), header_line(layout), uuid.uuid4().hex
+    names, headers, run = list(partition_by), {n: header_line(n) for n in folders}, uuid.uuid4().hex
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get()
         name = f"part-{task.partitionId():05d}-{run}.csv"
         rows = (row for b in batches for row in b.itertuples(index=False, name=None))
         written = 0
-        for values, part in groupby(rows, key=lambda row: row[:-1]):
-            target = os.path.join(folder, _part_folder(names, values))
+        for (*values, layout), part in groupby(rows, key=lambda row: row[:-1]):
+            target = os.path.join(folders[layout], _part_folder(names, values))
             os.makedirs(target, exist_ok=True)
             unfinished = os.path.join(target, f".{name}.{task.taskAttemptId()}")
             with open(unfinished, "w", encoding="utf-8", newline="") as f:
-                f.write(header + "\r\n")
+                f.write(headers[layout] + "\r\n")
                 f.writelines(row[-1] + "\r\n" for row in part if row[-1] is not None)
             os.replace(unfinished, os.path.join(target, name))
             written += 1
         yield pd.DataFrame({"files": [written]})
 
-    line = F.to_csv(F.struct(*_csv_columns(df, layout)), {"lineSep": "\r\n"})
-    parts = [F.col(c).cast("string").alias(c) for c in names]
-    rows = df.select(*parts, line.alias("line"))
+    line = F.coalesce(*[F.when(F.col("layout") == n, F.to_csv(F.struct(*_csv_columns(df, n)), {"lineSep": "\r\n"}))
+                        for n in folders])
+    parts = [*[F.col(c).cast("string").alias(c) for c in names], "layout"]
+    rows = df.where(F.col("layout").isin(*folders)).select(*parts, line.alias("line"))
     if bare is not None:
         rows = rows.unionByName(bare.select(*parts, F.lit(None).cast("string").alias("line")))
-    rows.hint("rebalance", *names).sortWithinPartitions(*names).mapInPandas(write, "files long").agg(F.sum("files")).collect()
+    rows.hint("rebalance", *names).sortWithinPartitions(*names, "layout").mapInPandas(write, "files long").agg(F.sum("files")).collect()
+
+
+def _clear(nothing: DataFrame, layout: str, path: str, partition_by: Sequence[str]) -> None:
+    """Let Spark take away earlier output; ``nothing`` has the columns of the new one."""
+    csv_writer(nothing, layout, path, partition_by).option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False).csv(path)
 
 
 def _write(df: DataFrame, layout: str, path: str, partition_by: Sequence[str], earlier: str,
@@ -164,13 +175,32 @@ def _write(df: DataFrame, layout: str, path: str, partition_by: Sequence[str], e
             csv_writer(df.limit(0), layout, part).csv(part)
         return
     nothing = df.sparkSession.createDataFrame([], df.schema)
-    if earlier == "replace":  # Spark takes away what is there
-        csv_writer(nothing, layout, path, partition_by).option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", False).csv(path)
-    _write_parts(df, layout, folder, partition_by, bare)
+    if earlier == "replace":
+        _clear(nothing, layout, path, partition_by)
+    _write_parts(df.withColumn("layout", F.lit(layout)), {layout: folder}, partition_by,
+                 bare if bare is None else bare.withColumn("layout", F.lit(layout)))
     csv_writer(nothing, layout, path, partition_by, "keep").csv(path)  # marks the folder as complete
 
 
+def write_run_logs(runs: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write run logs of all raw layouts in one pass, each below ``<path>/<layout>/``, in place of earlier output.
+
+    ``layout`` names the layout of a run; runs of no raw layout are left out.
+    """
+    paths = {layout: f"{path.rstrip('/')}/{layout}" for layout in RAW_LAYOUTS}
+    if _local_folder(runs.sparkSession, path) is None:
+        runs = materialize(runs)
+        for layout, folder in paths.items():
+            write_run_log(runs.where(F.col("layout") == layout), folder, layout, partition_by)
+        return
+    nothing = runs.sparkSession.createDataFrame([], runs.schema)
+    for layout, folder in paths.items():
+        _clear(nothing, layout, folder, partition_by)
+    _write_parts(runs, {layout: _local_folder(runs.sparkSession, folder) for layout, folder in paths.items()}, partition_by)
+    for layout, folder in paths.items():
+        csv_writer(nothing, layout, folder, partition_by, "keep").csv(folder)  # marks the folder as complete
+
+
 def write_run_log(runs: DataFrame, path: str, layout: str = "resources", partition_by: Sequence[str] = (),
                   earlier: str = "replace") -> None:
     """Write a run log in a raw layout (timing, resources or iterations); see ``csv_writer``."""

@@ -182,3 +182,16 @@ def test_header_alone_where_a_sweep_has_no_summary(spark, scratch_dir):
         path = os.path.join(scratch_dir, name)
         RF.write_summary(means, path, ["e"], "replace parts", bare=spark.range(2, 4).selectExpr("id e"))
         assert [_text(f"{path}/e={e}").count(b"\r\n") for e in (1, 2, 3)] == [2, 1, 1]
+
+
+def test_run_logs_of_all_layouts_are_written_in_one_pass(spark, scratch_dir):
+    # Made-up runs; the last one's layout is unknown.
+    layouts = [(7, "timing"), (8, "resources"), (9, "iterations"), (10, "other")]
+    df = spark.createDataFrame([(e, layout, *run) for e, layout in layouts for run in RUNS], "e long, layout string, " + RUN_SCHEMA)
+    RF.write_run_logs(df, scratch_dir, ["e"])
+    RF.write_run_logs(df.where("e <> 8"), scratch_dir, ["e"])  # replaces the first output
+    assert {os.path.relpath(f, scratch_dir) for f in glob.glob(f"{scratch_dir}/*/e=*")} == {"timing/e=7", "iterations/e=9"}
+    for e, layout in (layouts[0], layouts[2]):
+        one = os.path.join(scratch_dir, f"one-{layout}")
+        RF.csv_writer(df.where(f"e = {e}").coalesce(1), layout, one).csv(one)
+        assert sorted(_text(f"{scratch_dir}/{layout}/e={e}").split(b"\r\n")) == sorted(_text(one).split(b"\r\n"))
