@@ -10,15 +10,16 @@ position.
 
 from __future__ import annotations
 
+import csv
 import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -218,6 +219,77 @@ def write_summary(summary: DataFrame, path: str, partition_by: Sequence[str] = (
     _write(summary, "summary", path, partition_by, earlier, bare)
 
 
+def _files_below(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, size) of every data file below a folder on a mounted disk, listed by tasks and stored."""
+    def named(entry: os.DirEntry) -> bool:  # Spark's readers pass over these names too
+        return not (entry.name.startswith(".") or entry.name.startswith("_") and "=" not in entry.name)
+
+    def below(top: str) -> Iterator[str]:
+        with os.scandir(top) as entries:
+            for entry in filter(named, entries):
+                if entry.is_dir():
+                    yield from below(entry.path)
+                else:
+                    yield entry.path
+
+    def first_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for top in (top for b in batches for top in b["path"]):
+            with os.scandir(top) as entries:
+                names = (entry.path for entry in entries if named(entry))
+                while some := list(islice(names, 10_000)):
+                    yield pd.DataFrame({"path": some})
+
+    def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = [f for path in b["path"] for f in (below(path) if os.path.isdir(path) else [path])]
+            yield pd.DataFrame({"path": found, "size": [os.path.getsize(f) for f in found]})
+
+    top = spark.createDataFrame([(folder,)], "path string").mapInPandas(first_level, "path string")
+    return materialize(top.repartition(4 * spark.sparkContext.defaultParallelism, "path").mapInPandas(files, "path string, size long"))
+
+
+def _read_many(spark: SparkSession, folder: str, layout: str, reader: DataFrameReader, whole_bytes: int = 16 << 20) -> DataFrame:
+    """The layout's columns and ``path`` of all files below a folder on a mounted disk.
+
+    Spark's reader plans every file on the driver and opens it at a cost that
+    suits large files.  Here it reads only those above ``whole_bytes`` or with
+    another ending than .csv; tasks read the lines of the others, and Spark
+    parses them.  Both fail on a header of another layout.
+    """
+    headers = layout_headers(layout)
+
+    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for path in (path for b in batches for path in b["path"]):
+            with open(path, encoding="utf-8-sig", errors="replace") as f:
+                rows = (line for line in f if line.strip())
+                found = next(csv.reader([next(rows, header_line(layout))]))
+                if [h.lower() for h in found] != [h.lower() for h in headers]:
+                    raise ValueError(f"{path} has the header {found}, not that of the layout {layout}")
+                while some := [line.rstrip("\n") for line in islice(rows, 10_000)]:
+                    yield path, some
+
+    def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        paths, held = [], []
+        for path, some in lines(batches):
+            paths += [path] * len(some)
+            held += some
+            if len(held) >= 10_000:
+                yield pd.DataFrame({"path": paths, "line": held})
+                paths, held = [], []
+        yield pd.DataFrame({"path": paths, "line": held}, dtype=object)
+
+    files = _files_below(spark, folder)
+    whole = F.col("path").endswith(".csv") & (F.col("size") <= whole_bytes)
+    size = files.where(whole).agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    tasks = max(4 * spark.sparkContext.defaultParallelism, size // (4 * whole_bytes))
+    types = ", ".join(f"`{h}` {HEADER_COLUMNS[h][1].simpleString()}" for h in headers)
+    row = F.from_csv("line", types, {"mode": "FAILFAST"}).alias("row")
+    read = (files.where(whole).repartition(tasks, "path").mapInPandas(gathered, "path string, line string")
+            .select("path", row).select("row.*", "path"))
+    others = ["file:" + re.sub(r"([\\*?{}\[\]])", r"\\\1", r["path"]) for r in files.where(~whole).select("path").collect()]
+    return read.unionByName(reader.csv(others).select(*headers, F.col("_metadata.file_path").alias("path"))) if others else read
+
+
 def read_results(spark: SparkSession, paths: str | Sequence[str], layout: str, origin: bool = False) -> DataFrame:
     """Load CSV folders of a declared layout as a typed table.
 
@@ -231,11 +303,16 @@ def read_results(spark: SparkSession, paths: str | Sequence[str], layout: str, o
     (or ``-results.csv``) and ``experiment_id=<id>`` in each file's path; a
     path without them gives null.
     """
-    schema = layout_schema(layout)
-    raw = (spark.read.schema(schema)
-           .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
-           .option("columnPruning", False)  # a pruned read would check only the headers of the columns it needs
-           .csv(list(paths) if not isinstance(paths, str) else paths))
+    reader = (spark.read.schema(layout_schema(layout))
+              .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+              .option("columnPruning", False))  # a pruned read would check only the headers of the columns it needs
+    folder = _local_folder(spark, paths) if origin and isinstance(paths, str) else None
+    if folder and os.path.isdir(folder):
+        raw = _read_many(spark, folder, layout, reader)
+    else:
+        raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+        if origin:
+            raw = raw.select("*", F.col("_metadata.file_path").alias("path"))
     present = {HEADER_COLUMNS[h][0]: h for h in layout_headers(layout)}
     wanted = SUMMARY_COLUMNS if layout == "summary" else RUN_LOG_COLUMNS
     cols = []
@@ -248,8 +325,7 @@ def read_results(spark: SparkSession, paths: str | Sequence[str], layout: str, o
         else:
             cols.append(F.lit(None).cast(typ).alias(c))
     if origin:
-        path = F.col("_metadata.file_path")
-        cols = [F.nullif(F.regexp_extract(path, STAMPED_FILE, 1), F.lit("")).alias("run_stamp"),
-                F.nullif(F.regexp_extract(path, "experiment_id=([0-9]+)/", 1), F.lit("")).cast("long")
+        cols = [F.nullif(F.regexp_extract("path", STAMPED_FILE, 1), F.lit("")).alias("run_stamp"),
+                F.nullif(F.regexp_extract("path", "experiment_id=([0-9]+)/", 1), F.lit("")).cast("long")
                 .alias("experiment_id"), *cols]
     return raw.select(*cols)

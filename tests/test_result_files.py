@@ -195,3 +195,24 @@ def test_run_logs_of_all_layouts_are_written_in_one_pass(spark, scratch_dir):
         one = os.path.join(scratch_dir, f"one-{layout}")
         RF.csv_writer(df.where(f"e = {e}").coalesce(1), layout, one).csv(one)
         assert sorted(_text(f"{scratch_dir}/{layout}/e={e}").split(b"\r\n")) == sorted(_text(one).split(b"\r\n"))
+
+
+def test_many_files_are_read_without_planning_each(spark, scratch_dir):
+    # Made-up runs of 40 sweeps, one with a quoted name and one file that is left unfinished.
+    df = spark.createDataFrame([(e, "2024-05-04-16_54-raw_results.csv", *run) for e in range(40) for run in RUNS]
+                               + [(40, "a b%.csv", 'x,"y', *RUNS[0][1:])], "experiment_id long, file_name string, " + RUN_SCHEMA)
+    path = os.path.join(scratch_dir, "sweeps")
+    RF.write_run_log(df, path, "iterations", ["experiment_id", "file_name"])
+    with open(os.path.join(path, "experiment_id=1", ".part-unfinished.csv"), "w") as f:
+        f.write("Sched")
+    read = RF.read_results(spark, path, "iterations", origin=True)
+    assert not [f for f in read.inputFiles() if f.endswith(".csv")]
+    rows = sorted(map(tuple, read.collect()), key=repr)
+    assert len(rows) == 121 and sum(r[0] is None for r in rows) == 1 and {r[1] for r in rows} == set(range(41))
+    # Large files are left to Spark's reader, with the same rows.
+    reader = spark.read.schema(RF.layout_schema("iterations")).option("header", True)
+    columns = RF.layout_headers("iterations")
+    small, large = (RF._read_many(spark, path, "iterations", reader, n).select(*columns) for n in (1 << 20, 10))
+    assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, large.collect()), key=repr)
+    with pytest.raises(Exception, match="header"):
+        RF.read_results(spark, path, "resources", origin=True).count()
