@@ -14,14 +14,13 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sweeplab.llm.blocks import doc_ids, from_planes, packed, planes, small_batches
+from sweeplab.llm.blocks import bucketed, doc_ids, from_appearing, from_planes, n_buckets, packed, planes, small_batches
 from sweeplab.llm.text import lower_words
 from sweeplab.session import materialize
 
@@ -45,49 +44,44 @@ def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return h ^ (h >> np.uint64(32))
 
 
-class Grams:
-    """Distinct pairs or triples of a block in the order of their hashes.
-
-    Of the hashes only the first ``bits`` count.  ``at`` has the gram that each token ends, ``sample`` a token that ends
-    each gram, ``own`` how often the block's training texts have it.
-    """
-
-    def __init__(self, hashes: np.ndarray, learn: np.ndarray, bits: int):
-        hashes = hashes >> np.uint64(64 - bits) << np.uint64(64 - bits)
-        self.keys, self.sample, at = np.unique(hashes, return_index=True, return_inverse=True)
-        self.at = at.astype(np.int32)
-        self.own = np.bincount(self.at[learn], minlength=len(self.keys))
-
-
 class Block:
-    """A block's tokens, its pairs and, if wanted, its triples.
+    """A block's tokens, and its distinct pairs and triples in order of appearance.
 
     Two end marks stand before the first word of a document.  As they are no
     pair of the texts, this context has the number after the last pair's.
+    ``own_pairs`` and ``own_triples`` tell how often the block's training texts have each.
     """
 
-    def __init__(self, row, bits: int, triples: bool = True):
+    def __init__(self, row, bits: int):
         self.row = row
         self.hashes = np.frombuffer(row.hashes, np.uint64)
-        self.codes = from_planes(row.codes, np.uint32)
         self.sizes = from_planes(row.sizes, np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
+        self.triples, token = from_appearing(row.triples, int(self.sizes.sum()))
+        self.ending, triple = from_appearing(row.pairs, len(token))
+        self.second, _ = from_appearing(row.words, len(triple))
+        pairs = self.ending[self.triples]
+        self.codes = self.second[pairs]
+        # The last document's end mark also stands before the first word of the block.
+        self.first = self.codes[token[triple] - 1]
+        context = np.roll(pairs, 1)
+        context[self.starts] = len(triple)
+        self.context = context[token]
         learn = np.unpackbits(np.frombuffer(row.learn, np.uint8), count=row.n_docs).astype(bool)
         self.train_docs = int(learn.sum())
         self.learn = np.repeat(learn, self.sizes)
-        self.word_order = np.argsort(self.hashes)
-        # Every document ends with the end mark, which is also what stands before its first word.
-        before = np.concatenate((self.codes[-1:], self.codes[:-1]))
-        hashes = mixed(self.hashes[before], self.hashes[self.codes])
-        self.pairs = Grams(hashes, self.learn, bits)
-        self.first, self.second = before[self.pairs.sample], self.codes[self.pairs.sample]
-        if triples:
-            hashes = np.roll(hashes, 1)
-            hashes[self.starts] = 0
-            self.triples = Grams(mixed(hashes, self.hashes[self.codes]), self.learn, bits)
-            context = np.roll(self.pairs.at, 1)
-            context[self.starts] = len(self.pairs.keys)
-            self.context, self.ending = context[self.triples.sample], self.pairs.at[self.triples.sample]
+        self.own_triples = np.bincount(self.triples[self.learn], minlength=len(token))
+        self.own_pairs = np.bincount(self.ending, self.own_triples, len(triple)).astype(np.int64)
+        self.unused = np.uint64(64 - bits)
+        self.pair_hashes = mixed(self.hashes[self.first], self.hashes[self.second])
+
+    def pair_keys(self, of=slice(None)) -> np.ndarray:
+        """Of the hashes only the first ``bits`` count."""
+        return self.pair_hashes[of] >> self.unused << self.unused
+
+    def triple_keys(self, of: np.ndarray) -> np.ndarray:
+        """For triples that don't open a document."""
+        return mixed(self.pair_hashes[self.context[of]], self.hashes[self.second[self.ending[of]]]) >> self.unused << self.unused
 
     def count(self, codes: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(codes, weights, minlength=len(self.hashes))
@@ -102,8 +96,8 @@ class Block:
 
         Without the replies to what was ``asked``, unsettled triples have the block's own counts.
         """
-        sums, owned = self.triples.own.copy(), self.triples.own > 0
-        opening = self.context == len(self.pairs.keys)
+        sums, owned = self.own_triples.copy(), self.own_triples > 0
+        opening = self.context == len(self.own_pairs)
         sums[opening], owned[opening] = pair_sums[self.ending[opening]], pair_owned[self.ending[opening]]
         if asked is not None:
             wanted = self.unsettled(shared)
@@ -115,7 +109,7 @@ class Block:
 
         Triples count in the one block that owns them.  ``asked`` has the sums over all blocks for shared pairs.
         """
-        size = len(self.pairs.keys) + 1
+        size = len(self.own_pairs) + 1
         found = [np.bincount(of[owned & kind], minlength=size) for of, kind in (
             (self.context, sums == 1), (self.context, sums == 2), (self.context, sums > 2), (self.ending, True))]
         if asked is not None:
@@ -131,14 +125,16 @@ def up_to_four(counts: np.ndarray) -> list[float]:
 
 
 def requests(block: int, keys: np.ndarray, counts: list[np.ndarray], shards: int, notes: list[float]) -> pd.DataFrame:
-    """The sorted ``keys`` and their counts, cut by hash range; differences of sorted keys compress well.
+    """The ``keys`` in order and their counts, cut by hash range; differences of sorted keys compress well.
 
     ``notes`` are numbers to be summed over all blocks; they go with the first row, which is always sent.
     """
+    order = np.argsort(keys)
+    keys, counts = keys[order], [c[order].astype(np.uint64) for c in counts]
     edges = [(i << 64) // shards for i in range(1, shards)]
     cuts = [0, *np.searchsorted(keys, np.array(edges, np.uint64)).tolist(), len(keys)]
     return pd.DataFrame([(s, block, planes(np.diff(keys[a:b], prepend=np.uint64(0))),
-                          [planes(c[a:b].astype(np.uint64)) for c in counts], None if s else notes)
+                          [planes(c[a:b]) for c in counts], None if s else notes)
                          for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a or not s],
                         columns=["shard", "block", "keys", "counts", "notes"])
 
@@ -152,12 +148,14 @@ def answer(pieces: pd.DataFrame) -> pd.DataFrame:
     many keys sum to 1, 2, 3, 4 and to more than 0, and the total.
     """
     asked = [np.cumsum(from_planes(k, np.uint64), dtype=np.uint64) for k in pieces["keys"]]
-    keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+    every = np.concatenate(asked)
+    keys = np.unique(every)
     width = len(pieces["counts"].iloc[0])
     with tempfile.TemporaryFile() as file:
         # A file of no bytes can't be mapped.
         model = np.memmap(file, np.uint64, "w+", shape=(width + 1, max(len(keys), 1)))[:, :len(keys)]
         model[0] = keys
+        at = np.searchsorted(model[0], every)
         owned = np.zeros(len(at), bool)
         for i in range(width):
             counts = np.concatenate([from_planes(c[i], np.uint64) for c in pieces["counts"]])
@@ -171,23 +169,25 @@ def answer(pieces: pd.DataFrame) -> pd.DataFrame:
         shared = (np.bincount(at, minlength=len(keys)) > 1)[at]
         ends = np.cumsum([len(a) for a in asked])
         rows = []
-        for n, (keys_asked, end) in enumerate(zip(asked, ends)):
-            place = np.searchsorted(model[0], keys_asked)
-            sums = [planes(np.asarray(model[i + 1][place])) for i in range(width)]
-            bits = [planes(np.packbits(b[end - len(keys_asked):end])) for b in (owned, shared)]
+        for n, (start, end) in enumerate(zip([0, *ends], ends)):
+            sums = [planes(np.asarray(of[at[start:end]])) for of in model[1:]]
+            bits = [planes(np.packbits(b[start:end])) for b in (owned, shared)]
             rows.append((pieces["shard"].iloc[0], pieces["block"].iloc[n], [*sums, *bits], None if n else facts,
                          pieces["notes"].iloc[n]))
         del model
     return pd.DataFrame(rows, columns=["shard", "block", "sums", "facts", "notes"])
 
 
-def in_order(replies: pd.DataFrame) -> list[np.ndarray]:
-    """Sums for all keys that a block asked for, in the order of their hashes; then which it owns and which it shares."""
-    pieces = replies.sort_values("shard")["sums"].tolist()
+def in_order(replies: pd.DataFrame, keys: np.ndarray) -> list[np.ndarray]:
+    """Sums for all ``keys`` that a block asked for; then which it owns and which it shares."""
+    pieces, order = replies.sort_values("shard")["sums"].tolist(), np.argsort(keys)
     numbers = [[from_planes(p[i], np.uint64) for p in pieces] for i in range(len(pieces[0]) - 2)]
     bits = [[np.unpackbits(from_planes(p[i], np.uint8), count=len(n)) for p, n in zip(pieces, numbers[0])]
             for i in (-2, -1)]
-    return [*(np.concatenate(n).astype(np.int64) for n in numbers), *(np.concatenate(b).astype(bool) for b in bits)]
+    found = [np.empty(len(keys), kind) for kind in (*[np.int64] * len(numbers), bool, bool)]
+    for one, parts in zip(found, numbers + bits):
+        one[order] = np.concatenate(parts)
+    return found
 
 
 def word_counts(block: Block, precede: np.ndarray, owned: np.ndarray) -> list[np.ndarray]:
@@ -245,76 +245,76 @@ def score_blocks(blocks: DataFrame, n_blocks: int, block_tokens: int) -> DataFra
     """Scores of the documents in stored blocks."""
     spark = blocks.sparkSession
     # Few enough keys for a task's memory in each shard, and work for every task.
-    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks // 4)
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks // 4)
     # So long that a gram shares its hash with another one in 2^28 times at most, while 64 bits allow it.
     bits = min(64, 28 + (n_blocks * block_tokens).bit_length())
 
-    def with_replies(work: Callable[..., pd.DataFrame], schema: str, **replies: DataFrame) -> DataFrame:
+    def with_replies(work: Callable[..., pd.DataFrame], schema: str, replies: DataFrame) -> DataFrame:
         """``work`` on each block and, by name, what it was told."""
         def of(row: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-            return work(next(row.itertuples(index=False)), **{name: in_order(part) for name, part in told.groupby("about")})
-
-        told = reduce(DataFrame.unionByName, [r.select("block", "shard", "sums", F.lit(name).alias("about"))
-                                              for name, r in replies.items()])
+            b, told = Block(next(row.itertuples(index=False)), bits), dict(iter(told.groupby("about")))
+            known = {"pairs": in_order(told["pairs"], b.pair_keys())}
+            shared = known["pairs"][-1]
+            for about, keys in (("triples", lambda: b.triple_keys(b.unsettled(shared))),
+                                ("facts", lambda: b.pair_keys(shared)), ("words", lambda: b.hashes)):
+                if about in told:
+                    known[about] = in_order(told[about], keys())
+            return work(b, **known)
+
+        told = replies.select("block", "shard", "sums", "about")
         return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInPandas(of, schema)
 
-    def answered(asked: DataFrame) -> DataFrame:
-        return materialize(asked.groupBy("shard").applyInPandas(answer, REPLIES))
-
     def ask_pairs(batches):
         for batch in batches:
             for row in batch.itertuples(index=False):
-                b = Block(row, bits, triples=False)
-                yield requests(row.block, b.pairs.keys, [b.pairs.own], shards, [b.train_docs])
+                b = Block(row, bits)
+                yield requests(row.block, b.pair_keys(), [b.own_pairs], shards, [b.train_docs])
 
-    def ask_triples(row, pairs):
-        b = Block(row, bits)
-        wanted = b.unsettled(pairs[2])
-        return requests(row.block, b.triples.keys[wanted], [b.triples.own[wanted]], shards, [])
+    def ask_triples(b, pairs):
+        wanted = b.unsettled(pairs[-1])
+        return requests(b.row.block, b.triple_keys(wanted), [b.own_triples[wanted]], shards, [])
 
-    def ask_facts(row, pairs, triples):
-        b = Block(row, bits)
+    def ask_facts(b, pairs, triples):
         sums, owned = b.triple_sums(*pairs, triples)
-        facts = b.pair_facts(sums, owned)
-        shared = np.flatnonzero(pairs[2])
-        return requests(row.block, b.pairs.keys[shared], [f[shared] for f in facts], shards,
+        facts, shared = b.pair_facts(sums, owned), np.flatnonzero(pairs[-1])
+        return requests(b.row.block, b.pair_keys(shared), [f[shared] for f in facts], shards,
                         [*up_to_four(sums[owned]), *(float(f[-1]) for f in facts[:3])])
 
-    def ask_words(row, pairs, facts):
-        b = Block(row, bits)
-        precede = b.pair_facts(*b.triple_sums(*pairs), pairs[2], facts)[3][:-1]
-        counts = word_counts(b, precede, pairs[1])
-        return requests(row.block, b.hashes[b.word_order], [c[b.word_order] for c in counts], shards,
-                        up_to_four(precede[pairs[1]]))
-
-    with small_batches(spark):
-        pairs = answered(blocks.mapInPandas(ask_pairs, REQUESTS))
-        triples = answered(with_replies(ask_triples, REQUESTS, pairs=pairs))
-        facts = answered(with_replies(ask_facts, REQUESTS, pairs=pairs, triples=triples))
-        words = answered(with_replies(ask_words, REQUESTS, pairs=pairs, facts=facts))
-    word_facts, pair_kinds = summed(words, "facts"), summed(words, "notes")
-    train_docs, noted = summed(pairs, "notes")[0], summed(facts, "notes")
-    triple_kinds, openings = noted[:4], noted[4:]
-    train_tokens, types = word_facts[5], word_facts[4]
-
-    def score(row, pairs, triples, facts, words):
-        b = Block(row, bits)
-        sums, owned = b.triple_sums(*pairs, triples)
-        *followers, precede = b.pair_facts(sums, owned, pairs[2], facts)
-        for kind, n in zip(followers, openings):
-            kind[-1] = n
-        place = np.argsort(b.word_order)
-        seen, after, *kinds, follows = [w[place] for w in words[:-2]]
-        lower = interpolated(precede[:-1], discounts(*pair_kinds), kinds, after, b.first,
-                             word_chances(follows, word_facts)[b.second])
-        chances = interpolated(sums, discounts(*triple_kinds), followers, np.append(pairs[0], train_docs), b.context,
-                               lower[b.ending])
-        of_docs = lambda values: np.add.reduceat(values, b.starts)
-        return pd.DataFrame({
-            "doc_id": pd.array(doc_ids(row), "Int64"), "n_tokens": b.sizes,
-            "n_known": of_docs((seen > 0)[b.codes].astype(np.int64)), "train_tokens": int(train_tokens),
-            "base_score": of_docs(np.log10((seen + 1) / (train_tokens + types + 1))[b.codes]),
-            "score": of_docs(np.log10(chances)[b.triples.at])})
-
-    with small_batches(spark):
-        return materialize(with_replies(score, SCORES, pairs=pairs, triples=triples, facts=facts, words=words))
+    def ask_words(b, pairs, facts):
+        precede = b.pair_facts(*b.triple_sums(*pairs), pairs[-1], facts)[3][:-1]
+        return requests(b.row.block, b.hashes, word_counts(b, precede, pairs[1]), shards, up_to_four(precede[pairs[1]]))
+
+    with small_batches(spark), bucketed(spark, "replies", "about") as store:
+        def answered(asked: DataFrame, about: str) -> DataFrame:
+            """All replies so far."""
+            replies = asked.groupBy("shard").applyInPandas(answer, REPLIES).withColumn("about", F.lit(about))
+            return store(replies.repartition(n_buckets(spark), "block"))
+
+        replies = answered(blocks.mapInPandas(ask_pairs, REQUESTS), "pairs")
+        replies = answered(with_replies(ask_triples, REQUESTS, replies), "triples")
+        replies = answered(with_replies(ask_facts, REQUESTS, replies), "facts")
+        replies = answered(with_replies(ask_words, REQUESTS, replies.where("about != 'triples'")), "words")
+        pairs, facts, words = (replies.where(F.col("about") == about) for about in ("pairs", "facts", "words"))
+        word_facts, pair_kinds = summed(words, "facts"), summed(words, "notes")
+        train_docs, noted = summed(pairs, "notes")[0], summed(facts, "notes")
+        triple_kinds, openings = noted[:4], noted[4:]
+        train_tokens, types = word_facts[5], word_facts[4]
+
+        def score(b, pairs, triples, facts, words):
+            sums, owned = b.triple_sums(*pairs, triples)
+            *followers, precede = b.pair_facts(sums, owned, pairs[-1], facts)
+            for kind, n in zip(followers, openings):
+                kind[-1] = n
+            seen, after, *kinds, follows = words[:-2]
+            lower = interpolated(precede[:-1], discounts(*pair_kinds), kinds, after, b.first,
+                                 word_chances(follows, word_facts)[b.second])
+            chances = interpolated(sums, discounts(*triple_kinds), followers, np.append(pairs[0], train_docs), b.context,
+                                   lower[b.ending])
+            of_docs = lambda values: np.add.reduceat(values, b.starts)
+            return pd.DataFrame({
+                "doc_id": pd.array(doc_ids(b.row), "Int64"), "n_tokens": b.sizes,
+                "n_known": of_docs((seen > 0)[b.codes].astype(np.int64)), "train_tokens": int(train_tokens),
+                "base_score": of_docs(np.log10((seen + 1) / (train_tokens + types + 1))[b.codes]),
+                "score": of_docs(np.log10(chances)[b.triples])})
+
+        return materialize(with_replies(score, SCORES, replies))
