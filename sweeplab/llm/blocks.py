@@ -9,7 +9,6 @@ third of all texts contain costs no more than one row a block.
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -44,7 +43,7 @@ def packed(docs: DataFrame, tokenise: Callable[[str | None], list[bytes]],
     def block(number: int, docs_in: list[tuple], tokens: list[bytes]) -> pd.DataFrame:
         ids, learn, sizes = zip(*docs_in)
         words = pa.array(tokens, pa.large_binary()).dictionary_encode()
-        known, codes = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
+        known, codes = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy().astype(np.int64)
         pairs, triples = grams(codes, np.array(sizes))
         of_triple, of_pair = first_seen(triples), first_seen(pairs)
         return pd.DataFrame([{
@@ -157,13 +156,12 @@ def planes(numbers: np.ndarray) -> bytes:
     numbers = numbers.view(np.uint64 if numbers.dtype.itemsize == 8 else numbers.dtype)
     numbers = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
     data = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T)
-    packer = zlib.compressobj(1, strategy=zlib.Z_RLE)
-    return bytes([numbers.itemsize]) + packer.compress(data) + packer.flush()
+    return np.array([numbers.itemsize, len(numbers)], np.uint64).tobytes() + pa.compress(data, "zstd", asbytes=True)
 
 
 def from_planes(data: bytes, kind) -> np.ndarray:
-    width = data[0]
-    columns = np.frombuffer(zlib.decompress(memoryview(data)[1:]), np.uint8).reshape(width, -1)
+    width, size = np.frombuffer(data, np.uint64, 2).tolist()
+    columns = np.frombuffer(pa.decompress(memoryview(data)[16:], width * size, "zstd"), np.uint8).reshape(width, size)
     numbers = np.ascontiguousarray(columns.T).view(f"u{width}").reshape(-1)
     return numbers.astype(np.uint64).view(kind) if np.dtype(kind).itemsize == 8 else numbers.astype(kind)
 

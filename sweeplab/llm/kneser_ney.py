@@ -149,7 +149,9 @@ def answer(pieces: pd.DataFrame) -> pd.DataFrame:
     """
     asked = [np.cumsum(from_planes(k, np.uint64), dtype=np.uint64) for k in pieces["keys"]]
     every = np.concatenate(asked)
-    keys = np.unique(every)
+    # For many integers np.unique builds a hash table, which takes several times as long as sorting them.
+    keys = np.sort(every)
+    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
     width = len(pieces["counts"].iloc[0])
     with tempfile.TemporaryFile() as file:
         # A file of no bytes can't be mapped.

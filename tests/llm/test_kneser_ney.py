@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sweeplab.llm import kneser_ney
+from sweeplab.llm import blocks, kneser_ney
 
 ROWS = [(1, "the cat sat on the mat"), (2, "the cat ate the rat"), (3, "A cat\tsat on a mat\n"), (4, "the rat ran"),
         (5, None), (6, ""), (None, "the cat sat"), (2 ** 60 + 1, "the dog sat on the mat"), (8, "the cat sat on the mat"),
@@ -65,3 +65,15 @@ def test_every_row_is_scored_and_no_row_is_fine(spark):
     assert kneser_ney.score_documents(docs.limit(0), F.lit(True)).count() == 0
     untaught = kneser_ney.score_documents(docs, F.lit(False)).collect()
     assert all(r["n_known"] == 0 and r["score"] == 0 for r in untaught)
+
+
+def test_stored_replies_join_their_blocks_without_a_shuffle(spark):
+    rows = spark.range(20).withColumnRenamed("id", "block")
+    with blocks.bucketed(spark, "blocks") as store, blocks.bucketed(spark, "replies", "about") as reply:
+        stored = store(rows)
+        for about in ("pairs", "words"):
+            told = reply(rows.withColumn("about", F.lit(about)))
+        joined = stored.groupBy("block").cogroup(told.groupBy("block")).applyInPandas(
+            lambda one, other: one.assign(n=len(other)), "block long, n long")
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, joined.collect())) == [(i, 2) for i in range(20)]
