@@ -27,7 +27,10 @@ from sweeplab.session import materialize
 END = b"\n"
 BLOCK_TOKENS = 500_000
 REQUESTS = "shard int, block long, keys binary, counts array<binary>, notes array<double>"
-REPLIES = "shard int, block long, sums array<binary>, facts array<double>, notes array<double>"
+REPLIES = ("shard int, block long, sums array<binary>, owned binary, shared binary, names binary, facts array<double>, "
+           "notes array<double>")
+# What blocks use of a reply besides the sums.
+TOLD = {"pairs": ("owned", "shared", "names"), "triples": ("owned",), "facts": (), "words": ()}
 SCORES = ("doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
@@ -124,8 +127,17 @@ def up_to_four(counts: np.ndarray) -> list[float]:
     return [float((counts == n).sum()) for n in (1, 2, 3, 4)]
 
 
+def ascending(keys: np.ndarray) -> bytes:
+    """Keys in order; their differences compress well."""
+    return planes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def from_ascending(data: bytes) -> np.ndarray:
+    return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
+
+
 def requests(block: int, keys: np.ndarray, counts: list[np.ndarray], shards: int, notes: list[float]) -> pd.DataFrame:
-    """The ``keys`` in order and their counts, cut by hash range; differences of sorted keys compress well.
+    """The ``keys`` in order and their counts, cut by hash range.
 
     ``notes`` are numbers to be summed over all blocks; they go with the first row, which is always sent.
     """
@@ -133,21 +145,32 @@ def requests(block: int, keys: np.ndarray, counts: list[np.ndarray], shards: int
     keys, counts = keys[order], [c[order].astype(np.uint64) for c in counts]
     edges = [(i << 64) // shards for i in range(1, shards)]
     cuts = [0, *np.searchsorted(keys, np.array(edges, np.uint64)).tolist(), len(keys)]
-    return pd.DataFrame([(s, block, planes(np.diff(keys[a:b], prepend=np.uint64(0))),
+    return pd.DataFrame([(s, block, ascending(keys[a:b]),
                           [planes(c[a:b]) for c in counts], None if s else notes)
                          for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a or not s],
                         columns=["shard", "block", "keys", "counts", "notes"])
 
 
-def answer(pieces: pd.DataFrame) -> pd.DataFrame:
+def owners(at: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """Whether each request owns its key, as exactly one of those that have counted it does."""
+    counted, owner, owned = np.flatnonzero(counts), np.full(size, -1), np.zeros(len(at), bool)
+    owner[at[counted]] = counted
+    owned[owner[owner >= 0]] = True
+    return owned
+
+
+def answer(pieces: pd.DataFrame, told: tuple[str, ...] = ()) -> pd.DataFrame:
     """Sum the counts of all blocks by key and tell each block its keys' sums.
 
-    After the sums come two bits for each key: whether the block owns it, as
-    exactly one of those that have counted it does, and whether other blocks
-    ask for it too.  ``facts``, on one row of a shard, has for each count how
-    many keys sum to 1, 2, 3, 4 and to more than 0, and the total.
+    With them goes what ``told`` lists: a bit for each key that the block owns,
+    a bit for each that other blocks ask for too, and names for the latter.
+    Names number the shard's shared keys from its first key on.  So they stand
+    for the keys in the same shard and in the same order, but lie closer
+    together, which makes later requests smaller.  ``facts``, on one row of a
+    shard, has for each count how many keys sum to 1, 2, 3, 4 and to more than
+    0, and the total.
     """
-    asked = [np.cumsum(from_planes(k, np.uint64), dtype=np.uint64) for k in pieces["keys"]]
+    asked = [from_ascending(k) for k in pieces["keys"]]
     every = np.concatenate(asked)
     # For many integers np.unique builds a hash table, which takes several times as long as sorting them.
     keys = np.sort(every)
@@ -158,37 +181,41 @@ def answer(pieces: pd.DataFrame) -> pd.DataFrame:
         model = np.memmap(file, np.uint64, "w+", shape=(width + 1, max(len(keys), 1)))[:, :len(keys)]
         model[0] = keys
         at = np.searchsorted(model[0], every)
-        owned = np.zeros(len(at), bool)
         for i in range(width):
             counts = np.concatenate([from_planes(c[i], np.uint64) for c in pieces["counts"]])
             model[i + 1] = np.bincount(at, counts, len(keys)).astype(np.uint64)
-            if not i:
-                counted = np.flatnonzero(counts)
-                owner = np.full(len(keys), -1)
-                owner[at[counted]] = counted
-                owned[owner[owner >= 0]] = True
+            if not i and "owned" in told:
+                owned = owners(at, counts, len(keys))
         facts = [float(x) for sums in model[1:] for x in (*up_to_four(sums), (sums > 0).sum(), sums.sum())]
-        shared = (np.bincount(at, minlength=len(keys)) > 1)[at]
+        if "shared" in told:
+            several = np.bincount(at, minlength=len(keys)) > 1
+            shared, names = several[at], keys[:1] + np.cumsum(several, dtype=np.uint64) - np.uint64(1)
         ends = np.cumsum([len(a) for a in asked])
         rows = []
         for n, (start, end) in enumerate(zip([0, *ends], ends)):
-            sums = [planes(np.asarray(of[at[start:end]])) for of in model[1:]]
-            bits = [planes(np.packbits(b[start:end])) for b in (owned, shared)]
-            rows.append((pieces["shard"].iloc[0], pieces["block"].iloc[n], [*sums, *bits], None if n else facts,
-                         pieces["notes"].iloc[n]))
+            mine = at[start:end]
+            rows.append((pieces["shard"].iloc[0], pieces["block"].iloc[n], [planes(np.asarray(of[mine])) for of in model[1:]],
+                         planes(np.packbits(owned[start:end])) if "owned" in told else None,
+                         planes(np.packbits(shared[start:end])) if "shared" in told else None,
+                         ascending(names[mine[shared[start:end]]]) if "names" in told else None,
+                         None if n else facts, pieces["notes"].iloc[n]))
         del model
-    return pd.DataFrame(rows, columns=["shard", "block", "sums", "facts", "notes"])
+    return pd.DataFrame(rows, columns=["shard", "block", "sums", "owned", "shared", "names", "facts", "notes"])
 
 
 def in_order(replies: pd.DataFrame, keys: np.ndarray) -> list[np.ndarray]:
-    """Sums for all ``keys`` that a block asked for; then which it owns and which it shares."""
-    pieces, order = replies.sort_values("shard")["sums"].tolist(), np.argsort(keys)
-    numbers = [[from_planes(p[i], np.uint64) for p in pieces] for i in range(len(pieces[0]) - 2)]
-    bits = [[np.unpackbits(from_planes(p[i], np.uint8), count=len(n)) for p, n in zip(pieces, numbers[0])]
-            for i in (-2, -1)]
-    found = [np.empty(len(keys), kind) for kind in (*[np.int64] * len(numbers), bool, bool)]
+    """Sums for all ``keys`` that a block asked for; then, if told, which it owns, which it shares, and their names."""
+    replies, order = replies.sort_values("shard"), np.argsort(keys)
+    numbers = [[from_planes(s, np.uint64) for s in sums] for sums in zip(*replies["sums"])]
+    bits = [[np.unpackbits(from_planes(b, np.uint8), count=len(n)) for b, n in zip(replies[kind], numbers[0])]
+            for kind in ("owned", "shared") if replies[kind].notna().all()]
+    found = [np.empty(len(keys), kind) for kind in (*[np.int64] * len(numbers), *[bool] * len(bits))]
     for one, parts in zip(found, numbers + bits):
         one[order] = np.concatenate(parts)
+    if "names" in replies and replies["names"].notna().all():
+        names = np.zeros(len(keys), np.uint64)
+        names[order[found[-1][order]]] = np.concatenate([from_ascending(n) for n in replies["names"]])
+        found.append(names)
     return found
 
 
@@ -251,19 +278,19 @@ def score_blocks(blocks: DataFrame, n_blocks: int, block_tokens: int) -> DataFra
     # So long that a gram shares its hash with another one in 2^28 times at most, while 64 bits allow it.
     bits = min(64, 28 + (n_blocks * block_tokens).bit_length())
 
-    def with_replies(work: Callable[..., pd.DataFrame], schema: str, replies: DataFrame) -> DataFrame:
-        """``work`` on each block and, by name, what it was told."""
+    def with_replies(work: Callable[..., pd.DataFrame], schema: str, replies: DataFrame, *more: str) -> DataFrame:
+        """``work`` on each block and, by name, what it was told; ``more`` are columns that only some work needs."""
         def of(row: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
             b, told = Block(next(row.itertuples(index=False)), bits), dict(iter(told.groupby("about")))
             known = {"pairs": in_order(told["pairs"], b.pair_keys())}
-            shared = known["pairs"][-1]
+            shared = known["pairs"][2]
             for about, keys in (("triples", lambda: b.triple_keys(b.unsettled(shared))),
                                 ("facts", lambda: b.pair_keys(shared)), ("words", lambda: b.hashes)):
                 if about in told:
                     known[about] = in_order(told[about], keys())
             return work(b, **known)
 
-        told = replies.select("block", "shard", "sums", "about")
+        told = replies.select("block", "shard", "sums", "owned", "shared", "about", *more)
         return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInPandas(of, schema)
 
     def ask_pairs(batches):
@@ -277,9 +304,10 @@ def score_blocks(blocks: DataFrame, n_blocks: int, block_tokens: int) -> DataFra
         return requests(b.row.block, b.triple_keys(wanted), [b.own_triples[wanted]], shards, [])
 
     def ask_facts(b, pairs, triples):
+        *pairs, names = pairs
         sums, owned = b.triple_sums(*pairs, triples)
         facts, shared = b.pair_facts(sums, owned), np.flatnonzero(pairs[-1])
-        return requests(b.row.block, b.pair_keys(shared), [f[shared] for f in facts], shards,
+        return requests(b.row.block, names[shared], [f[shared] for f in facts], shards,
                         [*up_to_four(sums[owned]), *(float(f[-1]) for f in facts[:3])])
 
     def ask_words(b, pairs, facts):
@@ -289,12 +317,13 @@ def score_blocks(blocks: DataFrame, n_blocks: int, block_tokens: int) -> DataFra
     with small_batches(spark), bucketed(spark, "replies", "about") as store:
         def answered(asked: DataFrame, about: str) -> DataFrame:
             """All replies so far."""
-            replies = asked.groupBy("shard").applyInPandas(answer, REPLIES).withColumn("about", F.lit(about))
+            replies = asked.groupBy("shard").applyInPandas(lambda pieces: answer(pieces, TOLD[about]), REPLIES)
+            replies = replies.withColumn("about", F.lit(about))
             return store(replies.repartition(n_buckets(spark), "block"))
 
         replies = answered(blocks.mapInPandas(ask_pairs, REQUESTS), "pairs")
         replies = answered(with_replies(ask_triples, REQUESTS, replies), "triples")
-        replies = answered(with_replies(ask_facts, REQUESTS, replies), "facts")
+        replies = answered(with_replies(ask_facts, REQUESTS, replies, "names"), "facts")
         replies = answered(with_replies(ask_words, REQUESTS, replies.where("about != 'triples'")), "words")
         pairs, facts, words = (replies.where(F.col("about") == about) for about in ("pairs", "facts", "words"))
         word_facts, pair_kinds = summed(words, "facts"), summed(words, "notes")
@@ -307,7 +336,7 @@ def score_blocks(blocks: DataFrame, n_blocks: int, block_tokens: int) -> DataFra
             *followers, precede = b.pair_facts(sums, owned, pairs[-1], facts)
             for kind, n in zip(followers, openings):
                 kind[-1] = n
-            seen, after, *kinds, follows = words[:-2]
+            seen, after, *kinds, follows = words
             lower = interpolated(precede[:-1], discounts(*pair_kinds), kinds, after, b.first,
                                  word_chances(follows, word_facts)[b.second])
             chances = interpolated(sums, discounts(*triple_kinds), followers, np.append(pairs[0], train_docs), b.context,

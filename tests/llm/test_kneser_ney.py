@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,22 @@ def test_every_row_is_scored_and_no_row_is_fine(spark):
     assert all(r["n_known"] == 0 and r["score"] == 0 for r in untaught)
 
 
+def test_shared_keys_get_names_that_take_less_room():
+    hashes = np.random.default_rng(1).integers(0, 2 ** 64, 3000, np.uint64)
+    texts = {0: hashes[:2000], 1: hashes[1000:]}
+    asked = pd.concat([kneser_ney.requests(block, keys, [np.ones(2000, int)], 4, []) for block, keys in texts.items()])
+    replies = pd.concat([kneser_ney.answer(pieces, ("owned", "shared", "names")) for _, pieces in asked.groupby("shard")])
+    (_, _, shared, names), (_, _, _, other) = [
+        kneser_ney.in_order(replies[replies["block"] == block], keys) for block, keys in texts.items()]
+    assert shared.tolist() == [False] * 1000 + [True] * 1000
+    assert names[shared].tolist() == other[:1000].tolist() and len(set(names[shared])) == 1000
+    assert (np.argsort(names[shared]) == np.argsort(hashes[1000:2000])).all()
+    later, longer = [kneser_ney.requests(0, keys, [], 4, []) for keys in (names[shared], hashes[1000:2000])]
+    rows = lambda requests: [len(kneser_ney.from_ascending(k)) for k in requests["keys"]]
+    assert rows(later) == rows(longer)  # the same shards answer
+    assert later["keys"].map(len).sum() < longer["keys"].map(len).sum() / 4
+
+
 def test_stored_replies_join_their_blocks_without_a_shuffle(spark):
     rows = spark.range(20).withColumnRenamed("id", "block")
     with blocks.bucketed(spark, "blocks") as store, blocks.bucketed(spark, "replies", "about") as reply:
