@@ -23,8 +23,8 @@ RUN_TABLE_COLUMNS = ["reading_id", *RUN_FIELDS, "corrected"]
 
 
 def reading_states(readings: DataFrame) -> DataFrame:
-    """(reading_id, run, correction) of probe readings, crashed runs included."""
-    runs = R.run_log(readings, completed_only=False, columns=RUN_FIELDS)
+    """(reading_id, run, correction) of probe readings, crashed runs and copies included; merging removes copies."""
+    runs = R.run_log(readings, completed_only=False, columns=RUN_FIELDS, copies=True)
     return runs.select("reading_id", F.struct(*RUN_FIELDS).alias("run"))
 
 

@@ -86,13 +86,18 @@ def _values_ok() -> Column:
     return ok & per_layout
 
 
-def classify_raw_lines(log_lines: DataFrame) -> DataFrame:
-    """Every line of non-summary files with ``status``: good, empty, header or a reject reason."""
-    lines = with_layout(clean_lines(log_lines)).where(
-        F.col("layout").isNull() | (F.col("layout") != "summary"))
+def classify_raw_lines(log_lines: DataFrame, summaries: bool = False) -> DataFrame:
+    """Every line of non-summary files with ``status``: good, empty, header or a reject reason.
+
+    With ``summaries`` the lines of summary files stay too, as ``summary``.
+    """
+    lines = with_layout(clean_lines(log_lines))
+    if not summaries:
+        lines = lines.where(F.col("layout").isNull() | (F.col("layout") != "summary"))
     expected = F.when(F.col("layout") == "timing", 5).when(F.col("layout").isNotNull(), 7)
     fields = F.split(F.col("text"), ",", -1)
-    status = (F.when(F.col("text") == "", F.lit("empty"))
+    status = (F.when(F.col("layout") == "summary", F.lit("summary"))
+              .when(F.col("text") == "", F.lit("empty"))
               .when(F.col("layout").isNull(), F.lit("unknown_header"))
               .when(F.col("text") == header_layout_text(), F.lit("header"))
               .when(F.size("__fields") != expected, F.lit("field_count"))

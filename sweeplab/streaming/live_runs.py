@@ -43,13 +43,12 @@ def probe_rows(states: DataFrame) -> DataFrame:
 
 
 def file_rows(lines: DataFrame) -> DataFrame:
-    """Every line with its status: good, empty, header, summary, or the reason why it is rejected."""
+    """Every line once with its status: good, empty, header, summary, or the reason why it is rejected."""
     values = U.raw_values()
-    classified = U.classify_raw_lines(lines).withColumn("run", F.when(F.col("status") == "good", F.struct(
-        *[values[f].alias(f) for f in S.RUN_FIELDS])))
-    summaries = U.with_layout(U.clean_lines(lines)).where("layout = 'summary'").withColumn("status", F.lit("summary"))
-    return classified.unionByName(summaries, allowMissingColumns=True).select(
-        F.lit("file").alias("source"), F.col("file_name").alias("part"), F.struct(*LINE_FIELDS).alias("line"), "status", "run")
+    run = F.when(F.col("status") == "good", F.struct(*[values[f].alias(f) for f in S.RUN_FIELDS]))
+    return U.classify_raw_lines(lines, summaries=True).select(
+        F.lit("file").alias("source"), F.col("file_name").alias("part"), F.struct(*LINE_FIELDS).alias("line"), "status",
+        run.alias("run"))
 
 
 def merge_batch(store: BucketedTable, batch: DataFrame) -> None:
@@ -57,14 +56,14 @@ def merge_batch(store: BucketedTable, batch: DataFrame) -> None:
     states = S.merge_states(
         S.reading_states(batch.where("reading is not null").select("reading.*")),
         S.correction_states(batch.where("correction is not null").select("correction.*")))
-    lines = batch.where("line is not null").select("line.*").distinct()
+    lines = batch.where("line is not null").select("line.*")
     part = F.coalesce("reading.reading_id", "correction.reading_id").cast("string")
     touched = batch.select(F.when(F.col("line").isNull(), "probe").otherwise("file").alias("source"),
                            F.coalesce("line.file_name", part).alias("part")).distinct()
     stored = store.matching(touched)
     if stored is not None:
         states = S.merge_states(states, stored.where("source = 'probe'").select("reading_id", "run", "correction"))
-        lines = lines.union(stored.where("source = 'file'").select("line.*")).distinct()
+        lines = lines.union(stored.where("source = 'file'").select("line.*"))
     store.upsert(probe_rows(states).unionByName(file_rows(lines), allowMissingColumns=True), affected=touched)
 
 

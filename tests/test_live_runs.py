@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sweeplab.sources.tables import read_table
 from sweeplab.streaming import live_runs as L
 from sweeplab.streaming.jobs import table_stream
 from sweeplab.streaming.store import BucketedTable
@@ -45,6 +46,11 @@ def test_feeds_in_any_order_with_stops(spark, odd_dir, scratch_dir, monkeypatch)
     assert rejected.count() > 0 and reasons <= {"field_count", "bad_value", "unknown_header"}
 
 
+def test_lines_are_read_once_besides_their_headers(spark, small_dir):
+    rows = L.file_rows(read_table(spark, small_dir, "log_lines"))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+
+
 def test_runs_until_it_is_stopped(spark, small_dir, scratch_dir):
     tables, store = os.path.join(scratch_dir, "tables"), L.run_store(spark, os.path.join(scratch_dir, "table"))
     for name in L.FEEDS:

@@ -58,6 +58,14 @@ def test_latest_correction_counts_in_any_order(spark):
         assert S.changed_states(states, readings, corrections).collect() == []
 
 
+def test_readings_move_once_to_be_merged(spark):
+    readings = _readings(spark)
+    states = S.merge_states(S.reading_states(readings.union(readings)),
+                            S.correction_states(spark.createDataFrame([], CORRECTION_SCHEMA)))
+    assert states._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r.reading_id for r in states.collect()) == [1, 2, 3, 4]
+
+
 def test_report_lines_forms(spark):
     exps = spark.createDataFrame([(10, "resources")], "experiment_id bigint, layout string")
     runs = R.run_log(_readings(spark))

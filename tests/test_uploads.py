@@ -51,6 +51,15 @@ def test_statuses_and_typed_rows(spark):
     assert good[9].scheduler == "FAIR" and good[9].time_s == 1e-05 and good[9].memory_kb is None
 
 
+def test_summary_lines_can_stay(spark):
+    lines = _lines(spark)
+    every = {(r.file_name, r.line_no): r.status for r in U.classify_raw_lines(lines.union(lines), summaries=True).collect()}
+    summary = {key: status for key, status in every.items() if "e9" in key[0]}
+    assert len(every) == lines.count() and list(summary.values()) == ["summary"] * 3
+    raw = {(r.file_name, r.line_no): r.status for r in U.classify_raw_lines(lines).collect()}
+    assert every == raw | summary
+
+
 def test_quarantine_law(spark):
     classified = U.classify_raw_lines(_lines(spark))
     raw_files = classified.where("layout is not null")
