resume_pending_trials: match the plan with the runs once

Symptom: over 0.06 GB the query shuffled 101 MB and took 258 CPU seconds a GB.
Evidence: the plan of all sweeps was built, numbered and joined with the runs twice, once for trials that are pending and once for sweeps that have begun.
Fix: trials are joined with the runs before they are numbered; the window that numbers them also tells whether the sweep has begun.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 331 -> 264 s, shuffle 1.24 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 284 -> 284 MB; at 6 GB of input CPU 1124 -> 806 s, shuffle 7.76 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1197 -> 1042 s, shuffle 8.52 -> 3.99 GB, spill 1.25 -> 0.46 GB, read 0.16 -> 0.16 GB, longest task 61 -> 62 s, peak JVM execution memory of a task 906 -> 872 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sweeplab.functions.columns import SETTING_KEYS, norm_scheduler, scheduler_rank
@@ -189,21 +189,26 @@ def repeat_trials(configs: DataFrame, k_col: str = "k", keep_single: bool = Fals
     return exploded.withColumn("iteration", F.col("iteration").cast("int")).drop(k_col)
 
 
-def trial_plan(experiments: DataFrame, axes: DataFrame, numbered: bool = True) -> DataFrame:
-    """Planned trials of every non-soak experiment, numbered ``seq`` in sweep order.
+def numbered_trials(trials: DataFrame, **totals: Column) -> DataFrame:
+    """Each experiment's trials numbered ``seq`` in sweep order, with ``totals`` over all of them.
 
     A plain window numbers each experiment's trials: a grid's size is declared
     by its axes and does not grow with the data.
     """
+    order = [*[F.col(k).asc() for k in SETTING_KEYS], scheduler_rank("scheduler").asc(),
+             F.col("scheduler").asc_nulls_last(), F.col("iteration").asc_nulls_first()]
+    in_order = Window.partitionBy("experiment_id").orderBy(*order)
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return trials.select("*", F.row_number().over(in_order).cast("bigint").alias("seq"),
+                         *[total.over(every).alias(name) for name, total in totals.items()])
+
+
+def trial_plan(experiments: DataFrame, axes: DataFrame, numbered: bool = True) -> DataFrame:
+    """Planned trials of every non-soak experiment, numbered ``seq`` in sweep order."""
     exps = experiments.where(F.col("grid") != "soak")
     ax = axes.join(exps.select("experiment_id"), "experiment_id", "left_semi")
     trials = repeat_trials(plan_configurations(exps, ax), keep_single=True)
-    if not numbered:
-        return trials
-    order = [*[F.col(k).asc() for k in SETTING_KEYS], scheduler_rank("scheduler").asc(),
-             F.col("scheduler").asc_nulls_last(), F.col("iteration").asc_nulls_first()]
-    position = F.row_number().over(Window.partitionBy("experiment_id").orderBy(*order))
-    return trials.withColumn("seq", position.cast("bigint"))
+    return numbered_trials(trials) if numbered else trials
 
 
 def literal_axes_grid(schedulers: DataFrame, partitions: Sequence[int], parallelism: Sequence[int],

@@ -283,9 +283,14 @@ def grid_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pending(t: Tables) -> DataFrame:
-    probe, plan = _probe_plan(t)
+    """Numbered plan rows with ``done``, and ``started`` if any trial of the experiment is done.
+
+    Runs are matched before the trials are numbered, as numbering brings each
+    experiment's trials together, which ``started`` needs too.
+    """
+    probe, plan = _probe_plan(t, numbered=False)
     runs = run_log(t.readings.join(probe.select("experiment_id"), "experiment_id", "left_semi"))
-    return _done_trials(plan, runs)
+    return G.numbered_trials(_done_trials(plan, runs), started=F.max("done"))
 
 
 def resume_pending_trials(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,10 +299,7 @@ def resume_pending_trials(spark: SparkSession, base_dir: str) -> DataFrame:
     Restarting a sweep from these rows, lowest seq first, never re-runs a
     completed trial.
     """
-    marked = _pending(Tables(spark, base_dir))
-    started = marked.where("done").select("experiment_id").distinct()
-    return (marked.where(~F.col("done")).join(started, "experiment_id", "left_semi")
-            .select(*TRIAL_KEYS, "seq"))
+    return _pending(Tables(spark, base_dir)).where("started and not done").select(*TRIAL_KEYS, "seq")
 
 
 def interrupted_experiments(spark: SparkSession, base_dir: str) -> DataFrame:

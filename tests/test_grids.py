@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sweeplab.operators import grids as G
+from sweeplab.plans.grid_jobs import resume_pending_trials
 
 # Experiments and axis rows below are made up for the tests.
 EXP_SCHEMA = "experiment_id bigint, grid string, schedulers array<string>, iterations int, source string"
@@ -74,3 +75,27 @@ def test_literal_axes_grid_order(spark):
     wide = list(range(100, 501, 100))
     assert G.literal_axes_grid(sched, wide, wide, wide).count() == 250
     assert G.literal_axes_grid(sched, [], axis, axis).count() == 0
+
+
+def test_pending_trials_of_started_sweeps(spark, scratch_dir):
+    tables = {
+        "experiments": ([(1, "probe", "tied", ["fifo"], 2), (2, "probe", "tied", ["FIFO"], 2), (3, "probe", "tied", ["FIFO"], None),
+                         (4, "probe", "tied", ["FIFO"], 1), (4, "probe", "tied", ["FIFO"], 1)],
+                        "experiment_id bigint, source string, grid string, schedulers array<string>, iterations int"),
+        "sweep_axes": ([(e, None, "tied", 1, 3, 1) for e in (1, 2, 3, 4)],
+                       "experiment_id bigint, scheduler string, axis string, start int, stop int, step int"),
+        # Made-up runs: a re-delivered copy, a crash, one outside the plan and one without an iteration.
+        "readings": ([(1, 1, " fifo", 1, 1, 1, 1, 9.0), (1, 1, " fifo", 1, 1, 1, 1, 9.0), (2, 1, "FIFO", 2, 2, 2, 1, None),
+                      (3, 2, "FIFO", 7, 7, 7, 1, 9.0), (4, 3, "FIFO", 1, 1, 1, None, 9.0), (5, 4, "FIFO", 1, 1, 1, 1, 9.0)],
+                     "reading_id bigint, experiment_id bigint, scheduler string, partitions int, parallelism int, "
+                     "shuffle_partitions int, iteration int, end_time double")}
+    for name, (rows, schema) in tables.items():
+        table = spark.createDataFrame(rows, schema)
+        if name == "readings":
+            table = table.selectExpr("*", "0.0D start_time", "0L start_memory", "0L end_memory", "0.0D start_cpu", "0.0D end_cpu")
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    pending = resume_pending_trials(spark, scratch_dir)
+    scans = [line for line in pending._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert sum("end_time" in line for line in scans) == 1  # runs are matched with the plan once
+    found = sorted((r.experiment_id, r.seq, r.partitions, r.iteration) for r in pending.collect())
+    assert found == [(1, 2, 1, 2), (1, 3, 2, 1), (1, 4, 2, 2), (3, 2, 2, None), (4, 3, 2, 1), (4, 4, 2, 1)]
